@@ -1,0 +1,70 @@
+"""Row-bag comparison of a Spark DataFrame with a DuckDB query result."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+
+FLOAT_REL = 1e-9
+FLOAT_ABS = 1e-6
+
+
+def _norm(value):
+    if isinstance(value, float):
+        return None if math.isnan(value) else value
+    if isinstance(value, decimal.Decimal):
+        return value.normalize()
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
+    if hasattr(value, "asDict"):
+        return tuple(_norm(v) for v in value)
+    return value
+
+
+def _sort_key(row):
+    out = []
+    for v in row:
+        if v is None:
+            out.append((1, ""))
+        elif isinstance(v, float):
+            out.append((0, f"{round(v, 6):.6f}"))
+        else:
+            out.append((0, repr(v)))
+    return out
+
+
+def _same(a, b) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        return math.isclose(float(a), float(b), rel_tol=FLOAT_REL, abs_tol=FLOAT_ABS)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def rows_of_spark(df) -> list[tuple]:
+    return [tuple(_norm(v) for v in row) for row in df.collect()]
+
+
+def rows_of_sql(con, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, [tuple(_norm(v) for v in row) for row in cur.fetchall()]
+
+
+def assert_matches_sql(df, con, sql: str) -> None:
+    """The DataFrame holds the same columns, in order, and the same bag of rows as the SQL."""
+    names, expected = rows_of_sql(con, sql)
+    assert list(df.columns) == names, f"columns differ:\n{df.columns}\n{names}"
+    actual = rows_of_spark(df)
+    assert len(actual) == len(expected), f"row counts differ: {len(actual)} vs {len(expected)}"
+    actual.sort(key=_sort_key)
+    expected.sort(key=_sort_key)
+    for a, e in zip(actual, expected):
+        assert len(a) == len(e)
+        for name, x, y in zip(names, a, e):
+            assert _same(x, y), f"column {name}: {x!r} != {y!r}\nrow {a}\nvs  {e}"

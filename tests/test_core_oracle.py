@@ -1,0 +1,33 @@
+"""The core build matches independent SQL statements of each relation on the sample tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.compare import assert_matches_sql
+from tripwright import jobs
+from tripwright.operators import dimensions, facts, rollups, staging, validation
+from tripwright.sources import weather
+
+CASES = [
+    ("stage_trips", staging.STAGE_TRIPS_SQL),
+    ("validate_trips", validation.VALIDATE_TRIPS_SQL),
+    ("quarantine_invalid_trips", validation.QUARANTINE_INVALID_TRIPS_SQL),
+    ("validation_reject_summary", validation.VALIDATION_REJECT_SUMMARY_SQL),
+    ("deduplicate_trips", facts.DEDUPLICATE_TRIPS_SQL),
+    ("enrich_trips_with_zones", facts.ENRICH_TRIPS_WITH_ZONES_SQL),
+    ("fct_trips", facts.FCT_TRIPS_SQL),
+    ("dim_zones", dimensions.DIM_ZONES_SQL),
+    ("dim_dates", dimensions.DIM_DATES_SQL),
+    ("ingest_weather_replies", weather.INGEST_WEATHER_REPLIES_SQL),
+    ("classify_weather_days", weather.CLASSIFY_WEATHER_DAYS_SQL),
+    ("weather_reply_conflicts", weather.WEATHER_REPLY_CONFLICTS_SQL),
+    ("daily_zone_performance", rollups.DAILY_ZONE_PERFORMANCE_SQL),
+    ("daily_weather_trip_summary", rollups.DAILY_WEATHER_TRIP_SUMMARY_SQL),
+    ("hourly_demand_patterns", rollups.HOURLY_DEMAND_PATTERNS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, duck, sample_dir, name, sql):
+    assert_matches_sql(getattr(jobs, name)(spark, sample_dir), duck, sql)
