@@ -1,0 +1,41 @@
+"""Reports over the fact and rollups match independent SQL statements on the sample tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.compare import assert_matches_sql
+from tripwright import jobs
+from tripwright.operators import reports
+
+NAMES = [
+    "monthly_trip_summary",
+    "revenue_components_monthly",
+    "payment_mix_by_month",
+    "borough_flow_monthly",
+    "airport_trips_daily",
+    "daily_dropoff_zone_performance",
+    "borough_daily_summary",
+    "vendor_daily_summary",
+    "zone_date_hour_demand",
+    "zone_rolling_7day_trips",
+    "daily_zone_revenue_rank",
+    "speed_by_hour",
+    "route_travel_time_by_hour",
+    "top_routes",
+    "top_pickup_zones",
+    "tipping_by_zone",
+    "tip_card_correlation",
+    "tip_by_payment_type",
+    "rate_code_summary",
+    "trip_duration_histogram",
+    "demand_heatmap",
+    "weather_effects",
+    "weather_demand_correlation",
+]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_report_matches_reference_sql(spark, duck, sample_dir, name):
+    sql = getattr(reports, name.upper() + "_SQL")
+    assert_matches_sql(getattr(jobs, name)(spark, sample_dir), duck, sql)

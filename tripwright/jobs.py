@@ -90,3 +90,124 @@ def validation_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     wh = warehouse(spark, data_dir)
     return summary(wh.stg_trips, wh.params.as_of)
+
+
+# -- reports ---------------------------------------------------------------------
+def _reports():
+    from tripwright.operators import reports
+
+    return reports
+
+
+def monthly_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().monthly_trip_summary(warehouse(spark, data_dir).fct_trips)
+
+
+def revenue_components_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().revenue_components_monthly(warehouse(spark, data_dir).fct_trips)
+
+
+def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().payment_mix_by_month(warehouse(spark, data_dir).fct_trips)
+
+
+def borough_flow_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().borough_flow_monthly(warehouse(spark, data_dir).fct_trips)
+
+
+def airport_trips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return _reports().airport_trips_daily(wh.fct_trips, wh.dim_zones)
+
+
+def daily_dropoff_zone_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return _reports().daily_dropoff_zone_performance(wh.fct_trips, wh.dim_zones)
+
+
+def borough_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().borough_daily_summary(warehouse(spark, data_dir).fct_trips)
+
+
+def vendor_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().vendor_daily_summary(warehouse(spark, data_dir).fct_trips)
+
+
+def zone_date_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().zone_date_hour_demand(warehouse(spark, data_dir).fct_trips)
+
+
+def zone_rolling_7day_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().zone_rolling_7day_trips(warehouse(spark, data_dir).daily_zone_performance)
+
+
+def daily_zone_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().daily_zone_revenue_rank(warehouse(spark, data_dir).daily_zone_performance)
+
+
+def speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().speed_by_hour(warehouse(spark, data_dir).fct_trips)
+
+
+def route_travel_time_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().route_travel_time_by_hour(warehouse(spark, data_dir).fct_trips)
+
+
+def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().top_routes(warehouse(spark, data_dir).fct_trips)
+
+
+def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().top_pickup_zones(warehouse(spark, data_dir).daily_zone_performance)
+
+
+def tipping_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return _reports().tipping_by_zone(wh.fct_trips, wh.dim_zones)
+
+
+def tip_card_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().tip_card_correlation(tipping_by_zone(spark, data_dir))
+
+
+def tip_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().tip_by_payment_type(warehouse(spark, data_dir).fct_trips)
+
+
+def rate_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().rate_code_summary(warehouse(spark, data_dir).fct_trips)
+
+
+def trip_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().trip_duration_histogram(warehouse(spark, data_dir).fct_trips)
+
+
+def demand_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().demand_heatmap(warehouse(spark, data_dir).hourly_demand_patterns)
+
+
+def weather_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().weather_effects(warehouse(spark, data_dir).daily_weather_trip_summary)
+
+
+def weather_demand_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().weather_demand_correlation(warehouse(spark, data_dir).daily_weather_trip_summary)
+
+
+# -- approximate statistics --------------------------------------------------------
+def approx_duration_quantiles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripwright.operators.approx import approx_duration_quantiles_by_hour as run
+
+    return run(warehouse(spark, data_dir).fct_trips)
+
+
+def approx_fare_quantiles_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripwright.operators.approx import approx_fare_quantiles_by_zone as run
+
+    return run(warehouse(spark, data_dir).fct_trips)
+
+
+def approx_distinct_routes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripwright.operators.approx import approx_distinct_routes_daily as run
+
+    return run(warehouse(spark, data_dir).fct_trips)
