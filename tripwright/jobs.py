@@ -14,8 +14,13 @@ from tripwright.plans.warehouse import TripWarehouse, WarehouseInputs
 from tripwright.sources import weather as weather_source
 
 
-def warehouse(spark: SparkSession, data_dir: str) -> TripWarehouse:
-    return TripWarehouse(spark, WarehouseInputs.from_directory(data_dir))
+def warehouse(spark: SparkSession, data_dir: str, cut_lineage: bool = False) -> TripWarehouse:
+    return TripWarehouse(spark, WarehouseInputs.from_directory(data_dir), cut_lineage=cut_lineage)
+
+
+def checked(spark: SparkSession, data_dir: str):
+    """Relations for jobs that test many of them: the expensive ones are checkpointed once."""
+    return warehouse(spark, data_dir, cut_lineage=True).checked_relations()
 
 
 # -- sources and staging -----------------------------------------------------
@@ -211,3 +216,129 @@ def approx_distinct_routes_daily(spark: SparkSession, data_dir: str) -> DataFram
     from tripwright.operators.approx import approx_distinct_routes_daily as run
 
     return run(warehouse(spark, data_dir).fct_trips)
+
+
+# -- data tests ----------------------------------------------------------------------
+def _checks():
+    from tripwright.operators import checks
+
+    return checks
+
+
+def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks().not_null_violations(checked(spark, data_dir))
+
+
+def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks().unique_violations(checked(spark, data_dir))
+
+
+def accepted_values_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks().accepted_values_violations(checked(spark, data_dir))
+
+
+def relationship_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks().relationship_orphans(checked(spark, data_dir))
+
+
+def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks().foreign_key_orphans(checked(spark, data_dir))
+
+
+def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks().grain_violations(checked(spark, data_dir))
+
+
+def primary_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks().primary_key_checks(checked(spark, data_dir))
+
+
+def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks().range_violations(checked(spark, data_dir))
+
+
+def functional_dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks().functional_dependency_violations(checked(spark, data_dir))
+
+
+def negative_amount_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks().negative_amount_trips(warehouse(spark, data_dir).fct_trips)
+
+
+def reconcile_zone_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return _checks().reconcile_zone_rollup(wh.fct_trips, wh.daily_zone_performance)
+
+
+def conflicting_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks().conflicting_duplicates(warehouse(spark, data_dir).stg_trips)
+
+
+def data_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _checks().data_test_report(checked(spark, data_dir))
+
+
+# -- audits ----------------------------------------------------------------------------
+def _audits():
+    from tripwright.operators import audits
+
+    return audits
+
+
+def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    wh, a = warehouse(spark, data_dir), _audits()
+    trips, seed = wh.deduplicated_trips, wh.zone_seed
+    trip_days = wh.fct_trips.select("pickup_date").distinct()
+    reply_days = weather_source.reply_day_rows(wh.weather_replies)
+    return (
+        a.join_fanout(trips, F.col("pickup_location_id"), seed, F.col("LocationID"), "pickup_zone")
+        .unionByName(a.join_fanout(trips, F.col("dropoff_location_id"), seed, F.col("LocationID"), "dropoff_zone"))
+        .unionByName(a.join_fanout(trip_days, F.col("pickup_date"), reply_days, F.col("observation_date"), "weather_day"))
+        .unionByName(a.join_fanout(wh.fct_trips, F.col("pickup_date"), wh.dim_dates, F.col("date_day"), "calendar_day"))
+    )
+
+
+def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    wh, a = warehouse(spark, data_dir), _audits()
+    trips, zones = wh.deduplicated_trips, wh.stg_zones
+    trip_days = wh.fct_trips.select("pickup_date").distinct()
+    return (
+        a.join_coverage(trips, F.col("pickup_location_id"), zones, F.col("location_id"), "pickup_zone")
+        .unionByName(a.join_coverage(trips, F.col("dropoff_location_id"), zones, F.col("location_id"), "dropoff_zone"))
+        .unionByName(a.join_coverage(trip_days, F.col("pickup_date"), wh.stg_weather, F.col("observation_date"), "weather_day"))
+        .unionByName(a.join_coverage(wh.fct_trips, F.col("pickup_date"), wh.dim_dates, F.col("date_day"), "calendar_day"))
+    )
+
+
+def null_group_collapse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return _audits().null_group_collapse(wh.fct_trips, wh.dim_zones)
+
+
+def dedup_tie_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _audits().dedup_ties(warehouse(spark, data_dir).validated_trips)
+
+
+def null_category_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _audits().null_category_leak(classify_weather_days(spark, data_dir))
+
+
+def zone_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _audits().zone_name_collisions(warehouse(spark, data_dir).dim_zones)
+
+
+def duplicate_removal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return _audits().duplicate_removal_summary(wh.validated_trips, wh.deduplicated_trips)
+
+
+def off_month_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _audits().off_month_records(warehouse(spark, data_dir).stg_trips)
+
+
+def cross_file_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _audits().cross_file_duplicates(warehouse(spark, data_dir).stg_trips)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.operators import dedup, dimensions, enrich, facts, rollups, staging, validation
 from tripwright.operators.broadcast import broadcast_known
+from tripwright.session import ensure_checkpoint_dir
 from tripwright.sources import trips as trip_source
 from tripwright.sources import weather as weather_source
 from tripwright.sources import zones as zone_source
@@ -66,6 +67,15 @@ class TripWarehouse:
     spark: SparkSession
     inputs: WarehouseInputs
     params: BuildParams = field(default_factory=BuildParams)
+    # Cut lineage after the expensive steps (staging, de-duplication, the fact)
+    # by checkpointing them to the shared folder, for jobs that read them many times.
+    cut_lineage: bool = False
+
+    def _stored(self, df: DataFrame) -> DataFrame:
+        if not self.cut_lineage:
+            return df
+        ensure_checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     # -- sources -----------------------------------------------------------
     @cached_property
@@ -86,7 +96,7 @@ class TripWarehouse:
     # -- staging -----------------------------------------------------------
     @cached_property
     def stg_trips(self) -> DataFrame:
-        return staging.stage_trips(self.raw_trips)
+        return self._stored(staging.stage_trips(self.raw_trips))
 
     @cached_property
     def stg_zones(self) -> DataFrame:
@@ -109,7 +119,7 @@ class TripWarehouse:
 
     @cached_property
     def deduplicated_trips(self) -> DataFrame:
-        return dedup.deduplicate_trips(self.validated_trips)
+        return self._stored(dedup.deduplicate_trips(self.validated_trips))
 
     @cached_property
     def enriched_trips(self) -> DataFrame:
@@ -118,7 +128,7 @@ class TripWarehouse:
     # -- marts ---------------------------------------------------------------
     @cached_property
     def fct_trips(self) -> DataFrame:
-        return facts.fct_trips(self.enriched_trips)
+        return self._stored(facts.fct_trips(self.enriched_trips))
 
     @cached_property
     def dim_zones(self) -> DataFrame:
@@ -142,6 +152,22 @@ class TripWarehouse:
     def hourly_demand_patterns(self) -> DataFrame:
         return rollups.hourly_demand_patterns(self.fct_trips, self.dim_dates)
 
+    def checked_relations(self) -> dict[str, DataFrame]:
+        """The relations the data tests read, by the names the tests use."""
+        return {
+            "zone_lookup": self.zone_seed,
+            "stage_trips": self.stg_trips,
+            "load_zone_lookup": self.stg_zones,
+            "ingest_weather_replies": self.stg_weather,
+            "deduplicate_trips": self.deduplicated_trips,
+            "fct_trips": self.fct_trips,
+            "dim_zones": self.dim_zones,
+            "dim_dates": self.dim_dates,
+            "daily_zone_performance": self.daily_zone_performance,
+            "daily_weather_trip_summary": self.daily_weather_trip_summary,
+            "hourly_demand_patterns": self.hourly_demand_patterns,
+        }
+
     def relations(self) -> dict[str, DataFrame]:
         """Every built relation by its stored name."""
         return {

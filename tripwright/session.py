@@ -47,3 +47,13 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared root for one run of a job."""
     return os.path.join(shared_root(spark), "tripwright", purpose, uuid.uuid4().hex)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` usable: use the configured checkpoint folder, else the shared root."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return str(current)
+    root = spark.conf.get("spark.checkpoint.dir", None) or os.path.join(shared_root(spark), "checkpoints")
+    spark.sparkContext.setCheckpointDir(root)
+    return str(spark.sparkContext.getCheckpointDir())
