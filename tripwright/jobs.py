@@ -342,3 +342,13 @@ def off_month_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_file_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return _audits().cross_file_duplicates(warehouse(spark, data_dir).stg_trips)
+
+
+# -- whole build -----------------------------------------------------------------------
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, test and (when no error-level test fails) publish under a fresh folder of the shared root."""
+    from tripwright.plans.build import build_warehouse as build
+    from tripwright.session import new_run_folder
+
+    result = build(spark, WarehouseInputs.from_directory(data_dir), new_run_folder(spark, "warehouse"))
+    return result.row_count_frame(spark)
