@@ -16,9 +16,10 @@ comes first, and a trip whose only source was a replaced file disappears.  Only
 pickup months holding a touched trip are rewritten, and their rollup rows with
 them.
 
-The merge is two-phase: every output is first written to ``_staging/<id>/`` and
-the merge is logged; then the staged partitions replace the live ones by
-dynamic partition overwrite.  A stop before the log entry leaves the state
+The merge is two-phase: every output is first written to ``_staging/<id>/`` with
+a manifest of the partitions it touches, and the merge is logged; then each
+touched partition of the live tables is overwritten by its staged copy (an empty
+one when the partition has no rows left).  A stop before the log entry leaves the state
 untouched; a stop after it is finished by ``recover()``, which re-applies the
 staged partitions (idempotent).  Merging the same files again changes nothing.
 """
@@ -26,6 +27,7 @@ staged partitions (idempotent).  Merging the same files again changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 from dataclasses import dataclass
@@ -35,7 +37,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwright.operators import dedup, enrich, facts, rollups, staging, validation
-from tripwright.operators.broadcast import bounded_broadcast
+from tripwright.functions.money import money_sum
+from tripwright.operators.broadcast import bounded_broadcast, broadcast_known
+from tripwright.operators.dimensions import CALENDAR_END, CALENDAR_START, calendar_days, date_spine, dim_dates
 from tripwright.operators.dimensions import dim_zones as build_dim_zones
 from tripwright.operators.joins import null_safe_join
 from tripwright.session import ensure_checkpoint_dir
@@ -43,7 +47,17 @@ from tripwright.session import ensure_checkpoint_dir
 FILE_KEY = "_file_key"
 MONTH = "pickup_month"
 
+# Stored tables and their partition columns.
+STORED_TABLES = (
+    ("fact", MONTH),
+    ("kept", MONTH),
+    ("daily_zone_performance", MONTH),
+    ("hourly_partials", MONTH),
+    ("candidates", FILE_KEY),
+)
+
 MERGE_LOG_SCHEMA = "merge_id string, staged_at timestamp"
+MANIFEST_SCHEMA = "name string, part string, touched array<string>, schema_json string"
 
 
 @dataclass
@@ -71,11 +85,14 @@ class IncrementalFact:
         root: str,
         zones: DataFrame,
         as_of: dt.date = validation.DEFAULT_AS_OF,
+        calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
     ) -> None:
         self.spark = spark
         self.root = root
         self.zones = zones
         self.as_of = as_of
+        start, end = calendar
+        self.dates = broadcast_known(dim_dates(date_spine(spark, start, end)), calendar_days(start, end))
 
     # -- paths and stored state --------------------------------------------------
     def _path(self, *parts: str) -> str:
@@ -98,6 +115,14 @@ class IncrementalFact:
     def daily_zone_performance(self) -> DataFrame:
         return self.spark.read.parquet(self._path("daily_zone_performance")).drop(MONTH)
 
+    def kept_trips(self) -> DataFrame:
+        """The de-duplicated trips (one per trip id, with source file and staged columns)."""
+        return self.spark.read.parquet(self._path("kept")).drop(MONTH)
+
+    def hourly_demand_patterns(self) -> DataFrame:
+        """Weekday-by-hour demand over calendar days, from the stored per-month partial sums."""
+        return hourly_from_partials(self.spark.read.parquet(self._path("hourly_partials")).drop(MONTH))
+
     # -- merge -------------------------------------------------------------------
     def merge(self, raw_files: DataFrame) -> MergeResult:
         """Merge the raw rows of newly landed or restated files (aligned raw trip schema)."""
@@ -122,9 +147,8 @@ class IncrementalFact:
         kept_elsewhere = candidates.join(replaced, FILE_KEY, "left_anti")
         touched_candidates = null_safe_join(kept_elsewhere, touched_keys, dedup.TRIP_KEY, "left_semi")
         pool = touched_candidates.unionByName(valid_new.select(*cand_schema.fieldNames()))
-        new_rows = facts.fct_trips(
-            enrich.enrich_trips_with_zones(dedup.deduplicate_trips(pool.drop(FILE_KEY)), self.zones)
-        ).checkpoint(eager=True)
+        kept_new = dedup.deduplicate_trips(pool.drop(FILE_KEY)).checkpoint(eager=True)
+        new_rows = facts.fct_trips(enrich.enrich_trips_with_zones(kept_new, self.zones))
 
         touched_ids = touched_keys.select(dedup.trip_id().alias("trip_id"))
         old_fact = self._read_or_empty("fact", self._fact_schema(new_rows))
@@ -141,13 +165,35 @@ class IncrementalFact:
         kept_fact = old_fact.filter(month_filter).join(touched_ids, "trip_id", "left_anti")
         fact_out = kept_fact.unionByName(new_rows.withColumn(MONTH, _month()))
         fact_out.write.mode("overwrite").partitionBy(MONTH).parquet(os.path.join(staging_dir, "fact"))
+        old_kept = self._read_or_empty("kept", self._fact_schema(kept_new))
+        kept_out = (
+            old_kept.filter(month_filter)
+            .join(touched_ids, "trip_id", "left_anti")
+            .drop(MONTH)
+            .unionByName(kept_new)
+            .withColumn(MONTH, _month("pickup_at"))
+        )
+        kept_out.write.mode("overwrite").partitionBy(MONTH).parquet(os.path.join(staging_dir, "kept"))
         staged_fact = self.spark.read.parquet(os.path.join(staging_dir, "fact"))
         rollup = rollups.daily_zone_performance(staged_fact.drop(MONTH), build_dim_zones(self.zones))
         rollup.withColumn(MONTH, _month()).write.mode("overwrite").partitionBy(MONTH).parquet(
             os.path.join(staging_dir, "daily_zone_performance")
         )
+        hourly_partials(staged_fact.drop(MONTH), self.dates).withColumn(MONTH, _month()).write.mode(
+            "overwrite"
+        ).partitionBy(MONTH).parquet(os.path.join(staging_dir, "hourly_partials"))
         valid_new.write.mode("overwrite").partitionBy(FILE_KEY).parquet(os.path.join(staging_dir, "candidates"))
-        self._log_staged(merge_id)
+        touched_files = sorted(r[FILE_KEY] for r in file_keys.collect())
+        touched = {name: (touched_files if part == FILE_KEY else touched_months) for name, part in STORED_TABLES}
+        schemas = {
+            "fact": fact_out.drop(MONTH).schema.json(),
+            "kept": kept_out.drop(MONTH).schema.json(),
+            "daily_zone_performance": rollup.schema.json(),
+            "hourly_partials": hourly_partials(staged_fact.drop(MONTH), self.dates).schema.json(),
+            "candidates": valid_new.drop(FILE_KEY).schema.json(),
+        }
+        self._write_manifest(staging_dir, touched, schemas)
+        self._log("staged", merge_id)
 
         # Phase 2: apply.
         self._apply(merge_id)
@@ -157,17 +203,9 @@ class IncrementalFact:
     def _fact_schema(self, fact_rows: DataFrame) -> T.StructType:
         return fact_rows.withColumn(MONTH, F.lit("")).schema
 
-    def _log_staged(self, merge_id: str) -> None:
-        record = self.spark.createDataFrame(
-            [(merge_id, dt.datetime.now(dt.timezone.utc))], MERGE_LOG_SCHEMA
-        )
-        record.coalesce(1).write.mode("append").json(self._path("_merges", "staged"))
-
-    def _log_applied(self, merge_id: str) -> None:
-        record = self.spark.createDataFrame(
-            [(merge_id, dt.datetime.now(dt.timezone.utc))], MERGE_LOG_SCHEMA
-        )
-        record.coalesce(1).write.mode("append").json(self._path("_merges", "applied"))
+    def _log(self, which: str, merge_id: str) -> None:
+        record = self.spark.createDataFrame([(merge_id, dt.datetime.now(dt.timezone.utc))], MERGE_LOG_SCHEMA)
+        record.coalesce(1).write.mode("append").json(self._path("_merges", which))
 
     def _merge_ids(self, which: str) -> set[str]:
         try:
@@ -176,17 +214,33 @@ class IncrementalFact:
         except Exception:
             return set()
 
+    def _write_manifest(self, staging_dir: str, touched: dict[str, list[str]], schemas: dict[str, str]) -> None:
+        rows = [(name, part, touched[name], schemas[name]) for name, part in STORED_TABLES]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(
+            os.path.join(staging_dir, "_manifest")
+        )
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
     def _apply(self, merge_id: str) -> None:
+        """Replace every touched partition of the live tables by its staged copy (empty when none)."""
         staging_dir = self._path("_staging", merge_id)
-        for name, part in (("fact", MONTH), ("daily_zone_performance", MONTH), ("candidates", FILE_KEY)):
-            staged = self.spark.read.parquet(os.path.join(staging_dir, name))
-            (
-                staged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(part)
-                .parquet(self._path(name))
-            )
-        self._log_applied(merge_id)
+        manifest = self.spark.read.schema(MANIFEST_SCHEMA).json(os.path.join(staging_dir, "_manifest")).collect()
+        for entry in manifest:
+            schema = T.StructType.fromJson(json.loads(entry.schema_json))
+            for value in entry.touched:
+                leaf = f"{entry.part}={value}"
+                src = os.path.join(staging_dir, entry.name, leaf)
+                rows = (
+                    self.spark.read.schema(schema).parquet(src)
+                    if self._exists(src)
+                    else self.spark.createDataFrame([], schema)
+                )
+                rows.write.mode("overwrite").parquet(os.path.join(self._path(entry.name), leaf))
+        self._log("applied", merge_id)
 
     def recover(self) -> list[str]:
         """Finish merges that were staged but not applied (after a stop); returns their ids."""
@@ -194,3 +248,42 @@ class IncrementalFact:
         for merge_id in pending:
             self._apply(merge_id)
         return pending
+
+
+def hourly_partials(fct: DataFrame, dates: DataFrame) -> DataFrame:
+    """Additive sums per pickup date's weekday and hour, for calendar-covered trips."""
+    days = dates.select(F.col("date_day").alias("pickup_date"), "iso_day_of_week", "day_name", "is_weekend")
+    return (
+        fct.join(days, "pickup_date", "inner")
+        .groupBy("pickup_date", "iso_day_of_week", "day_name", "is_weekend", "pickup_hour")
+        .agg(
+            F.count(F.lit(1)).alias("trip_count"),
+            money_sum(F.col("total_amount")).alias("sum_total_amount"),
+            F.sum("trip_distance_miles").alias("sum_trip_distance_miles"),
+            F.count("trip_distance_miles").alias("n_trip_distance_miles"),
+            F.sum("trip_duration_minutes").alias("sum_trip_duration_minutes"),
+            F.count("trip_duration_minutes").alias("n_trip_duration_minutes"),
+        )
+    )
+
+
+def hourly_from_partials(partials: DataFrame) -> DataFrame:
+    """``hourly_demand_patterns`` from the partial sums of any set of days."""
+    grouped = partials.groupBy("iso_day_of_week", "day_name", "is_weekend", "pickup_hour").agg(
+        F.sum("trip_count").cast("bigint").alias("trip_count"),
+        F.sum("sum_total_amount").alias("_total"),
+        F.sum("sum_trip_distance_miles").alias("_dist"),
+        F.sum("n_trip_distance_miles").alias("_n_dist"),
+        F.sum("sum_trip_duration_minutes").alias("_dur"),
+        F.sum("n_trip_duration_minutes").alias("_n_dur"),
+    )
+    return grouped.select(
+        "iso_day_of_week",
+        "day_name",
+        "is_weekend",
+        "pickup_hour",
+        "trip_count",
+        (F.col("_total").cast("double") / F.col("trip_count")).alias("avg_total_amount"),
+        (F.col("_dist") / F.col("_n_dist")).alias("avg_trip_distance_miles"),
+        (F.col("_dur") / F.col("_n_dur")).alias("avg_trip_duration_minutes"),
+    )
