@@ -45,13 +45,11 @@ HEAVY_RAIN_MM = 5.0
 def decode(code: Column, labels: dict[int, str]) -> Column:
     """Map a numeric code to its label; any other value or NULL is ``Unknown``.
 
-    The raw value is compared, so a fractional code such as 1.5 is Unknown.
+    The raw value is compared as a double, so a fractional code such as 1.5 is
+    Unknown.  A constant map lookup keeps the generated code small.
     """
-    expr = None
-    for value, label in labels.items():
-        cond = code == F.lit(value)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(UNKNOWN))
+    lookup = F.create_map(*[x for value, label in labels.items() for x in (F.lit(float(value)), F.lit(label))])
+    return F.coalesce(F.try_element_at(lookup, code.cast("double")), F.lit(UNKNOWN))
 
 
 def vendor_name(code: Column) -> Column:

@@ -56,6 +56,5 @@ def month_text(ts: Column) -> Column:
 
 
 def file_month(path: Column) -> Column:
-    """The ``YYYY-MM`` in the file name part of a path, NULL when absent."""
-    base = F.element_at(F.split(path, "/"), -1)
-    return F.nullif(F.regexp_extract(base, r"(\d{4}-\d{2})", 1), F.lit(""))
+    """The ``YYYY-MM`` in the file name part of a path; empty text when absent."""
+    return F.regexp_extract(path, r"(\d{4}-\d{2})[^/]*$", 1)

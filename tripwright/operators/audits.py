@@ -136,7 +136,8 @@ def duplicate_removal_summary(validated: DataFrame, deduplicated: DataFrame) ->
 
 def off_month_records(staged: DataFrame) -> DataFrame:
     """Staged rows whose pickup month differs from the month of their file, per file and pickup month."""
-    fm, pm = file_month(F.col("source_file")), month_text(F.col("pickup_at"))
+    fm = F.nullif(file_month(F.col("source_file")), F.lit(""))
+    pm = month_text(F.col("pickup_at"))
     return (
         staged.select("source_file", fm.alias("file_month"), pm.alias("pickup_month"))
         .filter(~F.col("file_month").eqNullSafe(F.col("pickup_month")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwright.functions.money import round_to
 from tripwright.functions.timeparts import seconds_between
 from tripwright.operators.broadcast import bounded_broadcast
 
@@ -26,7 +27,12 @@ def add_zone_labels(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def enrich_trips_with_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add zone labels, duration (minutes), speed (mph) and tip percentage."""
+    """Add zone labels, duration (minutes), speed (mph) and tip percentage.
+
+    The tip percentage is computed in double precision and rounded to two
+    decimals half away from zero on the binary value: tip 0.18 on fare 3.20 is
+    5.62.
+    """
     seconds = seconds_between(F.col("pickup_at"), F.col("dropoff_at"))
     fare = F.col("fare_amount").cast("double")
     tip = F.col("tip_amount").cast("double")
@@ -41,7 +47,7 @@ def enrich_trips_with_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.when(seconds != 0, F.col("trip_distance_miles") / (seconds / F.lit(3600.0))).alias(
             "average_speed_mph"
         ),
-        F.when(fare != 0, F.round(tip / fare * F.lit(100.0), 2)).alias("tip_percentage"),
+        F.when(fare != 0, round_to(tip / fare * F.lit(100.0), 2)).alias("tip_percentage"),
     )
 
 
