@@ -2,9 +2,11 @@
 
 Differences count unit boundaries crossed, not elapsed whole units:
 10:59 to next-day 10:01 crosses 24 hour boundaries although only 23 h 2 min
-elapse, and 08:00:00.9 to 08:00:01.1 crosses one second boundary.  Spark's
-``timestampdiff`` truncates elapsed time, so both ends are measured from a fixed
-epoch (where truncation equals flooring) and subtracted.  No time zone is involved.
+elapse, and 08:00:00.9 to 08:00:01.1 crosses one second boundary.  Each instant
+is turned into an integer index of its hour or second (days since 1970 from the
+calendar date, then the clock fields), and the indexes are subtracted.  Only
+calendar and clock fields are read, so no time zone or daylight-saving rule is
+involved, whatever the session time zone.
 """
 
 from __future__ import annotations
@@ -14,30 +16,43 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Any wall-clock instant at or after this epoch is floored correctly.
-_EPOCH = dt.datetime(1900, 1, 1)
 
+def hour_index(ts: Column) -> Column:
+    """Hours from 1970-01-01 00:00 to the start of the hour holding ``ts`` (wall clock)."""
+    return F.unix_date(F.to_date(ts)).cast("bigint") * F.lit(24) + F.hour(ts)
 
-def _epoch() -> Column:
-    return F.lit(_EPOCH).cast("timestamp_ntz")
 
-
-def boundaries_between(unit: str, start: Column, end: Column) -> Column:
-    """Number of ``unit`` boundaries crossed from ``start`` to ``end`` (negative if reversed)."""
-    return F.timestamp_diff(unit, _epoch(), end) - F.timestamp_diff(unit, _epoch(), start)
+def second_index(ts: Column) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to the start of the second holding ``ts`` (wall clock)."""
+    return hour_index(ts) * F.lit(3600) + F.minute(ts) * F.lit(60) + F.second(ts)
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    return boundaries_between("SECOND", start, end)
+    """Second boundaries crossed from ``start`` to ``end`` (negative if reversed)."""
+    return second_index(end) - second_index(start)
 
 
 def hours_between(start: Column, end: Column) -> Column:
-    return boundaries_between("HOUR", start, end)
+    """Hour boundaries crossed from ``start`` to ``end`` (negative if reversed)."""
+    return hour_index(end) - hour_index(start)
 
 
 def ntz_midnight(day: dt.date) -> Column:
-    """Midnight at the start of ``day`` as a ``timestamp_ntz`` literal."""
-    return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+    """Midnight at the start of ``day`` as a ``timestamp_ntz`` literal (built from text, so zone-free)."""
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
+def instant(value: dt.datetime) -> Column:
+    """An instant as a ``timestamp`` literal; a naive ``value`` is taken as UTC.
+
+    Built from epoch microseconds, so neither the Python process nor the session
+    time zone shifts it.
+    """
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (value - epoch) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
 
 
 def iso_day_of_week(day: Column) -> Column:

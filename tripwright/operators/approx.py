@@ -2,39 +2,80 @@
 
 ``percentile_approx`` keeps a Greenwald-Khanna summary per group and merges
 partial summaries across tasks, so a group of any size costs bounded memory; its
-answers are values of the group with a rank error of at most 1/accuracy.
+answers are values of the group within a rank error of 1/accuracy.
+
+A quantile's rank is the number of the group's values at or below it.  When many
+trips share one value (a flat fare), the value at position ``ceil(q * n)`` can
+have a rank far above ``ceil(q * n)``; the next-lower value then has a rank
+closer to it.  So each sketch answer is refined in one more aggregation pass:
+the exact ranks of the answer and of its predecessor are counted (the
+per-group answers are broadcast, one row per group) and the closer one is kept.
+
 ``approx_count_distinct`` is HyperLogLog++ with mergeable partial sketches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripwright.operators.broadcast import bounded_broadcast
+
 # Rank error of the quantile sketches: 1 / accuracy of the group's size (0.01 %).
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
 
+def group_quantiles(
+    df: DataFrame, group: str, value: Column, quantiles: Sequence[float], names: Sequence[str]
+) -> DataFrame:
+    """Per ``group``: ``trip_count`` and, per quantile, a value of the group whose rank is closest to ceil(q * n)."""
+    v = value.alias("_v")
+    rows = df.select(group, v)
+    sketch = rows.groupBy(group).agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.percentile_approx("_v", list(quantiles), QUANTILE_ACCURACY).alias("_q"),
+    )
+    est = sketch.select(
+        group, "trip_count", *[F.col("_q")[i].alias(f"_e{i}") for i in range(len(quantiles))]
+    )
+    probe = rows.join(bounded_broadcast(est.drop("trip_count")), group)
+    ranks = probe.groupBy(group).agg(
+        *[
+            agg
+            for i in range(len(quantiles))
+            for agg in (
+                F.count_if(F.col("_v") <= F.col(f"_e{i}")).alias(f"_r{i}"),
+                F.count_if(F.col("_v") < F.col(f"_e{i}")).alias(f"_rp{i}"),
+                F.max(F.when(F.col("_v") < F.col(f"_e{i}"), F.col("_v"))).alias(f"_p{i}"),
+            )
+        ]
+    )
+    joined = est.join(ranks, group)
+    chosen = []
+    for i, (q, name) in enumerate(zip(quantiles, names)):
+        target = F.ceil(F.lit(q) * F.col("trip_count"))
+        keep_estimate = F.col(f"_p{i}").isNull() | (
+            F.abs(F.col(f"_r{i}") - target) <= F.abs(F.col(f"_rp{i}") - target)
+        )
+        chosen.append(F.when(keep_estimate, F.col(f"_e{i}")).otherwise(F.col(f"_p{i}")).alias(name))
+    return joined.select(group, "trip_count", *chosen)
+
+
 def approx_duration_quantiles_by_hour(fct: DataFrame) -> DataFrame:
-    q = F.percentile_approx("trip_duration_minutes", [0.5, 0.9], QUANTILE_ACCURACY)
-    return fct.groupBy("pickup_hour").agg(F.count(F.lit(1)).alias("trip_count"), q.alias("_q")).select(
-        "pickup_hour",
-        "trip_count",
-        F.col("_q")[0].alias("p50_duration_minutes"),
-        F.col("_q")[1].alias("p90_duration_minutes"),
+    return group_quantiles(
+        fct, "pickup_hour", F.col("trip_duration_minutes"), [0.5, 0.9],
+        ["p50_duration_minutes", "p90_duration_minutes"],
     )
 
 
 def approx_fare_quantiles_by_zone(fct: DataFrame) -> DataFrame:
-    fare = F.col("fare_amount").cast("double")
-    q = F.percentile_approx(fare, [0.5, 0.95], QUANTILE_ACCURACY)
-    return fct.groupBy("pickup_location_id").agg(F.count(F.lit(1)).alias("trip_count"), q.alias("_q")).select(
-        "pickup_location_id",
-        "trip_count",
-        F.col("_q")[0].alias("p50_fare"),
-        F.col("_q")[1].alias("p95_fare"),
+    return group_quantiles(
+        fct, "pickup_location_id", F.col("fare_amount").cast("double"), [0.5, 0.95], ["p50_fare", "p95_fare"]
     )
 
 
@@ -44,3 +85,8 @@ def approx_distinct_routes_daily(fct: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trip_count"),
         F.approx_count_distinct(route, DISTINCT_RSD).cast("double").alias("distinct_routes_estimate"),
     )
+
+
+def rank_tolerance(n: int) -> int:
+    """The stated rank error: 1 % of the group's size, at least 1."""
+    return max(1, math.floor(0.01 * n))

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.functions.timeparts import file_month
+from tripwright.functions.timeparts import file_month, instant
 
 # Raw trip columns after aligning both layouts, with their widened types.
 RAW_TRIP_COLUMNS: list[tuple[str, str]] = [
@@ -148,5 +148,5 @@ def ingest_trip_months(
     month = file_month(F.col("filename"))
     raw = raw.filter(month.between(F.lit(start), F.lit(end)))
     if loaded_at is not None:
-        raw = raw.withColumn("_loaded_at", F.lit(loaded_at).cast("timestamp"))
+        raw = raw.withColumn("_loaded_at", instant(loaded_at))
     return raw

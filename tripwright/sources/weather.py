@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwright.functions.labels import weather_condition
+from tripwright.functions.timeparts import instant
 
 # JSON array under ``daily`` -> staged column.
 DAILY_ARRAYS: list[tuple[str, str]] = [
@@ -124,7 +125,7 @@ def ingest_weather_replies(replies: DataFrame, loaded_at: dt.datetime | None = N
     ``_loaded_at`` is ``loaded_at`` when given, else the reply's fetch instant.
     """
     latest = latest_day_rows(reply_day_rows(replies))
-    stamp = F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.col("fetched_at")
+    stamp = instant(loaded_at) if loaded_at is not None else F.col("fetched_at")
     return latest.select("observation_date", *MEASURES, stamp.alias("_loaded_at"))
 
 

@@ -26,6 +26,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwright.functions.timeparts import instant
 from tripwright.plans.incremental import IncrementalFact
 from tripwright.sources.trips import align_layout, check_layout
 
@@ -90,7 +91,7 @@ def ingest(spark: SparkSession, landing_dir: str, raw_root: str, checkpoint: str
             raw = raw.join(seen, "filename", "left_anti")
         except Exception:
             pass
-        stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+        stamp = instant(dt.datetime.now(dt.timezone.utc))
         out = raw.withColumn("_loaded_at", stamp).withColumn(BATCH, F.lit(batch_id))
         part = os.path.join(rows_path, f"{BATCH}={batch_id}")
         out.drop(BATCH).write.mode("overwrite").parquet(part)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripwright.functions.timeparts import instant
 from tripwright.sources import sinks
 from tripwright.sources.weather import MEASURES, latest_day_rows, quarantined_replies, reply_day_rows
 
@@ -60,7 +61,7 @@ def maintain(spark: SparkSession, landing_dir: str, out_root: str, checkpoint: s
         known = (
             spark.read.parquet(current) if current else spark.createDataFrame([], DAY_ROW_SCHEMA)
         )
-        stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+        stamp = instant(dt.datetime.now(dt.timezone.utc))
         arriving = reply_day_rows(batch).withColumn("_batch_loaded_at", stamp)
         merged = latest_day_rows(known.unionByName(arriving))
         sinks.replace_table(spark, merged, table)
