@@ -43,6 +43,7 @@ from tripwright.operators.dimensions import CALENDAR_END, CALENDAR_START, calend
 from tripwright.operators.dimensions import dim_zones as build_dim_zones
 from tripwright.operators.joins import null_safe_join
 from tripwright.session import ensure_checkpoint_dir
+from tripwright.sources.sinks import path_exists
 
 FILE_KEY = "_file_key"
 MONTH = "pickup_month"
@@ -100,10 +101,9 @@ class IncrementalFact:
 
     def _read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
         path = self._path(name)
-        try:
+        if path_exists(self.spark, path):
             return self.spark.read.schema(schema).parquet(path)
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        return self.spark.createDataFrame([], schema)
 
     def _candidate_schema(self, staged: DataFrame) -> T.StructType:
         return staged.withColumn(FILE_KEY, F.lit("")).schema
@@ -208,11 +208,11 @@ class IncrementalFact:
         record.coalesce(1).write.mode("append").json(self._path("_merges", which))
 
     def _merge_ids(self, which: str) -> set[str]:
-        try:
-            log = self.spark.read.schema(MERGE_LOG_SCHEMA).json(self._path("_merges", which))
-            return {r.merge_id for r in log.select("merge_id").collect()}
-        except Exception:
+        path = self._path("_merges", which)
+        if not path_exists(self.spark, path):
             return set()
+        log = self.spark.read.schema(MERGE_LOG_SCHEMA).json(path)
+        return {r.merge_id for r in log.select("merge_id").collect()}
 
     def _write_manifest(self, staging_dir: str, touched: dict[str, list[str]], schemas: dict[str, str]) -> None:
         rows = [(name, part, touched[name], schemas[name]) for name, part in STORED_TABLES]
@@ -220,11 +220,6 @@ class IncrementalFact:
             os.path.join(staging_dir, "_manifest")
         )
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
     def _apply(self, merge_id: str) -> None:
         """Replace every touched partition of the live tables by its staged copy (empty when none)."""
         staging_dir = self._path("_staging", merge_id)
@@ -236,7 +231,7 @@ class IncrementalFact:
                 src = os.path.join(staging_dir, entry.name, leaf)
                 rows = (
                     self.spark.read.schema(schema).parquet(src)
-                    if self._exists(src)
+                    if path_exists(self.spark, src)
                     else self.spark.createDataFrame([], schema)
                 )
                 rows.write.mode("overwrite").parquet(os.path.join(self._path(entry.name), leaf))

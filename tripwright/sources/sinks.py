@@ -19,6 +19,13 @@ from pyspark.sql import functions as F
 LOG_SCHEMA = "version string, path string, row_count bigint, published_at timestamp"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def write_counted(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Overwrite ``path`` with ``df`` as Parquet and return the rows written (counted during the write)."""
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
@@ -44,11 +51,10 @@ def publish(spark: SparkSession, root: str, path: str, row_count: int) -> None:
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Path of the latest published version, or None when nothing was published."""
     log_path = os.path.join(root, "_log")
-    try:
-        log = spark.read.schema(LOG_SCHEMA).json(log_path)
-        latest = log.orderBy(F.col("published_at").desc(), F.col("version").desc()).select("path").take(1)
-    except Exception:
+    if not path_exists(spark, log_path):
         return None
+    log = spark.read.schema(LOG_SCHEMA).json(log_path)
+    latest = log.orderBy(F.col("published_at").desc(), F.col("version").desc()).select("path").take(1)
     return latest[0]["path"] if latest else None
 
 

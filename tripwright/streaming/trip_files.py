@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tripwright.functions.timeparts import instant
 from tripwright.plans.incremental import IncrementalFact
+from tripwright.sources.sinks import path_exists
 from tripwright.sources.trips import align_layout, check_layout
 
 BATCH = "batch_id"
@@ -86,11 +87,9 @@ def ingest(spark: SparkSession, landing_dir: str, raw_root: str, checkpoint: str
         if not paths:
             return
         raw = read_landed(spark, paths)
-        try:
+        if path_exists(spark, files_path):
             seen = spark.read.parquet(files_path).filter(F.col(BATCH) < batch_id).select("filename")
             raw = raw.join(seen, "filename", "left_anti")
-        except Exception:
-            pass
         stamp = instant(dt.datetime.now(dt.timezone.utc))
         out = raw.withColumn("_loaded_at", stamp).withColumn(BATCH, F.lit(batch_id))
         part = os.path.join(rows_path, f"{BATCH}={batch_id}")
