@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.plans.warehouse import TripWarehouse, WarehouseInputs
+from tripwright.session import tune_session
 from tripwright.sources import weather as weather_source
 
 
 def warehouse(spark: SparkSession, data_dir: str, cut_lineage: bool = False) -> TripWarehouse:
+    tune_session(spark)
     return TripWarehouse(spark, WarehouseInputs.from_directory(data_dir), cut_lineage=cut_lineage)
 
 

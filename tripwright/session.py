@@ -33,6 +33,21 @@ def build_session(master: str | None = None, app_name: str = "tripwright", **con
     return builder.getOrCreate()
 
 
+# Spark's default for the whole-stage method size limit.
+_DEFAULT_HUGE_METHOD_LIMIT = "65535"
+
+
+def tune_session(spark: SparkSession) -> None:
+    """Apply runtime settings the jobs depend on for speed, where the session still has Spark's default.
+
+    Only the whole-stage method limit is touched: above 8000 bytes of bytecode the
+    JVM does not JIT-compile a method, and the staging projection exceeds it.
+    """
+    key = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(key, _DEFAULT_HUGE_METHOD_LIMIT) == _DEFAULT_HUGE_METHOD_LIMIT:
+        spark.conf.set(key, RECOMMENDED_CONF[key])
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder for stored tables and stream progress.
 
