@@ -35,7 +35,8 @@ def test_clean_build_is_published_and_readable(spark, scratch_dir):
     result = build_warehouse(spark, inputs, out, PARAMS)
     assert result.published
     assert result.row_counts["fct_trips"] == 3 and result.row_counts["dim_dates"] == 1096
-    assert result.quarantined_replies == 1
+    assert result.quarantined_replies == 1 and result.raw_rows == 3 and result.quarantined_trips == 0
+    assert spark.table("int_trips_validated").count() == 3
     fact = published_relation(spark, out, "fct_trips")
     assert fact.count() == 3 and "pickup_month" not in fact.columns
     # A rerun with the same parameters gives the same tables.

@@ -124,3 +124,23 @@ def test_dim_dates_calendar(spark):
     sunday = dates.filter(dates.date_day == dt.date(2025, 9, 7)).first()
     assert sunday.month_name == "September" and sunday.iso_day_of_week == 7 and sunday.is_weekend
     assert dates.agg({"date_day": "max"}).first()[0] == dt.date(2026, 12, 31)
+
+
+def test_months_in_window():
+    assert trip_source.months_in_window("2024-11", "2025-02") == ["2024-11", "2024-12", "2025-01", "2025-02"]
+    assert trip_source.months_in_window("2025-03", "2025-03") == ["2025-03"]
+
+
+def test_read_trip_months_reads_only_the_window(spark, scratch_dir):
+    from tests.builders import raw_trips, trip
+
+    for month in ("2025-01", "2025-02", "2025-03"):
+        df = raw_trips(spark, [trip(filename=f"/landing/trips_{month}.parquet")]).drop("filename", "_loaded_at")
+        df.write.parquet(os.path.join(scratch_dir, f"trips_{month}.parquet"))
+    template = os.path.join(scratch_dir, "trips_{month}.parquet")
+    at = dt.datetime(2025, 4, 1)
+    raw = trip_source.read_trip_months(spark, template, "2025-02", "2025-03", loaded_at=at)
+    names = sorted(r.filename.split("/")[-1] for r in raw.select("filename").distinct().collect())
+    assert names[0].startswith("trips_2025-02") and len(names) == 2
+    with pytest.raises(FileNotFoundError):
+        trip_source.read_trip_months(spark, template, "2025-03", "2025-04")

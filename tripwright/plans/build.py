@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 
 # Built relation -> the warehouse attribute holding it, in build order.
 BUILD_ORDER: list[tuple[str, str]] = [
+    ("raw_trips", "raw_trips"),
     ("stg_trips", "stg_trips"),
     ("stg_zones", "stg_zones"),
     ("stg_weather", "stg_weather"),
@@ -41,6 +42,12 @@ BUILD_ORDER: list[tuple[str, str]] = [
     ("hourly_demand_patterns", "hourly_demand_patterns"),
 ]
 
+# Relations reported by a build; the raw table and quarantines are stored beside them.
+REPORTED = [name for name, _ in BUILD_ORDER if name != "raw_trips"]
+
+# Staging and intermediate relations registered as temporary views after a build.
+VIEWS = ["stg_trips", "stg_zones", "stg_weather", "int_trips_validated"]
+
 # The fact is stored partitioned by pickup month so date-bounded reads prune files.
 FACT_PARTITION = "pickup_month"
 
@@ -57,6 +64,8 @@ class BuildResult:
     row_counts: dict[str, int]
     test_report: DataFrame
     quarantined_replies: int
+    quarantined_trips: int
+    raw_rows: int
 
     def row_count_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(list(self.row_counts.items()), "relation string, row_count bigint")
@@ -103,6 +112,10 @@ def build_warehouse(
     for relation, attr in BUILD_ORDER:
         counts[relation] = _store(wh, attr, os.path.join(build_dir, relation))
         log.info("built %s: %d rows", relation, counts[relation])
+        if relation == "stg_trips":
+            rejected = sinks.write_counted(wh.quarantined_trips, os.path.join(build_dir, "_quarantined_trips"))
+            log.info("quarantined %d trip rows", rejected)
+    sinks.publish_views({view: spark.read.parquet(os.path.join(build_dir, view)) for view in VIEWS})
 
     report_path = os.path.join(build_dir, "_test_report")
     sinks.write_counted(checks.data_test_report(wh.checked_relations()), report_path)
@@ -113,7 +126,8 @@ def build_warehouse(
     blocked = any(row.status == "fail" for row in failing)
     if not blocked:
         sinks.publish(spark, os.path.join(out_root, "published"), build_dir, counts["fct_trips"])
-    return BuildResult(build_id, build_dir, not blocked, counts, report, quarantined)
+    raw_rows = counts.pop("raw_trips")
+    return BuildResult(build_id, build_dir, not blocked, counts, report, quarantined, rejected, raw_rows)
 
 
 def published_relation(spark: SparkSession, out_root: str, relation: str) -> DataFrame:

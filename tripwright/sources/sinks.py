@@ -73,3 +73,9 @@ def replace_table(
     rows = write_counted(df, path, partition_by)
     publish(spark, root, path, rows)
     return path, rows
+
+
+def publish_views(frames: dict[str, DataFrame]) -> None:
+    """Make relations queryable by name in the session (``spark.table(name)`` or SQL) without storing them."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)

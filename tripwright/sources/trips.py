@@ -88,6 +88,48 @@ def check_window(start_month: str, end_month: str) -> tuple[str, str]:
     return start, end
 
 
+def months_in_window(start_month: str, end_month: str) -> list[str]:
+    """Every ``YYYY-MM`` from ``start_month`` to ``end_month``, both inclusive."""
+    start, end = check_window(start_month, end_month)
+    year, month = int(start[:4]), int(start[5:])
+    out = []
+    while f"{year:04d}-{month:02d}" <= end:
+        out.append(f"{year:04d}-{month:02d}")
+        year, month = (year + 1, 1) if month == 12 else (year, month + 1)
+    return out
+
+
+def stamp_lineage(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+    """Add ``filename`` (the file each row was read from) and ``_loaded_at``.
+
+    Must be applied to a frame read straight from files, before any union, so the
+    file path is still known.
+    """
+    return df.withColumn("filename", F.col("_metadata.file_path")).withColumn("_loaded_at", instant(loaded_at))
+
+
+
+def read_trip_months(
+    spark: SparkSession,
+    path_template: str,
+    start_month: str,
+    end_month: str,
+    loaded_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Raw trips from one file per month, ``path_template`` holding ``{month}`` (``YYYY-MM``).
+
+    Only the window's files are listed and read, so months outside it cost
+    nothing.  A month whose file is missing is an error.
+    """
+    from tripwright.sources.sinks import path_exists
+
+    paths = [path_template.format(month=m) for m in months_in_window(start_month, end_month)]
+    missing = [p for p in paths if not path_exists(spark, p)]
+    if missing:
+        raise FileNotFoundError(f"monthly trip files not found: {missing}")
+    return ingest_trip_months(spark, paths, start_month, end_month, loaded_at)
+
+
 def check_layout(df: DataFrame, source: str = "") -> None:
     """Raise ``LayoutError`` when a frame's columns match no known trip layout."""
     names = {c.lower() for c in df.columns}
@@ -99,11 +141,11 @@ def check_layout(df: DataFrame, source: str = "") -> None:
         raise LayoutError(f"{source or 'trip file'} has unknown columns {sorted(unknown)}")
 
 
-def align_layout(df: DataFrame) -> DataFrame:
+def align_layout(df: DataFrame, source_path: str | None = None) -> DataFrame:
     """Project one layout onto the raw schema: names matched case-insensitively, types widened.
 
-    When the frame has no ``filename`` column, the path of the file each row was
-    read from is used.
+    When the frame has no ``filename`` column, ``source_path`` (the monthly file or
+    folder it was read from) is used, else the path of each row's file.
     """
     by_lower = {c.lower(): c for c in df.columns}
     cols: list[Column] = []
@@ -111,7 +153,8 @@ def align_layout(df: DataFrame) -> DataFrame:
         if name in by_lower:
             cols.append(F.col(f"`{by_lower[name]}`").cast(dtype).alias(name))
         elif name == "filename":
-            cols.append(F.col("_metadata.file_path").alias(name))
+            origin = F.lit(source_path) if source_path else F.col("_metadata.file_path")
+            cols.append(origin.alias(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
     return df.select(*cols)
@@ -123,7 +166,7 @@ def read_trip_layouts(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     for path in paths:
         df = spark.read.parquet(path)
         check_layout(df, path)
-        frames.append(align_layout(df))
+        frames.append(align_layout(df, path))
     if not frames:
         raise ValueError("no trip files given")
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -61,7 +61,7 @@ def read_landed(spark: SparkSession, paths: list[str]) -> DataFrame:
     for path in paths:
         df = spark.read.parquet(path)
         check_layout(df, path)
-        frames.append(align_layout(df))
+        frames.append(align_layout(df, path))
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
