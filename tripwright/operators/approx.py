@@ -16,7 +16,6 @@ per-group answers are broadcast, one row per group) and the closer one is kept.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -85,8 +84,3 @@ def approx_distinct_routes_daily(fct: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trip_count"),
         F.approx_count_distinct(route, DISTINCT_RSD).cast("double").alias("distinct_routes_estimate"),
     )
-
-
-def rank_tolerance(n: int) -> int:
-    """The stated rank error: 1 % of the group's size, at least 1."""
-    return max(1, math.floor(0.01 * n))
