@@ -4,8 +4,10 @@ State under ``root``:
 
 * ``candidates/``: the valid staged rows of every loaded file, partitioned by a
   hash of the file name, so a restated file replaces exactly its own rows;
-* ``fact/``: the trip fact, partitioned by pickup month;
-* ``daily_zone_performance/``: the zone rollup, partitioned by pickup month;
+* ``fact/`` and ``kept/``: the trip fact and the de-duplicated trips, partitioned
+  by pickup day;
+* ``daily_zone_performance/`` and ``hourly_partials/``: the zone rollup and
+  additive weekday-by-hour sums, partitioned by pickup day;
 * ``_merges/``: a log of merges whose outputs are fully staged.
 
 A merge of files ``F`` recomputes only the trip keys those files touch: keys of
@@ -13,13 +15,13 @@ the new valid rows and keys of the rows ``F`` previously delivered.  For those
 keys the candidate rows of all other files plus the new rows are de-duplicated
 again under the fixed order, so a later twin displaces a kept row only when it
 comes first, and a trip whose only source was a replaced file disappears.  Only
-pickup months holding a touched trip are rewritten, and their rollup rows with
-them.
+pickup days holding a touched trip are rewritten, and their rollup rows with
+them, so a late record rewrites one day, not its month.
 
 The merge is two-phase: every output is first written to ``_staging/<id>/`` with
-a manifest of the partitions it touches, and the merge is logged; then each
-touched partition of the live tables is overwritten by its staged copy (an empty
-one when the partition has no rows left).  A stop before the log entry leaves the state
+a manifest of the partitions it touches, and the merge is logged; then the
+touched partitions of the live tables are replaced by their staged copies (an
+empty one where a partition has no rows left).  A stop before the log entry leaves the state
 untouched; a stop after it is finished by ``recover()``, which re-applies the
 staged partitions (idempotent).  Merging the same files again changes nothing.
 """
@@ -30,6 +32,7 @@ import datetime as dt
 import json
 import os
 import uuid
+from urllib.parse import unquote
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,14 +49,14 @@ from tripwright.session import ensure_checkpoint_dir
 from tripwright.sources.sinks import path_exists
 
 FILE_KEY = "_file_key"
-MONTH = "pickup_month"
+DAY = "pickup_day"
 
 # Stored tables and their partition columns.
 STORED_TABLES = (
-    ("fact", MONTH),
-    ("kept", MONTH),
-    ("daily_zone_performance", MONTH),
-    ("hourly_partials", MONTH),
+    ("fact", DAY),
+    ("kept", DAY),
+    ("daily_zone_performance", DAY),
+    ("hourly_partials", DAY),
     ("candidates", FILE_KEY),
 )
 
@@ -66,15 +69,15 @@ class MergeResult:
     merge_id: str
     files: int
     affected_trips: int
-    touched_months: list[str]
+    touched_days: list[str]
 
 
 def _file_key():
     return F.md5(F.coalesce(F.col("source_file"), F.lit("")))
 
 
-def _month(col: str = "pickup_date"):
-    return F.coalesce(F.date_format(F.col(col), "yyyy-MM"), F.lit("none"))
+def _day(col: str = "pickup_date"):
+    return F.coalesce(F.date_format(F.to_date(F.col(col)), "yyyy-MM-dd"), F.lit("none"))
 
 
 class IncrementalFact:
@@ -110,18 +113,18 @@ class IncrementalFact:
 
     def fact(self) -> DataFrame:
         """The stored fact (without its partition column)."""
-        return self.spark.read.parquet(self._path("fact")).drop(MONTH)
+        return self.spark.read.parquet(self._path("fact")).drop(DAY)
 
     def daily_zone_performance(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("daily_zone_performance")).drop(MONTH)
+        return self.spark.read.parquet(self._path("daily_zone_performance")).drop(DAY)
 
     def kept_trips(self) -> DataFrame:
         """The de-duplicated trips (one per trip id, with source file and staged columns)."""
-        return self.spark.read.parquet(self._path("kept")).drop(MONTH)
+        return self.spark.read.parquet(self._path("kept")).drop(DAY)
 
     def hourly_demand_patterns(self) -> DataFrame:
-        """Weekday-by-hour demand over calendar days, from the stored per-month partial sums."""
-        return hourly_from_partials(self.spark.read.parquet(self._path("hourly_partials")).drop(MONTH))
+        """Weekday-by-hour demand over calendar days, from the stored per-day partial sums."""
+        return hourly_from_partials(self.spark.read.parquet(self._path("hourly_partials")).drop(DAY))
 
     # -- merge -------------------------------------------------------------------
     def merge(self, raw_files: DataFrame) -> MergeResult:
@@ -153,43 +156,44 @@ class IncrementalFact:
         touched_ids = touched_keys.select(dedup.trip_id().alias("trip_id"))
         old_fact = self._read_or_empty("fact", self._fact_schema(new_rows))
         old_touched = old_fact.join(touched_ids, "trip_id", "left_semi")
-        months = (
-            old_touched.select(F.col(MONTH))
-            .unionByName(new_rows.select(_month().alias(MONTH)))
+        days = (
+            old_touched.select(F.col(DAY))
+            .unionByName(new_rows.select(_day().alias(DAY)))
             .distinct()
         )
-        touched_months = sorted(r[MONTH] for r in months.collect())
+        # One value per calendar day touched: bounded by the days in the data, not by trips.
+        touched_days = sorted(r[DAY] for r in days.collect())
 
         # Phase 1: stage every output.
-        month_filter = F.col(MONTH).isin(touched_months)
-        kept_fact = old_fact.filter(month_filter).join(touched_ids, "trip_id", "left_anti")
-        fact_out = kept_fact.unionByName(new_rows.withColumn(MONTH, _month()))
-        fact_out.write.mode("overwrite").partitionBy(MONTH).parquet(os.path.join(staging_dir, "fact"))
+        day_filter = F.col(DAY).isin(touched_days)
+        kept_fact = old_fact.filter(day_filter).join(touched_ids, "trip_id", "left_anti")
+        fact_out = kept_fact.unionByName(new_rows.withColumn(DAY, _day()))
+        fact_out.write.mode("overwrite").partitionBy(DAY).parquet(os.path.join(staging_dir, "fact"))
         old_kept = self._read_or_empty("kept", self._fact_schema(kept_new))
         kept_out = (
-            old_kept.filter(month_filter)
+            old_kept.filter(day_filter)
             .join(touched_ids, "trip_id", "left_anti")
-            .drop(MONTH)
+            .drop(DAY)
             .unionByName(kept_new)
-            .withColumn(MONTH, _month("pickup_at"))
+            .withColumn(DAY, _day("pickup_at"))
         )
-        kept_out.write.mode("overwrite").partitionBy(MONTH).parquet(os.path.join(staging_dir, "kept"))
+        kept_out.write.mode("overwrite").partitionBy(DAY).parquet(os.path.join(staging_dir, "kept"))
         staged_fact = self.spark.read.parquet(os.path.join(staging_dir, "fact"))
-        rollup = rollups.daily_zone_performance(staged_fact.drop(MONTH), build_dim_zones(self.zones))
-        rollup.withColumn(MONTH, _month()).write.mode("overwrite").partitionBy(MONTH).parquet(
+        rollup = rollups.daily_zone_performance(staged_fact.drop(DAY), build_dim_zones(self.zones))
+        rollup.withColumn(DAY, _day()).write.mode("overwrite").partitionBy(DAY).parquet(
             os.path.join(staging_dir, "daily_zone_performance")
         )
-        hourly_partials(staged_fact.drop(MONTH), self.dates).withColumn(MONTH, _month()).write.mode(
+        hourly_partials(staged_fact.drop(DAY), self.dates).withColumn(DAY, _day()).write.mode(
             "overwrite"
-        ).partitionBy(MONTH).parquet(os.path.join(staging_dir, "hourly_partials"))
+        ).partitionBy(DAY).parquet(os.path.join(staging_dir, "hourly_partials"))
         valid_new.write.mode("overwrite").partitionBy(FILE_KEY).parquet(os.path.join(staging_dir, "candidates"))
         touched_files = sorted(r[FILE_KEY] for r in file_keys.collect())
-        touched = {name: (touched_files if part == FILE_KEY else touched_months) for name, part in STORED_TABLES}
+        touched = {name: (touched_files if part == FILE_KEY else touched_days) for name, part in STORED_TABLES}
         schemas = {
-            "fact": fact_out.drop(MONTH).schema.json(),
-            "kept": kept_out.drop(MONTH).schema.json(),
+            "fact": fact_out.drop(DAY).schema.json(),
+            "kept": kept_out.drop(DAY).schema.json(),
             "daily_zone_performance": rollup.schema.json(),
-            "hourly_partials": hourly_partials(staged_fact.drop(MONTH), self.dates).schema.json(),
+            "hourly_partials": hourly_partials(staged_fact.drop(DAY), self.dates).schema.json(),
             "candidates": valid_new.drop(FILE_KEY).schema.json(),
         }
         self._write_manifest(staging_dir, touched, schemas)
@@ -198,10 +202,10 @@ class IncrementalFact:
         # Phase 2: apply.
         self._apply(merge_id)
         affected = touched_keys.count()
-        return MergeResult(merge_id, n_files, affected, touched_months)
+        return MergeResult(merge_id, n_files, affected, touched_days)
 
     def _fact_schema(self, fact_rows: DataFrame) -> T.StructType:
-        return fact_rows.withColumn(MONTH, F.lit("")).schema
+        return fact_rows.withColumn(DAY, F.lit("")).schema
 
     def _log(self, which: str, merge_id: str) -> None:
         record = self.spark.createDataFrame([(merge_id, dt.datetime.now(dt.timezone.utc))], MERGE_LOG_SCHEMA)
@@ -220,21 +224,41 @@ class IncrementalFact:
             os.path.join(staging_dir, "_manifest")
         )
 
+    def _partition_values(self, folder: str, part: str) -> set[str]:
+        """Partition values present under ``folder``, from the directory listing."""
+        if not path_exists(self.spark, folder):
+            return set()
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        prefix = f"{part}="
+        names = [status.getPath().getName() for status in fs.listStatus(path)]
+        return {unquote(n[len(prefix):]) for n in names if n.startswith(prefix)}
+
     def _apply(self, merge_id: str) -> None:
-        """Replace every touched partition of the live tables by its staged copy (empty when none)."""
+        """Replace every touched partition of the live tables by its staged copy.
+
+        Partitions with staged rows are replaced in one dynamic-overwrite job per
+        table; touched partitions left without rows are overwritten with an empty
+        file.  Re-applying the same merge gives the same tables.
+        """
         staging_dir = self._path("_staging", merge_id)
         manifest = self.spark.read.schema(MANIFEST_SCHEMA).json(os.path.join(staging_dir, "_manifest")).collect()
         for entry in manifest:
             schema = T.StructType.fromJson(json.loads(entry.schema_json))
-            for value in entry.touched:
-                leaf = f"{entry.part}={value}"
-                src = os.path.join(staging_dir, entry.name, leaf)
-                rows = (
-                    self.spark.read.schema(schema).parquet(src)
-                    if path_exists(self.spark, src)
-                    else self.spark.createDataFrame([], schema)
+            src, live = os.path.join(staging_dir, entry.name), self._path(entry.name)
+            present = self._partition_values(src, entry.part)
+            if present:
+                staged = self.spark.read.schema(schema.add(entry.part, T.StringType())).parquet(src)
+                (
+                    staged.write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy(entry.part)
+                    .parquet(live)
                 )
-                rows.write.mode("overwrite").parquet(os.path.join(self._path(entry.name), leaf))
+            empty = self.spark.createDataFrame([], T.StructType.fromJson(json.loads(entry.schema_json)))
+            for value in sorted(set(entry.touched) - present):
+                empty.write.mode("overwrite").parquet(os.path.join(live, f"{entry.part}={value}"))
         self._log("applied", merge_id)
 
     def recover(self) -> list[str]:
