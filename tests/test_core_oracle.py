@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tripwright import jobs
-from tripwright.operators import dimensions, facts, rollups, staging, validation
+from tripwright.operators import audits, dimensions, facts, rollups, staging, validation
 from tripwright.sources import weather
 
 CASES = [
@@ -25,6 +25,7 @@ CASES = [
     ("daily_zone_performance", rollups.DAILY_ZONE_PERFORMANCE_SQL),
     ("daily_weather_trip_summary", rollups.DAILY_WEATHER_TRIP_SUMMARY_SQL),
     ("hourly_demand_patterns", rollups.HOURLY_DEMAND_PATTERNS_SQL),
+    ("vendor_feed_quality", audits.VENDOR_FEED_QUALITY_SQL),
 ]
 
 

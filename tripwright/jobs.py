@@ -354,3 +354,8 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
     result = build(spark, WarehouseInputs.from_directory(data_dir), new_run_folder(spark, "warehouse"))
     return result.row_count_frame(spark)
+
+
+def vendor_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return _audits().vendor_feed_quality(wh.stg_trips, wh.deduplicated_trips, wh.params.as_of)

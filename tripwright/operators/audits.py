@@ -155,3 +155,64 @@ def cross_file_duplicates(staged: DataFrame) -> DataFrame:
         F.max("source_file").alias("last_file"),
     )
     return groups.filter(F.col("file_count") >= 2)
+
+
+def vendor_feed_quality(staged: DataFrame, deduplicated: DataFrame, as_of) -> DataFrame:
+    """Per meter vendor and file month: rows read, rows failing each rule, valid rows and
+    rows removed as duplicates, to watch each provider's feed quality over time.
+
+    Both inputs are aggregated to one row per vendor and month before they are joined.
+    """
+    from tripwright.operators.validation import passes_all, rules
+
+    fm = file_month(F.col("source_file"))
+    read = staged.groupBy("vendor_id", fm.alias("file_month")).agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        *[F.count_if(~cond).alias(f"{name.lower()}_failed") for name, cond in rules(as_of).items()],
+        F.count_if(passes_all(as_of)).alias("valid_rows"),
+    )
+    kept = deduplicated.groupBy("vendor_id", fm.alias("file_month")).agg(F.count(F.lit(1)).alias("kept_rows"))
+    joined = null_safe_join(read, kept, ["vendor_id", "file_month"], "left")
+    kept_rows = F.coalesce(F.col("kept_rows"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "vendor_id",
+        "file_month",
+        "rows_read",
+        *[f"{name.lower()}_failed" for name in rules(as_of)],
+        "valid_rows",
+        (F.col("valid_rows") - kept_rows).cast("bigint").alias("duplicates_removed"),
+    )
+
+
+# Reference SQL (DuckDB) for the vendor feed-quality summary with the default window and as_of.
+def _vendor_feed_quality_sql() -> str:
+    from tripwright.operators.facts import FACT_TRIPS_CTE
+
+    return (
+        "WITH " + FACT_TRIPS_CTE + """,
+flags AS (
+    SELECT vendor_id, regexp_extract(regexp_extract(source_file, '[^/]*$'), '\\d{4}-\\d{2}') AS file_month,
+        v1, v2, v3, v4, v5, v6, v7
+    FROM rule_flags
+),
+kept AS (
+    SELECT vendor_id, regexp_extract(regexp_extract(source_file, '[^/]*$'), '\\d{4}-\\d{2}') AS file_month,
+        count(*) AS kept_rows
+    FROM kept_trips GROUP BY 1, 2
+)
+SELECT f.vendor_id, f.file_month, count(*) AS rows_read,
+    count(*) FILTER (WHERE NOT v1) AS v1_failed, count(*) FILTER (WHERE NOT v2) AS v2_failed,
+    count(*) FILTER (WHERE NOT v3) AS v3_failed, count(*) FILTER (WHERE NOT v4) AS v4_failed,
+    count(*) FILTER (WHERE NOT v5) AS v5_failed, count(*) FILTER (WHERE NOT v6) AS v6_failed,
+    count(*) FILTER (WHERE NOT v7) AS v7_failed,
+    count(*) FILTER (WHERE v1 AND v2 AND v3 AND v4 AND v5 AND v6 AND v7) AS valid_rows,
+    count(*) FILTER (WHERE v1 AND v2 AND v3 AND v4 AND v5 AND v6 AND v7) - coalesce(any_value(k.kept_rows), 0)
+        AS duplicates_removed
+FROM flags f LEFT JOIN kept k
+    ON f.vendor_id IS NOT DISTINCT FROM k.vendor_id AND f.file_month = k.file_month
+GROUP BY f.vendor_id, f.file_month
+"""
+    )
+
+
+VENDOR_FEED_QUALITY_SQL = _vendor_feed_quality_sql()
