@@ -122,3 +122,28 @@ def test_stream_maintains_the_fact_with_late_twins(spark, scratch_dir):
     trip_files.maintain(spark, landing, store, ckpt)
     same_rows(store.fact(), batch_fact(spark, v1))
     assert store.kept_trips().count() == 4
+
+
+def test_weather_stream_replaces_days_across_restarts(spark, scratch_dir):
+    from tests.builders import replies, weather_body
+    from tripwright.streaming import weather as weather_stream
+
+    landing, out, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "out", "ckpt"))
+    start = dt.date(2025, 1, 1)
+    first = dt.datetime(2025, 2, 2, 6, 0)
+    batch1 = [
+        (1, start, start, first, 200, weather_body(start, 3)),
+        # A rate-limit reply, made up for the test.
+        (2, start, start, first, 429, '{"error": true}'),
+    ]
+    replies(spark, batch1).coalesce(1).write.parquet(os.path.join(landing, "a"))
+    weather_stream.maintain(spark, landing, out, ckpt)
+    assert weather_stream.staged_weather(spark, out).count() == 3
+    # After a restart, a later fetch changes day 2.
+    later = [(3, start, start, first + dt.timedelta(days=3), 200, weather_body(start, 3, precipitation_sum=[0.0, 9.0, 0.0]))]
+    replies(spark, later).coalesce(1).write.parquet(os.path.join(landing, "b"))
+    weather_stream.maintain(spark, landing, out, ckpt)
+    days = {r.observation_date: r.precipitation_mm for r in weather_stream.staged_weather(spark, out).collect()}
+    assert days == {start: 0.0, start + dt.timedelta(days=1): 9.0, start + dt.timedelta(days=2): 0.0}
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).collect()
+    assert [r.fetch_id for r in quarantined] == [2]
