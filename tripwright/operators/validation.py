@@ -25,8 +25,8 @@ PASSENGERS_MIN, PASSENGERS_MAX = 1, 8
 RULE_NAMES = ["V1", "V2", "V3", "V4", "V5", "V6", "V7"]
 
 
-def rules(as_of: dt.date = DEFAULT_AS_OF) -> dict[str, Column]:
-    """Rule name -> Column that is true when the row passes."""
+def _plain_rules(as_of: dt.date) -> dict[str, Column]:
+    """Rule name -> predicate; NULL when an operand is NULL (except V7)."""
     pickup, dropoff = F.col("pickup_at"), F.col("dropoff_at")
     distance = F.col("trip_distance_miles")
     passengers = F.col("passenger_count")
@@ -39,7 +39,12 @@ def rules(as_of: dt.date = DEFAULT_AS_OF) -> dict[str, Column]:
         "V6": (F.col("fare_amount") >= 0) & (F.col("total_amount") >= 0) & (F.col("tip_amount") >= 0),
         "V7": passengers.isNull() | passengers.between(PASSENGERS_MIN, PASSENGERS_MAX),
     }
-    return {name: F.coalesce(cond, F.lit(False)) for name, cond in raw.items()}
+    return raw
+
+
+def rules(as_of: dt.date = DEFAULT_AS_OF) -> dict[str, Column]:
+    """Rule name -> Column that is true when the row passes and false otherwise (never NULL)."""
+    return {name: F.coalesce(cond, F.lit(False)) for name, cond in _plain_rules(as_of).items()}
 
 
 def passes_all(as_of: dt.date = DEFAULT_AS_OF) -> Column:
@@ -50,8 +55,16 @@ def passes_all(as_of: dt.date = DEFAULT_AS_OF) -> Column:
 
 
 def validate_trips(staged: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Staged rows that pass all seven rules, unchanged."""
-    return staged.filter(passes_all(as_of))
+    """Staged rows that pass all seven rules, unchanged.
+
+    A filter drops rows whose predicate is NULL, so the plain predicates give the
+    same rows as the NULL-as-failure form; written plainly, the bounds on pickup
+    time and distance reach the Parquet scan and skip row groups outside them.
+    """
+    cond = None
+    for c in _plain_rules(as_of).values():
+        cond = c if cond is None else cond & c
+    return staged.filter(cond)
 
 
 def failed_rules(as_of: dt.date = DEFAULT_AS_OF) -> Column:
