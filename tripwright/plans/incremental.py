@@ -2,8 +2,10 @@
 
 State under ``root``:
 
-* ``candidates/``: the valid staged rows of every loaded file, partitioned by a
-  hash of the file name, so a restated file replaces exactly its own rows;
+* ``candidates/``: the valid staged rows of every loaded file (with a hash of the
+  file name), partitioned by pickup day;
+* ``file_days/``: which pickup days hold rows of each file, so a restated file's
+  earlier rows are found without scanning the history;
 * ``fact/`` and ``kept/``: the trip fact and the de-duplicated trips, partitioned
   by pickup day;
 * ``daily_zone_performance/`` and ``hourly_partials/``: the zone rollup and
@@ -11,7 +13,9 @@ State under ``root``:
 * ``_merges/``: a log of merges whose outputs are fully staged.
 
 A merge of files ``F`` recomputes only the trip keys those files touch: keys of
-the new valid rows and keys of the rows ``F`` previously delivered.  For those
+the new valid rows and keys of the rows ``F`` previously delivered.  Twins share
+their pickup time, so all candidates of a touched key lie on the days ``F``
+touches, and every read is pruned to those day partitions.  For those
 keys the candidate rows of all other files plus the new rows are de-duplicated
 again under the fixed order, so a later twin displaces a kept row only when it
 comes first, and a trip whose only source was a replaced file disappears.  Only
@@ -57,9 +61,13 @@ STORED_TABLES = (
     ("kept", DAY),
     ("daily_zone_performance", DAY),
     ("hourly_partials", DAY),
-    ("candidates", FILE_KEY),
+    ("candidates", DAY),
+    ("file_days", FILE_KEY),
 )
 
+# The file index: which pickup days hold valid rows of each loaded file.
+FILE_DAYS_SCHEMA = T.StructType([T.StructField(DAY, T.StringType()), T.StructField(FILE_KEY, T.StringType())])
+
 MERGE_LOG_SCHEMA = "merge_id string, staged_at timestamp"
 MANIFEST_SCHEMA = "name string, part string, touched array<string>, schema_json string"
 
@@ -108,9 +116,6 @@ class IncrementalFact:
             return self.spark.read.schema(schema).parquet(path)
         return self.spark.createDataFrame([], schema)
 
-    def _candidate_schema(self, staged: DataFrame) -> T.StructType:
-        return staged.withColumn(FILE_KEY, F.lit("")).schema
-
     def fact(self) -> DataFrame:
         """The stored fact (without its partition column)."""
         return self.spark.read.parquet(self._path("fact")).drop(DAY)
@@ -130,79 +135,87 @@ class IncrementalFact:
     def merge(self, raw_files: DataFrame) -> MergeResult:
         """Merge the raw rows of newly landed or restated files (aligned raw trip schema)."""
         self.recover()
+        ensure_checkpoint_dir(self.spark)
         merge_id = uuid.uuid4().hex
         staging_dir = self._path("_staging", merge_id)
 
         staged_new = staging.stage_trips(raw_files)
-        valid_new = validation.validate_trips(staged_new, self.as_of).withColumn(FILE_KEY, _file_key())
-        cand_schema = self._candidate_schema(staged_new)
-        candidates = self._read_or_empty("candidates", cand_schema)
-        file_keys = staged_new.select(_file_key().alias(FILE_KEY)).distinct()
-        n_files = file_keys.count()
-        replaced = bounded_broadcast(file_keys)
-
-        # Keys touched: those of the new valid rows and of the rows the files delivered before.
-        previous = candidates.join(replaced, FILE_KEY, "left_semi")
-        touched_keys = valid_new.select(*dedup.TRIP_KEY).unionByName(previous.select(*dedup.TRIP_KEY)).distinct()
-        ensure_checkpoint_dir(self.spark)
-        touched_keys = touched_keys.checkpoint(eager=True)
-
-        kept_elsewhere = candidates.join(replaced, FILE_KEY, "left_anti")
-        touched_candidates = null_safe_join(kept_elsewhere, touched_keys, dedup.TRIP_KEY, "left_semi")
-        pool = touched_candidates.unionByName(valid_new.select(*cand_schema.fieldNames()))
-        kept_new = dedup.deduplicate_trips(pool.drop(FILE_KEY)).checkpoint(eager=True)
-        new_rows = facts.fct_trips(enrich.enrich_trips_with_zones(kept_new, self.zones))
+        # One value per file of this merge: bounded by the files landed, not by trips.
+        touched_files = sorted(r[FILE_KEY] for r in staged_new.select(_file_key().alias(FILE_KEY)).distinct().collect())
+        valid_new = (
+            validation.validate_trips(staged_new, self.as_of)
+            .withColumn(FILE_KEY, _file_key())
+            .withColumn(DAY, _day("pickup_at"))
+            .checkpoint(eager=True)
+        )
 
-        touched_ids = touched_keys.select(dedup.trip_id().alias("trip_id"))
-        old_fact = self._read_or_empty("fact", self._fact_schema(new_rows))
-        old_touched = old_fact.join(touched_ids, "trip_id", "left_semi")
-        days = (
-            old_touched.select(F.col(DAY))
-            .unionByName(new_rows.select(_day().alias(DAY)))
+        # Days holding rows of these files, before and after: from the file index and the new rows.
+        file_days = self._read_or_empty("file_days", FILE_DAYS_SCHEMA)
+        old_days = file_days.filter(F.col(FILE_KEY).isin(touched_files)).select(DAY)
+        cand_days = sorted(r[DAY] for r in old_days.unionByName(valid_new.select(DAY)).distinct().collect())
+
+        # Twins share the pickup time, so every candidate of a touched key lies on these days.
+        candidates = self._read_or_empty("candidates", valid_new.schema).filter(F.col(DAY).isin(cand_days))
+        from_files = F.col(FILE_KEY).isin(touched_files)
+        previous, others = candidates.filter(from_files), candidates.filter(~from_files)
+        touched_keys = (
+            valid_new.select(*dedup.TRIP_KEY)
+            .unionByName(previous.select(*dedup.TRIP_KEY))
             .distinct()
+            .checkpoint(eager=True)
         )
-        # One value per calendar day touched: bounded by the days in the data, not by trips.
-        touched_days = sorted(r[DAY] for r in days.collect())
-
-        # Phase 1: stage every output.
+        pool = null_safe_join(others, touched_keys, dedup.TRIP_KEY, "left_semi").unionByName(valid_new)
+        kept_new = dedup.deduplicate_trips(pool.drop(FILE_KEY, DAY)).checkpoint(eager=True)
+        new_rows = facts.fct_trips(enrich.enrich_trips_with_zones(kept_new, self.zones))
+        touched_ids = touched_keys.select(dedup.trip_id().alias("trip_id"))
+        touched_days = sorted(r[DAY] for r in touched_keys.select(_day("pickup_at").alias(DAY)).distinct().collect())
         day_filter = F.col(DAY).isin(touched_days)
-        kept_fact = old_fact.filter(day_filter).join(touched_ids, "trip_id", "left_anti")
-        fact_out = kept_fact.unionByName(new_rows.withColumn(DAY, _day()))
+
+        # Phase 1: stage every output for the touched partitions only.
+        old_fact = self._read_or_empty("fact", self._fact_schema(new_rows)).filter(day_filter)
+        fact_out = old_fact.join(touched_ids, "trip_id", "left_anti").unionByName(new_rows.withColumn(DAY, _day()))
         fact_out.write.mode("overwrite").partitionBy(DAY).parquet(os.path.join(staging_dir, "fact"))
-        old_kept = self._read_or_empty("kept", self._fact_schema(kept_new))
-        kept_out = (
-            old_kept.filter(day_filter)
-            .join(touched_ids, "trip_id", "left_anti")
-            .drop(DAY)
-            .unionByName(kept_new)
-            .withColumn(DAY, _day("pickup_at"))
+        old_kept = self._read_or_empty("kept", self._fact_schema(kept_new)).filter(day_filter)
+        kept_out = old_kept.join(touched_ids, "trip_id", "left_anti").unionByName(
+            kept_new.withColumn(DAY, _day("pickup_at"))
         )
         kept_out.write.mode("overwrite").partitionBy(DAY).parquet(os.path.join(staging_dir, "kept"))
-        staged_fact = self.spark.read.parquet(os.path.join(staging_dir, "fact"))
-        rollup = rollups.daily_zone_performance(staged_fact.drop(DAY), build_dim_zones(self.zones))
+        staged_fact = self.spark.read.parquet(os.path.join(staging_dir, "fact")).drop(DAY)
+        rollup = rollups.daily_zone_performance(staged_fact, build_dim_zones(self.zones))
         rollup.withColumn(DAY, _day()).write.mode("overwrite").partitionBy(DAY).parquet(
             os.path.join(staging_dir, "daily_zone_performance")
         )
-        hourly_partials(staged_fact.drop(DAY), self.dates).withColumn(DAY, _day()).write.mode(
-            "overwrite"
-        ).partitionBy(DAY).parquet(os.path.join(staging_dir, "hourly_partials"))
-        valid_new.write.mode("overwrite").partitionBy(FILE_KEY).parquet(os.path.join(staging_dir, "candidates"))
-        touched_files = sorted(r[FILE_KEY] for r in file_keys.collect())
-        touched = {name: (touched_files if part == FILE_KEY else touched_days) for name, part in STORED_TABLES}
+        partials = hourly_partials(staged_fact, self.dates)
+        partials.withColumn(DAY, _day()).write.mode("overwrite").partitionBy(DAY).parquet(
+            os.path.join(staging_dir, "hourly_partials")
+        )
+        cand_out = others.unionByName(valid_new)
+        cand_out.write.mode("overwrite").partitionBy(DAY).parquet(os.path.join(staging_dir, "candidates"))
+        index_out = valid_new.select(DAY, FILE_KEY).distinct()
+        index_out.write.mode("overwrite").partitionBy(FILE_KEY).parquet(os.path.join(staging_dir, "file_days"))
+
+        touched = {
+            "fact": touched_days,
+            "kept": touched_days,
+            "daily_zone_performance": touched_days,
+            "hourly_partials": touched_days,
+            "candidates": cand_days,
+            "file_days": touched_files,
+        }
         schemas = {
-            "fact": fact_out.drop(DAY).schema.json(),
-            "kept": kept_out.drop(DAY).schema.json(),
+            "fact": new_rows.schema.json(),
+            "kept": kept_new.schema.json(),
             "daily_zone_performance": rollup.schema.json(),
-            "hourly_partials": hourly_partials(staged_fact.drop(DAY), self.dates).schema.json(),
-            "candidates": valid_new.drop(FILE_KEY).schema.json(),
+            "hourly_partials": partials.schema.json(),
+            "candidates": valid_new.drop(DAY).schema.json(),
+            "file_days": index_out.drop(FILE_KEY).schema.json(),
         }
         self._write_manifest(staging_dir, touched, schemas)
         self._log("staged", merge_id)
 
         # Phase 2: apply.
         self._apply(merge_id)
-        affected = touched_keys.count()
-        return MergeResult(merge_id, n_files, affected, touched_days)
+        return MergeResult(merge_id, len(touched_files), touched_keys.count(), touched_days)
 
     def _fact_schema(self, fact_rows: DataFrame) -> T.StructType:
         return fact_rows.withColumn(DAY, F.lit("")).schema
