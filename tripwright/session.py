@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     # the JVM and runs interpreted; fall back to per-operator code for such stages.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files once the DataFrames that made them are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
