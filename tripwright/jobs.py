@@ -221,63 +221,63 @@ def approx_distinct_routes_daily(spark: SparkSession, data_dir: str) -> DataFram
 
 
 # -- data tests ----------------------------------------------------------------------
-def _checks():
+def _data_tests():
     from tripwright.operators import checks
 
     return checks
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _checks().not_null_violations(checked(spark, data_dir))
+    return _data_tests().not_null_violations(checked(spark, data_dir))
 
 
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _checks().unique_violations(checked(spark, data_dir))
+    return _data_tests().unique_violations(checked(spark, data_dir))
 
 
 def accepted_values_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _checks().accepted_values_violations(checked(spark, data_dir))
+    return _data_tests().accepted_values_violations(checked(spark, data_dir))
 
 
 def relationship_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _checks().relationship_orphans(checked(spark, data_dir))
+    return _data_tests().relationship_orphans(checked(spark, data_dir))
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _checks().foreign_key_orphans(checked(spark, data_dir))
+    return _data_tests().foreign_key_orphans(checked(spark, data_dir))
 
 
 def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _checks().grain_violations(checked(spark, data_dir))
+    return _data_tests().grain_violations(checked(spark, data_dir))
 
 
 def primary_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _checks().primary_key_checks(checked(spark, data_dir))
+    return _data_tests().primary_key_checks(checked(spark, data_dir))
 
 
 def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _checks().range_violations(checked(spark, data_dir))
+    return _data_tests().range_violations(checked(spark, data_dir))
 
 
 def functional_dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _checks().functional_dependency_violations(checked(spark, data_dir))
+    return _data_tests().functional_dependency_violations(checked(spark, data_dir))
 
 
 def negative_amount_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _checks().negative_amount_trips(warehouse(spark, data_dir).fct_trips)
+    return _data_tests().negative_amount_trips(warehouse(spark, data_dir).fct_trips)
 
 
 def reconcile_zone_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse(spark, data_dir)
-    return _checks().reconcile_zone_rollup(wh.fct_trips, wh.daily_zone_performance)
+    return _data_tests().reconcile_zone_rollup(wh.fct_trips, wh.daily_zone_performance)
 
 
 def conflicting_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _checks().conflicting_duplicates(warehouse(spark, data_dir).stg_trips)
+    return _data_tests().conflicting_duplicates(warehouse(spark, data_dir).stg_trips)
 
 
 def data_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _checks().data_test_report(checked(spark, data_dir))
+    return _data_tests().data_test_report(checked(spark, data_dir))
 
 
 # -- audits ----------------------------------------------------------------------------
