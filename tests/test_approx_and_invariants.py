@@ -112,3 +112,10 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     text = _plan(jobs.speed_by_hour(spark, small_dir))
     # The zone lookup is pruned to the columns the labels need.
     assert "ReadSchema: struct<LocationID:int,Borough:string,Zone:string>" in text or "LocationID" in text
+
+
+def test_validation_bounds_reach_the_parquet_scan(spark, small_dir):
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = jobs.validate_trips(spark, small_dir)._jdf.queryExecution().explainString(mode)
+    assert "GreaterThanOrEqual(tpep_pickup_datetime" in plan
+    assert "LessThan(trip_distance,200.0)" in plan
