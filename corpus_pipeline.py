@@ -1 +1,78 @@
-"""Stages that turn raw documents into a tokenised training set."""
+"""Stages that turn raw documents into a tokenised training set.
+
+Each stage takes the documents that the one before it kept, as a DataFrame, and the
+folder with the other tables (labels, benchmark).  ``run`` applies them in turn and
+stores every stage's result, so a lost executor never costs more than one stage.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripwright.llm.decontamination import find_leaks
+from tripwright.llm.mixing import mix_sources
+from tripwright.llm.ngram_join import near_duplicates
+from tripwright.llm.quality_rules import judge_quality, train_line_field
+from tripwright.llm.tokens import token_positions, write_token_files
+from tripwright.session import new_run_folder
+
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that fail the base limits or are mostly boilerplate."""
+    field = train_line_field(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return judge_quality(docs, field).where("kept").select(docs.columns)
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest doc_id of each group of near duplicates."""
+    others = near_duplicates(docs).where("component_id != doc_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that contain an item of the benchmark."""
+    found = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.where("size(leaks) = 0").select(docs.columns)
+
+
+def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat or leave out documents so that sources meet their target weights.
+
+    A document stands in the mix as often as the block in which it begins is drawn.
+    """
+    documents, slots = mix_sources(docs)
+    drawn = slots.groupBy("source", "block").count()
+    begins = documents.select("doc_id", "text_hash", "source", F.col("first_block").alias("block"))
+    same = begins.source.eqNullSafe(drawn.source) & (begins.block == drawn.block)
+    copies = begins.join(drawn, same).groupBy("doc_id", "text_hash").agg(F.max("count").alias("copies"))
+    keyed = docs.withColumn("text_hash", F.xxhash64("text"))
+    mixed = keyed.join(copies, ["doc_id", "text_hash"])
+    return mixed.withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select(docs.columns)
+
+
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Encode the documents to token files; returns where each one's ids lie."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_positions(write_token_files(docs, tokenizer, new_run_folder(spark, "tokens")))
+
+
+STAGES = [
+    ("quality rules", keep_good_quality),
+    ("n-gram Jaccard join", keep_one_of_near_duplicates),
+    ("benchmark decontamination", drop_test_items),
+    ("mixing sources to target weights", mix_to_weights),
+    ("token-ID / binary output", write_tokens),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents table; returns the last one's result."""
+    folder = new_run_folder(spark, "pipeline")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
+    return docs
