@@ -113,12 +113,12 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 75) -> Data
     )
     sets = _stored(sets.select("key", "s.*"), "distinct_sets")
     nodes = connected_components(_links(sets, percent))
-    grouped = rows.join(nodes.withColumnRenamed("node", "key"), "key", "left")
+    keyed = rows.where("key is not null").select("doc_id", "n_shingles", "key")
+    grouped = keyed.join(nodes.withColumnRenamed("node", "key"), "key", "left")
     grouped = grouped.select("doc_id", "n_shingles", F.coalesce("component", "key").alias("part"))
-    least = grouped.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("least"))
-    return grouped.join(least, "part", "left").select(
-        "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
-    )
+    least = grouped.groupBy("part").agg(F.min("doc_id").alias("component_id"))
+    alone = rows.where("key is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return grouped.join(least, "part").drop("part").union(alone)
 
 
 def _stored(df: DataFrame, purpose: str) -> DataFrame:
