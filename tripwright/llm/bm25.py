@@ -5,6 +5,8 @@ from __future__ import annotations
 from bisect import bisect_left
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from tripwright.llm.texts import Texts
 
@@ -20,9 +22,10 @@ class ItemIndex:
     """
 
     def __init__(self, texts: list[str]):
-        items = Texts.of(_column(texts))
-        words, self.n_words = items.word_hashes(fold_case=True), items.n_words
-        pairs, counts = np.unique(np.stack([words, items.text_of_word.astype(np.uint64)], axis=1), axis=0, return_counts=True) if len(words) else (np.zeros((0, 2), np.uint64), np.zeros(0))
+        items = Texts.of(pc.utf8_lower(pa.array(texts, pa.string())))
+        words, self.n_words = items.word_hashes(), items.n_words
+        pairs = np.stack([words, items.text_of_word.astype(np.uint64)], axis=1)
+        pairs, counts = np.unique(pairs, axis=0, return_counts=True)
         self.vocabulary, term, holders = np.unique(pairs[:, 0], return_inverse=True, return_counts=True)
         item = pairs[:, 1].astype(np.int64)
         rarity = np.log1p((len(items) - holders + 0.5) / (holders + 0.5))
@@ -91,8 +94,3 @@ class ItemIndex:
             cursors = sorted(moved + cursors[pivot + 1 :])
         return found
 
-
-def _column(texts: list[str]):
-    import pyarrow as pa
-
-    return pa.array(texts, pa.large_string())

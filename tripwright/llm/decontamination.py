@@ -6,10 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.llm.bm25 import ItemIndex, _column
+from tripwright.llm.bm25 import ItemIndex
 from tripwright.llm.texts import Texts, slices, window_hashes
 
 INDEX_BYTES = 4 << 20  # item text that an index holds; more items take more passes
@@ -62,14 +63,18 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     return docs
 
 
+def _folded(column: pa.Array) -> Texts:
+    return Texts.of(pc.utf8_lower(column))
+
+
 def _search(ids: list[int], texts: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, own = ItemIndex(texts), Texts.of(_column(texts))
-        words = own.word_hashes(fold_case=True)
+        index, own = ItemIndex(texts), _folded(pa.array(texts, pa.string()))
+        words = own.word_hashes()
         items = [_Item(words[a:b]) for a, b in zip(own.first_word, own.first_word[1:])]
         for batch in batches:
             for part in slices(batch, "text", BATCH_BYTES):
-                found = _leaks(Texts.of(part.column("text")), index, items)
+                found = _leaks(_folded(part.column("text")), index, items)
                 leaks = part.column("leaks").to_pylist()
                 for i, hits in found.items():
                     new = [{"item_id": ids[k], "score": s, "question": q, "answer": a} for k, (s, q, a) in hits.items()]
@@ -83,7 +88,7 @@ def _search(ids: list[int], texts: list[str]):
 
 def _leaks(texts: Texts, index: ItemIndex, items: list[_Item]) -> dict[int, dict[int, tuple]]:
     """For each text with leaks, the items found in it with their best score and overlaps."""
-    words = texts.word_hashes(fold_case=True)
+    words = texts.word_hashes()
     term = index.terms(words)
     step = int(index.n_words.max())
     # Passages start at every step-th word of a text.

@@ -73,10 +73,10 @@ def train_line_field(docs: DataFrame, labels: DataFrame) -> LineField:
     lines = [np.asarray(x).reshape(-1, len(START)) for x in sample["lines"]]
     first = np.concatenate([[0], np.cumsum([len(x) for x in lines])])
     rows, bad = np.concatenate(lines), np.repeat(sample["quality"].to_numpy() == 0, np.diff(first))
-    field = START_FIELD
-    for _ in range(2):
-        marks = np.where(bad & (field.decode(rows, first) == BOILERPLATE), BOILERPLATE, CONTENT)
+    marks = np.where(bad, BOILERPLATE, CONTENT)
+    for _ in range(3):
         field = LineField.fit(rows, first, marks, START_FIELD)
+        marks = np.where(bad & (field.decode(rows, first) == BOILERPLATE), BOILERPLATE, CONTENT)
     return field
 
 

@@ -22,7 +22,7 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]] = True
 
 # Symbols handled at a time; keeps the running sums inside the processor's cache.
-_SECTION = 1 << 17
+_SECTION = 1 << 15
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
