@@ -50,7 +50,7 @@ def unpack(body: bytes, *dtypes: type) -> list[np.ndarray]:
     return out
 
 
-def write_blocks(docs: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+def write_blocks(docs: DataFrame, purpose: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """Store ``docs`` (columns doc_id, text) as blocks; returns them and the bits that number the buckets.
 
     A block's rows stand in ascending doc_id order, null ids last.
@@ -58,7 +58,7 @@ def write_blocks(docs: DataFrame, purpose: str) -> tuple[DataFrame, int]:
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", BLOCK_BYTES):
+            for part in slices(batch, "text", block_bytes):
                 part = part.take(pa.compute.sort_indices(part, [("doc_id", "ascending")]))
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:

@@ -26,6 +26,7 @@ from tripwright.llm.suffix_sort import sort_suffixes
 from tripwright.llm.texts import Texts, covered, window_hashes
 
 ANCHOR = 24
+BLOCK_BYTES = 1 << 20  # every byte takes some dozens of bytes of memory while its block is at work
 OUTSIDE = 0xFF  # never part of UTF-8; stands for what lies beyond a text's ends
 
 
@@ -71,7 +72,7 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     if not ANCHOR < length <= ANCHOR + 32:
         raise ValueError(f"length must be {ANCHOR + 1} to {ANCHOR + 32} bytes")
-    blocks, bits = B.write_blocks(docs, "substrings")
+    blocks, bits = B.write_blocks(docs, "substrings", BLOCK_BYTES)
     side = length - ANCHOR  # bytes before and after an anchor that its strings can reach
 
     def contexts(batch: pa.RecordBatch, texts: Texts, answers: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -166,7 +167,7 @@ def _whole(around: np.ndarray, side: int) -> np.ndarray:
     after = (around[:, -side:] != OUTSIDE).sum(axis=1)[:, None]
     offset = np.arange(side + 1)
     fits = (offset <= before) & (side - offset <= after)
-    return (fits.astype(np.uint64) << offset.astype(np.uint64)).sum(axis=1, dtype=np.uint64)
+    return fits @ (np.uint64(1) << offset.astype(np.uint64))
 
 
 def _held_before(around: np.ndarray, ids: np.ndarray, side: int) -> np.ndarray:
@@ -175,21 +176,21 @@ def _held_before(around: np.ndarray, ids: np.ndarray, side: int) -> np.ndarray:
     context, smallest = around[first], np.full(len(first), np.iinfo(np.int64).max)
     np.minimum.at(smallest, entry, ids)
     _, anchor = np.unique(_row_hashes(context[:, side : side + ANCHOR]), return_inverse=True)
-    held = np.repeat(smallest[:, None], side + 1, axis=1)  # the smallest id that holds the string at each offset
-    mixed = np.flatnonzero(np.bincount(anchor)[anchor] > 1)
-    if len(mixed):
-        anchor = anchor[mixed]
-        behind = _shared_groups(context[mixed, side + ANCHOR :], anchor)
-        before = _shared_groups(np.ascontiguousarray(context[mixed, side - 1 :: -1]), anchor)
-        for offset in range(side + 1):
+    mixed = np.flatnonzero(np.bincount(anchor)[anchor] > 1)  # contexts whose anchor has others too
+    anchor = anchor[mixed]
+    behind = _shared_groups(context[mixed, side + ANCHOR :], anchor)
+    before = _shared_groups(np.ascontiguousarray(context[mixed, side - 1 :: -1]), anchor)
+    masks = np.zeros(len(ids), np.uint64)
+    for offset in range(side + 1):
+        holder = smallest.copy()  # the smallest id that holds the string at this offset
+        if len(mixed):
             group = behind(side - offset).astype(np.uint64) << np.uint64(32) | before(offset).astype(np.uint64)
             order = np.argsort(group)
             starts = np.flatnonzero(np.diff(group[order], prepend=~group[order[:1]]))
             least = np.minimum.reduceat(smallest[mixed][order], starts)
-            held[mixed[order], offset] = np.repeat(least, np.diff(starts, append=len(order)))
-    offset = np.arange(side + 1, dtype=np.uint64)
-    bits = (held[entry] < ids[:, None]).astype(np.uint64) << offset
-    return bits.sum(axis=1, dtype=np.uint64) & _whole(around, side)
+            holder[mixed[order]] = np.repeat(least, np.diff(starts, append=len(order)))
+        masks |= (holder[entry] < ids).astype(np.uint64) << np.uint64(offset)
+    return masks & _whole(around, side)
 
 
 def _shared_groups(suffixes: np.ndarray, anchor: np.ndarray):
