@@ -50,7 +50,9 @@ def unpack(body: bytes, *dtypes: type) -> list[np.ndarray]:
     return out
 
 
-def write_blocks(docs: DataFrame, purpose: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
+def write_blocks(
+    docs: DataFrame, purpose: str, block_bytes: int = BLOCK_BYTES, bucket_bytes: int = BUCKET_BYTES
+) -> tuple[DataFrame, int]:
     """Store ``docs`` (columns doc_id, text) as blocks; returns them and the bits that number the buckets.
 
     A block's rows stand in ascending doc_id order, null ids last.
@@ -70,7 +72,7 @@ def write_blocks(docs: DataFrame, purpose: str, block_bytes: int = BLOCK_BYTES)
     rows.select(F.monotonically_increasing_id().alias("block"), "n_bytes", "docs").write.parquet(folder)
     stored = docs.sparkSession.read.parquet(folder)
     total = stored.agg(F.sum("n_bytes")).first()[0] or 0
-    return stored, max(4, (total // BUCKET_BYTES).bit_length())
+    return stored, max(4, (total // bucket_bytes).bit_length())
 
 
 def read_docs(body: bytes) -> pa.RecordBatch:

@@ -27,6 +27,7 @@ from tripwright.llm.texts import Texts, covered, window_hashes
 
 ANCHOR = 24
 BLOCK_BYTES = 1 << 20  # every byte takes some dozens of bytes of memory while its block is at work
+BUCKET_BYTES = 4 << 20
 OUTSIDE = 0xFF  # never part of UTF-8; stands for what lies beyond a text's ends
 
 
@@ -72,7 +73,7 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     if not ANCHOR < length <= ANCHOR + 32:
         raise ValueError(f"length must be {ANCHOR + 1} to {ANCHOR + 32} bytes")
-    blocks, bits = B.write_blocks(docs, "substrings", BLOCK_BYTES)
+    blocks, bits = B.write_blocks(docs, "substrings", BLOCK_BYTES, BUCKET_BYTES)
     side = length - ANCHOR  # bytes before and after an anchor that its strings can reach
 
     def contexts(batch: pa.RecordBatch, texts: Texts, answers: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
