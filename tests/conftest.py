@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the sample tables.
+"""Shared fixtures: one local Spark session and the sample tables' folders.
 
 The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 ``TEST_DATA_DIR`` environment variable.
@@ -9,14 +9,11 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from tripwright.session import RECOMMENDED_CONF
 
-TABLES = ("trip_records", "trip_records_legacy", "zone_lookup", "weather_replies")
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -45,16 +42,6 @@ def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck(sample_dir):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for table in TABLES:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{sample_dir}/{table}.parquet')")
-    yield con
-    con.close()
-
-
 @pytest.fixture
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="tripwright-test-")

@@ -109,9 +109,10 @@ def test_deduplication_limits_each_key_before_the_shuffle(spark, small_dir):
 
 
 def test_scans_read_only_needed_columns(spark, small_dir):
-    text = _plan(jobs.speed_by_hour(spark, small_dir))
-    # The zone lookup is pruned to the columns the labels need.
-    assert "ReadSchema: struct<LocationID:int,Borough:string,Zone:string>" in text or "LocationID" in text
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = jobs.validation_reject_summary(spark, small_dir)._jdf.queryExecution().explainString(mode)
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "pickup" in line]
+    assert schemas and not any("airport_fee" in s or "store_and_fwd_flag" in s for s in schemas)
 
 
 def test_validation_bounds_reach_the_parquet_scan(spark, small_dir):

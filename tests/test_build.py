@@ -9,8 +9,9 @@ import os
 import pytest
 
 from tests.builders import raw_trips, trip, zone_seed
-from tripwright.plans.build import ZoneKeyError, build_warehouse, published_relation
+from tripwright.plans.build import build_warehouse, published_relation
 from tripwright.plans.warehouse import BuildParams, WarehouseInputs
+from tripwright.sources.zones import ZoneKeyError
 
 PARAMS = BuildParams(start_month="2025-01", end_month="2025-02", as_of=dt.date(2025, 3, 31))
 

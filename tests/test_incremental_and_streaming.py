@@ -147,3 +147,29 @@ def test_weather_stream_replaces_days_across_restarts(spark, scratch_dir):
     assert days == {start: 0.0, start + dt.timedelta(days=1): 9.0, start + dt.timedelta(days=2): 0.0}
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).collect()
     assert [r.fetch_id for r in quarantined] == [2]
+
+
+def test_files_without_valid_rows_leave_no_trips(spark, scratch_dir):
+    store = IncrementalFact(spark, os.path.join(scratch_dir, "store"), stage_zones(zone_seed(spark)), AS_OF)
+    bad = trip(filename=JAN, trip_distance=0.0)
+    store.merge(raw_trips(spark, [bad]))  # the first file, with no valid row
+    store.merge(raw_trips(spark, [trip(filename=FEB), trip(filename=MAR, total_amount=40.0)]))
+    assert store.fact().count() == 2
+    store.merge(raw_trips(spark, [trip(filename=FEB, trip_distance=0.0)]))  # restated: all invalid
+    same_rows(store.fact(), batch_fact(spark, [trip(filename=MAR, total_amount=40.0)]))
+    store.merge(raw_trips(spark, []), [MAR])  # restated: empty
+    assert store.fact().count() == 0
+
+
+def test_parts_of_a_month_add_up_over_batches(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    rows = [trip(filename=JAN, total_amount=20.0 + i) for i in range(6)]
+    raw_trips(spark, rows[:3]).coalesce(1).write.parquet(f"{landing}/jan")
+    store = IncrementalFact(spark, os.path.join(scratch_dir, "store"), stage_zones(zone_seed(spark)), AS_OF)
+    raw, ckpt = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "ckpt")
+    for _ in range(2):
+        trip_files.ingest(spark, landing, raw, ckpt + "-raw")
+        trip_files.maintain(spark, landing, store, ckpt)
+        raw_trips(spark, rows[3:]).coalesce(1).write.mode("append").parquet(f"{landing}/jan")
+    assert trip_files.raw_table(spark, raw).count() == 6
+    same_rows(store.fact(), batch_fact(spark, rows))

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import pathlib
+import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import replies, weather_body, zone_seed
+from tests.builders import raw_trips, replies, trip, weather_body, zone_seed
+from tripwright.functions.timeparts import file_month
+from tripwright.plans.warehouse import TripWarehouse, WarehouseInputs
 from tripwright.operators import dimensions
 from tripwright.sources import trips as trip_source
 from tripwright.sources import weather
@@ -44,12 +49,51 @@ def test_ingest_stamps_load_instant(spark, small_dir):
     assert [r[0] for r in raw.select("_loaded_at").distinct().collect()] == [at]
 
 
-def test_layout_check_rejects_unknown_files(spark):
+def test_layout_check_rejects_files_that_lack_columns(spark):
     df = spark.createDataFrame([(1, "x")], "id int, body string")
     with pytest.raises(trip_source.LayoutError):
         trip_source.check_layout(df, "made-up.parquet")
 
 
+def plain(spark, months, **changes):
+    """Made-up rows of a monthly file as delivered: no file name, no load time."""
+    return raw_trips(spark, [trip(total_amount=float(m), **changes) for m in months]).drop("filename", "_loaded_at")
+
+
+def test_a_folder_of_plain_monthly_files_loads_every_row(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "trips")
+    # One month in two parts, one after mid-2025, one with a new fee, one in the older layout.
+    plain(spark, range(8)).repartition(2).write.parquet(f"{folder}/trips_2025-01.parquet")
+    plain(spark, range(3)).coalesce(1).write.parquet(f"{folder}/month=2025-07")
+    plain(spark, range(2)).withColumn("new_fee", F.lit(1.0)).coalesce(1).write.parquet(f"{folder}/2025-08")
+    old = plain(spark, range(4)).withColumn("VendorID", F.col("vendorid").cast("int")).drop("airport_fee")
+    old.coalesce(1).write.parquet(f"{folder}/trips_2023-11.parquet")
+    files = [str(p) for p in pathlib.Path(folder).rglob("*.parquet") if p.is_file()]
+    raw = TripWarehouse(spark, WarehouseInputs(tuple(files), "", "")).raw_trips
+    counts = {r[0]: r[1] for r in raw.groupBy(file_month(F.col("filename"))).count().collect()}
+    assert counts == {"2025-01": 8, "2025-07": 3, "2025-08": 2, "2023-11": 4}
+    assert raw.columns == [n for n, _ in trip_source.RAW_TRIP_COLUMNS]
+    # The same files in one flat folder.
+    flat = os.path.join(scratch_dir, "flat")
+    os.mkdir(flat)
+    for i, f in enumerate(files):
+        shutil.copy(f, f"{flat}/{trip_source.month_of_path(f)}_{i}.parquet")
+    assert trip_source.ingest_trip_months(spark, [flat]).count() == 17
+    assert trip_source.ingest_trip_months(spark, [flat], "2025-01", "2025-07").count() == 11
+    plain(spark, [1]).coalesce(1).write.parquet(f"{scratch_dir}/other")
+    with pytest.raises(trip_source.LayoutError):
+        trip_source.ingest_trip_months(spark, [f"{scratch_dir}/other"])
+
+
+def test_the_month_is_the_last_one_in_the_path():
+    month = trip_source.month_of_path
+    assert month("/in/2024-12/trips_2025-01.parquet/part-00000-12ab3c4d-2020-11ab-9f00-0123456789ab-c000.parquet") == "2025-01"
+    assert month("/in/2024-12/trips.parquet") == "2024-12"
+    for path in ("/in/12025-01.parquet", "/in/2025-13.parquet", "/in/2025-011.parquet"):
+        with pytest.raises(trip_source.LayoutError):
+            month(path)
+
+
 def test_weather_replies_quarantine_and_latest_fetch(spark):
     start = dt.date(2025, 1, 1)
     rows = [
@@ -132,15 +176,13 @@ def test_months_in_window():
 
 
 def test_read_trip_months_reads_only_the_window(spark, scratch_dir):
-    from tests.builders import raw_trips, trip
-
     for month in ("2025-01", "2025-02", "2025-03"):
         df = raw_trips(spark, [trip(filename=f"/landing/trips_{month}.parquet")]).drop("filename", "_loaded_at")
         df.write.parquet(os.path.join(scratch_dir, f"trips_{month}.parquet"))
     template = os.path.join(scratch_dir, "trips_{month}.parquet")
     at = dt.datetime(2025, 4, 1)
     raw = trip_source.read_trip_months(spark, template, "2025-02", "2025-03", loaded_at=at)
-    names = sorted(r.filename.split("/")[-1] for r in raw.select("filename").distinct().collect())
-    assert names[0].startswith("trips_2025-02") and len(names) == 2
+    months = {trip_source.month_of_path(r.filename) for r in raw.select("filename").collect()}
+    assert months == {"2025-02", "2025-03"} and raw.count() == 2
     with pytest.raises(FileNotFoundError):
         trip_source.read_trip_months(spark, template, "2025-03", "2025-04")

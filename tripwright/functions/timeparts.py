@@ -70,6 +70,10 @@ def month_text(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM")
 
 
+# The last YYYY-MM of a path that is no part of a longer number or word, as in a part file's random name.
+MONTH_IN_PATH = r"^.*(?<![0-9])([0-9]{4}-(?:0[1-9]|1[0-2]))(?![0-9A-Za-z])"
+
+
 def file_month(path: Column) -> Column:
-    """The ``YYYY-MM`` in the file name part of a path; empty text when absent."""
-    return F.regexp_extract(path, r"(\d{4}-\d{2})[^/]*$", 1)
+    """The month (``YYYY-MM``) that a monthly file's path names, in a folder's or the file's own name; else empty."""
+    return F.regexp_extract(path, MONTH_IN_PATH, 1)

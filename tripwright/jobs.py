@@ -3,15 +3,16 @@
 The folder holds ``trip_records.parquet`` (current layout), ``trip_records_legacy.parquet``
 (older layout), ``zone_lookup.parquet`` and ``weather_replies.parquet``.  Every job
 builds its answer from those inputs with the default build parameters
-(all months 2023-10 to 2025-06, ``as_of`` 2025-06-30, calendar 2024-2026).
+(every trip file, ``as_of`` 2025-06-30, calendar 2024-2026).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwright.plans.warehouse import TripWarehouse, WarehouseInputs
+from tripwright.plans.warehouse import BuildParams, TripWarehouse, WarehouseInputs
 from tripwright.session import tune_session
+from tripwright.sources.zones import check_zone_keys
 from tripwright.sources import weather as weather_source
 
 
@@ -27,11 +28,17 @@ def checked(spark: SparkSession, data_dir: str):
 
 # -- sources and staging -----------------------------------------------------
 def ingest_trip_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).raw_trips
+    """The months 2023-10 to 2025-06; all other jobs take every file."""
+    tune_session(spark)
+    window = BuildParams(start_month="2023-10", end_month="2025-06")
+    return TripWarehouse(spark, WarehouseInputs.from_directory(data_dir), window).raw_trips
 
 
 def load_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).stg_zones
+    """Fails when a location id is NULL or repeated."""
+    zones = warehouse(spark, data_dir).stg_zones
+    check_zone_keys(zones)
+    return zones
 
 
 def ingest_weather_replies(spark: SparkSession, data_dir: str) -> DataFrame:

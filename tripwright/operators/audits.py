@@ -29,8 +29,6 @@ def _key_counts(df: DataFrame, key: Column, name: str) -> DataFrame:
     return df.groupBy(key.alias("_k")).agg(F.count(F.lit(1)).alias(name))
 
 
-
-
 def join_fanout(left: DataFrame, left_key: Column, right: DataFrame, right_key: Column, join_name: str) -> DataFrame:
     """Right keys held by two or more right rows and matched by a left row; NULL keys never match."""
     lefts = _key_counts(left.filter(left_key.isNotNull()), left_key, "left_rows")
@@ -182,37 +180,3 @@ def vendor_feed_quality(staged: DataFrame, deduplicated: DataFrame, as_of) -> Da
         "valid_rows",
         (F.col("valid_rows") - kept_rows).cast("bigint").alias("duplicates_removed"),
     )
-
-
-# Reference SQL (DuckDB) for the vendor feed-quality summary with the default window and as_of.
-def _vendor_feed_quality_sql() -> str:
-    from tripwright.operators.facts import FACT_TRIPS_CTE
-
-    return (
-        "WITH " + FACT_TRIPS_CTE + """,
-flags AS (
-    SELECT vendor_id, regexp_extract(regexp_extract(source_file, '[^/]*$'), '\\d{4}-\\d{2}') AS file_month,
-        v1, v2, v3, v4, v5, v6, v7
-    FROM rule_flags
-),
-kept AS (
-    SELECT vendor_id, regexp_extract(regexp_extract(source_file, '[^/]*$'), '\\d{4}-\\d{2}') AS file_month,
-        count(*) AS kept_rows
-    FROM kept_trips GROUP BY 1, 2
-)
-SELECT f.vendor_id, f.file_month, count(*) AS rows_read,
-    count(*) FILTER (WHERE NOT v1) AS v1_failed, count(*) FILTER (WHERE NOT v2) AS v2_failed,
-    count(*) FILTER (WHERE NOT v3) AS v3_failed, count(*) FILTER (WHERE NOT v4) AS v4_failed,
-    count(*) FILTER (WHERE NOT v5) AS v5_failed, count(*) FILTER (WHERE NOT v6) AS v6_failed,
-    count(*) FILTER (WHERE NOT v7) AS v7_failed,
-    count(*) FILTER (WHERE v1 AND v2 AND v3 AND v4 AND v5 AND v6 AND v7) AS valid_rows,
-    count(*) FILTER (WHERE v1 AND v2 AND v3 AND v4 AND v5 AND v6 AND v7) - coalesce(any_value(k.kept_rows), 0)
-        AS duplicates_removed
-FROM flags f LEFT JOIN kept k
-    ON f.vendor_id IS NOT DISTINCT FROM k.vendor_id AND f.file_month = k.file_month
-GROUP BY f.vendor_id, f.file_month
-"""
-    )
-
-
-VENDOR_FEED_QUALITY_SQL = _vendor_feed_quality_sql()

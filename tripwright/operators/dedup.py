@@ -62,32 +62,3 @@ def deduplicate_trips(validated: DataFrame) -> DataFrame:
         .drop("_row")
     )
     return kept.select(trip_id().alias("trip_id"), *validated.columns)
-
-
-# Reference SQL (DuckDB): the kept row per trip key, after validation.
-KEPT_TRIPS_CTE = r"""
-ranked_trips AS (
-    SELECT *, row_number() OVER (
-        PARTITION BY vendor_id, pickup_at, dropoff_at, pickup_location_id, dropoff_location_id, total_amount
-        ORDER BY source_file ASC NULLS LAST, passenger_count ASC NULLS LAST,
-                 trip_distance_miles ASC NULLS LAST, rate_code_id ASC NULLS LAST,
-                 payment_type_id ASC NULLS LAST, is_store_and_forward ASC NULLS LAST,
-                 fare_amount ASC NULLS LAST, extra_amount ASC NULLS LAST, mta_tax_amount ASC NULLS LAST,
-                 tip_amount ASC NULLS LAST, tolls_amount ASC NULLS LAST,
-                 improvement_surcharge_amount ASC NULLS LAST, congestion_surcharge_amount ASC NULLS LAST,
-                 airport_fee_amount ASC NULLS LAST, rate_code_description ASC NULLS LAST,
-                 _loaded_at ASC NULLS LAST) AS row_num
-    FROM valid_trips
-),
-kept_trips AS (
-    SELECT md5(concat_ws('-',
-            coalesce(vendor_id::VARCHAR, '_dbt_utils_surrogate_key_null_'),
-            coalesce(pickup_at::VARCHAR, '_dbt_utils_surrogate_key_null_'),
-            coalesce(dropoff_at::VARCHAR, '_dbt_utils_surrogate_key_null_'),
-            coalesce(pickup_location_id::VARCHAR, '_dbt_utils_surrogate_key_null_'),
-            coalesce(dropoff_location_id::VARCHAR, '_dbt_utils_surrogate_key_null_'),
-            coalesce(total_amount::VARCHAR, '_dbt_utils_surrogate_key_null_'))) AS trip_id,
-        * EXCLUDE (row_num)
-    FROM ranked_trips WHERE row_num = 1
-)
-"""

@@ -54,23 +54,3 @@ def dim_dates(spine: DataFrame) -> DataFrame:
         iso.alias("iso_day_of_week"),
         iso.isin(6, 7).alias("is_weekend"),
     )
-
-
-# Reference SQL (DuckDB) for the zone dimension over ``zone_lookup``.
-DIM_ZONES_SQL = r"""
-SELECT LocationID::INTEGER AS location_id, Zone AS zone_name, Borough AS borough, service_zone,
-    CASE WHEN service_zone = 'Airports' THEN true ELSE Zone ILIKE '%airport%' END AS is_airport
-FROM zone_lookup
-"""
-
-# Reference SQL (DuckDB) for the default calendar, 2024-01-01 to 2027-01-01 exclusive.
-DIM_DATES_CTE = r"""
-dim_dates AS (
-    SELECT d::DATE AS date_day, year(d)::BIGINT AS year, month(d)::BIGINT AS month_of_year,
-        monthname(d) AS month_name, day(d)::BIGINT AS day_of_month, dayname(d) AS day_name,
-        isodow(d)::BIGINT AS iso_day_of_week, isodow(d) IN (6, 7) AS is_weekend
-    FROM range(DATE '2024-01-01', DATE '2027-01-01', INTERVAL 1 DAY) t(d)
-)
-"""
-
-DIM_DATES_SQL = "WITH " + DIM_DATES_CTE + " SELECT * FROM dim_dates"

@@ -49,23 +49,3 @@ def enrich_trips_with_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
         ),
         F.when(fare != 0, round_to(tip / fare * F.lit(100.0), 2)).alias("tip_percentage"),
     )
-
-
-# Reference SQL (DuckDB): zone labels from ``zone_lookup`` and the derived metrics.
-ENRICHED_TRIPS_CTE = r"""
-stg_zones AS (
-    SELECT LocationID::INTEGER AS location_id, Borough AS borough, Zone AS zone_name, service_zone
-    FROM zone_lookup
-),
-enriched_trips AS (
-    SELECT t.*,
-        pz.borough AS pickup_borough, pz.zone_name AS pickup_zone_name,
-        dz.borough AS dropoff_borough, dz.zone_name AS dropoff_zone_name,
-        date_diff('second', t.pickup_at, t.dropoff_at) / 60.0 AS trip_duration_minutes,
-        t.trip_distance_miles / nullif(date_diff('second', t.pickup_at, t.dropoff_at) / 3600.0, 0) AS average_speed_mph,
-        round(t.tip_amount::DOUBLE / nullif(t.fare_amount::DOUBLE, 0) * 100, 2) AS tip_percentage
-    FROM kept_trips t
-    LEFT JOIN stg_zones pz ON t.pickup_location_id = pz.location_id
-    LEFT JOIN stg_zones dz ON t.dropoff_location_id = dz.location_id
-)
-"""

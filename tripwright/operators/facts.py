@@ -39,37 +39,3 @@ def fct_trips(enriched: DataFrame) -> DataFrame:
         "pickup_hour", F.hour(F.col("pickup_at")).cast("bigint")
     )
     return with_parts.select(*FACT_COLUMNS)
-
-
-def _fact_cte() -> str:
-    from tripwright.operators.dedup import KEPT_TRIPS_CTE
-    from tripwright.operators.enrich import ENRICHED_TRIPS_CTE
-    from tripwright.operators.staging import STAGED_TRIPS_CTE
-    from tripwright.operators.validation import RULE_FLAGS_CTE
-
-    return ",".join([STAGED_TRIPS_CTE, RULE_FLAGS_CTE, KEPT_TRIPS_CTE, ENRICHED_TRIPS_CTE, _FCT_CTE])
-
-
-_FCT_CTE = r"""
-fct AS (
-    SELECT trip_id, vendor_id, vendor_name, pickup_at, dropoff_at,
-        pickup_at::DATE AS pickup_date, hour(pickup_at)::BIGINT AS pickup_hour,
-        pickup_location_id, pickup_borough, pickup_zone_name,
-        dropoff_location_id, dropoff_borough, dropoff_zone_name,
-        passenger_count, trip_distance_miles, trip_duration_minutes, average_speed_mph,
-        rate_code_description, payment_type_id, payment_type_description,
-        fare_amount, extra_amount, mta_tax_amount, tip_amount, tolls_amount,
-        improvement_surcharge_amount, congestion_surcharge_amount, airport_fee_amount, total_amount,
-        tip_percentage
-    FROM enriched_trips
-)
-"""
-
-# Reference SQL (DuckDB) for the whole chain up to the fact, as CTEs named
-# raw_trips, stg_trips, rule_flags, valid_trips, kept_trips, stg_zones,
-# enriched_trips and fct.  Queries over the fact prepend ``WITH`` and this text.
-FACT_TRIPS_CTE = _fact_cte()
-
-FCT_TRIPS_SQL = "WITH " + FACT_TRIPS_CTE + " SELECT * FROM fct"
-DEDUPLICATE_TRIPS_SQL = "WITH " + FACT_TRIPS_CTE + " SELECT * FROM kept_trips"
-ENRICH_TRIPS_WITH_ZONES_SQL = "WITH " + FACT_TRIPS_CTE + " SELECT * FROM enriched_trips"

@@ -287,214 +287,3 @@ def weather_demand_correlation(summary: DataFrame) -> DataFrame:
         _guarded_corr(trips, F.col("precipitation_mm")).alias("corr_trips_precipitation"),
         _guarded_corr(trips, F.col("temperature_max_c")).alias("corr_trips_temperature"),
     )
-
-
-def _sql(body: str, *extra: str) -> str:
-    from tripwright.operators.facts import FACT_TRIPS_CTE
-
-    return "WITH " + ",".join([FACT_TRIPS_CTE, *extra]) + " " + body
-
-
-def _cte(name: str, sql: str) -> str:
-    return f"{name} AS ({sql})"
-
-
-def _rollup_sql(name: str) -> str:
-    from tripwright.operators import rollups
-
-    body = getattr(rollups, name.upper() + "_SQL")
-    return body.split(" ", 1)[1]
-
-
-def _dates_weather() -> list[str]:
-    from tripwright.operators.dimensions import DIM_DATES_CTE
-    from tripwright.sources.weather import WEATHER_CTE
-
-    return [DIM_DATES_CTE, WEATHER_CTE]
-
-
-_DZP_BODY = """
-SELECT f.pickup_date, f.pickup_location_id, z.zone_name, z.borough,
-    count(*) AS trip_count, sum(f.total_amount)::DECIMAL(38,2) AS total_revenue
-FROM fct f LEFT JOIN stg_zones z ON f.pickup_location_id = z.location_id
-GROUP BY ALL
-"""
-
-_SUMMARY_BODY = """
-SELECT t.pickup_date AS date_day, w.precipitation_mm, w.temperature_max_c,
-    CASE WHEN w.snowfall_cm > 0 THEN 'Snow' WHEN w.precipitation_mm >= 5 THEN 'Heavy rain'
-         WHEN w.precipitation_mm > 0 THEN 'Light rain' WHEN w.precipitation_mm IS NOT NULL THEN 'Dry'
-         ELSE 'Unknown' END AS weather_condition,
-    t.trip_count, t.total_revenue
-FROM (SELECT pickup_date, count(*) AS trip_count, sum(total_amount)::DECIMAL(38,2) AS total_revenue
-      FROM fct GROUP BY pickup_date) t
-LEFT JOIN weather w ON t.pickup_date = w.observation_date
-JOIN dim_dates d ON t.pickup_date = d.date_day
-"""
-
-_ZONE_FLAGS = """
-zone_flags AS (
-    SELECT LocationID::INTEGER AS location_id,
-        CASE WHEN service_zone = 'Airports' THEN true ELSE Zone ILIKE '%airport%' END AS is_airport
-    FROM zone_lookup
-)
-"""
-
-# Reference SQL (DuckDB) for the exact reports; approximate ones are checked by rank instead.
-MONTHLY_TRIP_SUMMARY_SQL = _sql("""
-SELECT date_trunc('month', pickup_date)::DATE AS pickup_month, count(*) AS trip_count,
-    sum(total_amount)::DECIMAL(38,2) AS total_revenue, avg(fare_amount::DOUBLE) AS avg_fare_amount,
-    avg(trip_distance_miles) AS avg_trip_distance_miles, avg(trip_duration_minutes) AS avg_trip_duration_minutes,
-    count(*) FILTER (WHERE fare_amount = 0) AS zero_fare_trips
-FROM fct GROUP BY 1""")
-
-REVENUE_COMPONENTS_MONTHLY_SQL = _sql("""
-SELECT date_trunc('month', pickup_date)::DATE AS pickup_month, count(*) AS trip_count,
-    sum(fare_amount)::DECIMAL(38,2) AS sum_fare_amount, sum(extra_amount)::DECIMAL(38,2) AS sum_extra_amount,
-    sum(mta_tax_amount)::DECIMAL(38,2) AS sum_mta_tax_amount, sum(tip_amount)::DECIMAL(38,2) AS sum_tip_amount,
-    sum(tolls_amount)::DECIMAL(38,2) AS sum_tolls_amount,
-    sum(improvement_surcharge_amount)::DECIMAL(38,2) AS sum_improvement_surcharge_amount,
-    sum(congestion_surcharge_amount)::DECIMAL(38,2) AS sum_congestion_surcharge_amount,
-    sum(airport_fee_amount)::DECIMAL(38,2) AS sum_airport_fee_amount,
-    sum(total_amount)::DECIMAL(38,2) AS sum_total_amount
-FROM fct GROUP BY 1""")
-
-PAYMENT_MIX_BY_MONTH_SQL = _sql("""
-SELECT pickup_month, payment_type_description, trip_count,
-    trip_count / sum(trip_count) OVER (PARTITION BY pickup_month)::DOUBLE AS share
-FROM (SELECT date_trunc('month', pickup_date)::DATE AS pickup_month, payment_type_description,
-             count(*) AS trip_count FROM fct GROUP BY 1, 2)""")
-
-BOROUGH_FLOW_MONTHLY_SQL = _sql("""
-SELECT date_trunc('month', pickup_date)::DATE AS pickup_month, pickup_borough, dropoff_borough,
-    count(*) AS trip_count, sum(total_amount)::DECIMAL(38,2) AS total_revenue
-FROM fct GROUP BY 1, 2, 3""")
-
-AIRPORT_TRIPS_DAILY_SQL = _sql("""
-SELECT f.pickup_date, count(*) AS trip_count,
-    count(*) FILTER (WHERE coalesce(p.is_airport, false)) AS airport_pickups,
-    count(*) FILTER (WHERE coalesce(d.is_airport, false)) AS airport_dropoffs,
-    coalesce(sum(f.total_amount) FILTER (WHERE coalesce(p.is_airport, false)), 0)::DECIMAL(38,2)
-        AS airport_pickup_revenue
-FROM fct f LEFT JOIN zone_flags p ON f.pickup_location_id = p.location_id
-LEFT JOIN zone_flags d ON f.dropoff_location_id = d.location_id
-GROUP BY f.pickup_date""", _ZONE_FLAGS)
-
-DAILY_DROPOFF_ZONE_PERFORMANCE_SQL = _sql("""
-SELECT f.dropoff_at::DATE AS dropoff_date, f.dropoff_location_id, z.zone_name, z.borough,
-    count(*) AS trip_count, sum(f.total_amount)::DECIMAL(38,2) AS total_revenue,
-    avg(f.trip_distance_miles) AS avg_trip_distance_miles, avg(f.trip_duration_minutes) AS avg_trip_duration_minutes
-FROM fct f LEFT JOIN stg_zones z ON f.dropoff_location_id = z.location_id
-GROUP BY 1, 2, 3, 4""")
-
-BOROUGH_DAILY_SUMMARY_SQL = _sql("""
-SELECT pickup_date, pickup_borough, pickup_borough IS NOT NULL AS is_matched, count(*) AS trip_count,
-    sum(total_amount)::DECIMAL(38,2) AS total_revenue, avg(fare_amount::DOUBLE) AS avg_fare_amount
-FROM fct GROUP BY 1, 2""")
-
-VENDOR_DAILY_SUMMARY_SQL = _sql("""
-SELECT pickup_date, vendor_id, vendor_name, count(*) AS trip_count,
-    sum(total_amount)::DECIMAL(38,2) AS total_revenue, avg(trip_duration_minutes) AS avg_trip_duration_minutes
-FROM fct GROUP BY 1, 2, 3""")
-
-ZONE_DATE_HOUR_DEMAND_SQL = _sql("""
-SELECT pickup_location_id, pickup_date, pickup_hour, count(*) AS trip_count,
-    sum(total_amount)::DECIMAL(38,2) AS total_revenue, avg(trip_duration_minutes) AS avg_trip_duration_minutes
-FROM fct GROUP BY 1, 2, 3""")
-
-ZONE_ROLLING_7DAY_TRIPS_SQL = _sql("""
-SELECT a.pickup_date, a.pickup_location_id, a.trip_count,
-    sum(b.trip_count)::BIGINT AS trips_7d, sum(b.trip_count) / 7.0 AS avg_daily_trips_7d
-FROM dzp a JOIN dzp b ON a.pickup_location_id = b.pickup_location_id
-    AND b.pickup_date BETWEEN a.pickup_date - 6 AND a.pickup_date
-GROUP BY 1, 2, 3""", _cte("dzp", _DZP_BODY))
-
-DAILY_ZONE_REVENUE_RANK_SQL = _sql("""
-SELECT pickup_date, rank, pickup_location_id, zone_name, trip_count, total_revenue FROM (
-    SELECT *, row_number() OVER (PARTITION BY pickup_date
-                                 ORDER BY total_revenue DESC, pickup_location_id ASC)::INTEGER AS rank
-    FROM dzp) WHERE rank <= 5""", _cte("dzp", _DZP_BODY))
-
-SPEED_BY_HOUR_SQL = _sql("""
-SELECT pickup_hour, count(*) AS trip_count, avg(average_speed_mph) AS avg_speed_mph FROM fct GROUP BY 1""")
-
-ROUTE_TRAVEL_TIME_BY_HOUR_SQL = _sql("""
-SELECT pickup_location_id, dropoff_location_id, pickup_hour, count(*) AS trip_count,
-    avg(trip_duration_minutes) AS avg_trip_duration_minutes, avg(trip_distance_miles) AS avg_trip_distance_miles,
-    avg(average_speed_mph) AS avg_speed_mph
-FROM fct GROUP BY 1, 2, 3""")
-
-TOP_ROUTES_SQL = _sql("""
-SELECT row_number() OVER (ORDER BY trip_count DESC, pickup_location_id, dropoff_location_id)::INTEGER AS rank,
-    * FROM (SELECT pickup_location_id, dropoff_location_id, count(*) AS trip_count,
-                   avg(trip_duration_minutes) AS avg_trip_duration_minutes,
-                   avg(total_amount::DOUBLE) AS avg_total_amount
-            FROM fct GROUP BY 1, 2)
-ORDER BY rank LIMIT 20""")
-
-TOP_PICKUP_ZONES_SQL = _sql("""
-SELECT row_number() OVER (ORDER BY trip_count DESC, pickup_location_id)::INTEGER AS rank, * FROM (
-    SELECT pickup_location_id, zone_name, borough, sum(trip_count)::BIGINT AS trip_count,
-        sum(total_revenue)::DECIMAL(38,2) AS total_revenue
-    FROM dzp GROUP BY 1, 2, 3)
-ORDER BY rank LIMIT 10""", _cte("dzp", _DZP_BODY))
-
-_TIPPING_BODY = """
-SELECT f.pickup_location_id, z.zone_name, z.borough, count(*) AS trip_count,
-    count(*) FILTER (WHERE f.payment_type_id = 1) AS card_trip_count,
-    (count(*) FILTER (WHERE f.payment_type_id = 1))::DOUBLE / count(*) AS card_share,
-    avg(f.tip_percentage) AS avg_tip_percentage,
-    avg(f.tip_percentage) FILTER (WHERE f.payment_type_id = 1) AS card_avg_tip_percentage
-FROM fct f LEFT JOIN stg_zones z ON f.pickup_location_id = z.location_id
-GROUP BY 1, 2, 3
-"""
-
-TIPPING_BY_ZONE_SQL = _sql(_TIPPING_BODY)
-
-TIP_CARD_CORRELATION_SQL = _sql("""
-SELECT count(*) AS zone_count,
-    CASE WHEN count(*) >= 2 AND var_pop(avg_tip_percentage) > 0 AND var_pop(card_share) > 0
-         THEN corr(avg_tip_percentage, card_share) END AS correlation
-FROM tipping WHERE avg_tip_percentage IS NOT NULL""", _cte("tipping", _TIPPING_BODY))
-
-TIP_BY_PAYMENT_TYPE_SQL = _sql("""
-SELECT payment_type_id, payment_type_description, count(*) AS trip_count,
-    avg(tip_amount::DOUBLE) AS avg_tip_amount, avg(tip_percentage) AS avg_tip_percentage
-FROM fct GROUP BY 1, 2""")
-
-RATE_CODE_SUMMARY_SQL = _sql("""
-SELECT rate_code_description, count(*) AS trip_count, sum(total_amount)::DECIMAL(38,2) AS total_revenue,
-    avg(fare_amount::DOUBLE) AS avg_fare_amount, avg(trip_distance_miles) AS avg_trip_distance_miles
-FROM fct GROUP BY 1""")
-
-TRIP_DURATION_HISTOGRAM_SQL = _sql("""
-SELECT bucket_start_minutes, trip_count, trip_count / sum(trip_count) OVER ()::DOUBLE AS share FROM (
-    SELECT (5 * floor(trip_duration_minutes / 5))::INTEGER AS bucket_start_minutes, count(*) AS trip_count
-    FROM fct GROUP BY 1)""")
-
-DEMAND_HEATMAP_SQL = _sql(
-    "SELECT iso_day_of_week, day_name, "
-    + ", ".join(
-        f"coalesce(sum(trip_count) FILTER (WHERE pickup_hour = {h}), 0)::BIGINT AS h{h:02d}" for h in range(24)
-    )
-    + " FROM hourly GROUP BY 1, 2",
-    *_dates_weather()[:1],
-    _cte("hourly", """
-        SELECT d.iso_day_of_week, d.day_name, f.pickup_hour, count(*) AS trip_count
-        FROM fct f JOIN dim_dates d ON f.pickup_date = d.date_day GROUP BY 1, 2, 3"""),
-)
-
-WEATHER_EFFECTS_SQL = _sql("""
-SELECT weather_condition, count(*) AS days, avg(trip_count) AS avg_daily_trips,
-    avg(total_revenue::DOUBLE) AS avg_daily_revenue
-FROM summary GROUP BY 1""", *_dates_weather(), _cte("summary", _SUMMARY_BODY))
-
-WEATHER_DEMAND_CORRELATION_SQL = _sql("""
-SELECT count(*) AS days,
-    CASE WHEN count(precipitation_mm) >= 2 AND var_pop(trip_count) FILTER (WHERE precipitation_mm IS NOT NULL) > 0
-              AND var_pop(precipitation_mm) > 0
-         THEN corr(trip_count::DOUBLE, precipitation_mm) END AS corr_trips_precipitation,
-    CASE WHEN count(temperature_max_c) >= 2 AND var_pop(trip_count) FILTER (WHERE temperature_max_c IS NOT NULL) > 0
-              AND var_pop(temperature_max_c) > 0
-         THEN corr(trip_count::DOUBLE, temperature_max_c) END AS corr_trips_temperature
-FROM summary""", *_dates_weather(), _cte("summary", _SUMMARY_BODY))

@@ -73,65 +73,3 @@ def stage_trips(raw: DataFrame) -> DataFrame:
         F.col("filename").alias("source_file"),
         F.col("_loaded_at").cast("timestamp").alias("_loaded_at"),
     )
-
-
-# Reference SQL (DuckDB) over the landed tables ``trip_records`` and
-# ``trip_records_legacy``: the raw union of both layouts for the default month
-# window, and the staged trips.  Used by the tests as an independent statement
-# of what ``stage_trips`` returns.
-STAGED_TRIPS_CTE = r"""
-raw_union AS (
-    SELECT vendorid::BIGINT AS vendorid, tpep_pickup_datetime, tpep_dropoff_datetime,
-           passenger_count::DOUBLE AS passenger_count, trip_distance, ratecodeid::DOUBLE AS ratecodeid,
-           store_and_fwd_flag, pulocationid::BIGINT AS pulocationid, dolocationid::BIGINT AS dolocationid,
-           payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
-           total_amount, congestion_surcharge, airport_fee, cbd_congestion_fee, filename, _loaded_at
-    FROM trip_records
-    UNION ALL
-    SELECT VendorID::BIGINT, tpep_pickup_datetime, tpep_dropoff_datetime,
-           passenger_count::DOUBLE, trip_distance, RatecodeID::DOUBLE,
-           store_and_fwd_flag, PULocationID::BIGINT, DOLocationID::BIGINT,
-           payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
-           total_amount, congestion_surcharge, NULL::DOUBLE, NULL::DOUBLE, filename, _loaded_at
-    FROM trip_records_legacy
-),
-raw_trips AS (
-    SELECT * FROM raw_union
-    WHERE regexp_extract(regexp_extract(filename, '[^/]*$'), '\d{4}-\d{2}') BETWEEN '2023-10' AND '2025-06'
-),
-stg_trips AS (
-    SELECT
-        round_even(vendorid::DOUBLE, 0)::INTEGER AS vendor_id,
-        CASE vendorid WHEN 1 THEN 'Creative Mobile Technologies' WHEN 2 THEN 'Curb Mobility'
-             WHEN 6 THEN 'Myle Technologies' WHEN 7 THEN 'Helix' ELSE 'Unknown' END AS vendor_name,
-        tpep_pickup_datetime AS pickup_at,
-        tpep_dropoff_datetime AS dropoff_at,
-        round_even(passenger_count, 0)::INTEGER AS passenger_count,
-        trip_distance AS trip_distance_miles,
-        round_even(ratecodeid, 0)::INTEGER AS rate_code_id,
-        CASE ratecodeid WHEN 1 THEN 'Standard rate' WHEN 2 THEN 'JFK' WHEN 3 THEN 'Newark'
-             WHEN 4 THEN 'Nassau or Westchester' WHEN 5 THEN 'Negotiated fare' WHEN 6 THEN 'Group ride'
-             ELSE 'Unknown' END AS rate_code_description,
-        coalesce(store_and_fwd_flag = 'Y', false) AS is_store_and_forward,
-        round_even(pulocationid::DOUBLE, 0)::INTEGER AS pickup_location_id,
-        round_even(dolocationid::DOUBLE, 0)::INTEGER AS dropoff_location_id,
-        round_even(payment_type::DOUBLE, 0)::INTEGER AS payment_type_id,
-        CASE payment_type WHEN 0 THEN 'Flex fare' WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash'
-             WHEN 3 THEN 'No charge' WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided trip'
-             ELSE 'Unknown' END AS payment_type_description,
-        (round(fare_amount * 100)::DECIMAL(18,0) / 100)::DECIMAL(10,2) AS fare_amount,
-        (round(extra * 100)::DECIMAL(18,0) / 100)::DECIMAL(10,2) AS extra_amount,
-        (round(mta_tax * 100)::DECIMAL(18,0) / 100)::DECIMAL(10,2) AS mta_tax_amount,
-        (round(tip_amount * 100)::DECIMAL(18,0) / 100)::DECIMAL(10,2) AS tip_amount,
-        (round(tolls_amount * 100)::DECIMAL(18,0) / 100)::DECIMAL(10,2) AS tolls_amount,
-        (round(improvement_surcharge * 100)::DECIMAL(18,0) / 100)::DECIMAL(10,2) AS improvement_surcharge_amount,
-        (round(congestion_surcharge * 100)::DECIMAL(18,0) / 100)::DECIMAL(10,2) AS congestion_surcharge_amount,
-        (round(airport_fee * 100)::DECIMAL(18,0) / 100)::DECIMAL(10,2) AS airport_fee_amount,
-        (round(total_amount * 100)::DECIMAL(18,0) / 100)::DECIMAL(10,2) AS total_amount,
-        filename AS source_file,
-        _loaded_at
-    FROM raw_trips
-)
-"""
-
-STAGE_TRIPS_SQL = "WITH " + STAGED_TRIPS_CTE + "SELECT * FROM stg_trips"

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.functions.timeparts import hours_between, ntz_midnight
-from tripwright.operators.staging import STAGED_TRIPS_CTE
 
 DEFAULT_AS_OF = dt.date(2025, 6, 30)
 EARLIEST_PICKUP = dt.date(2020, 1, 1)
@@ -87,53 +86,3 @@ def validation_reject_summary(staged: DataFrame, as_of: dt.date = DEFAULT_AS_OF)
         F.count_if(passes_all(as_of)).alias("rows_kept"),
         *[F.count_if(~cond).alias(f"{name.lower()}_failed") for name, cond in rule_cols.items()],
     )
-
-
-# Reference SQL (DuckDB): the seven rules over ``stg_trips`` for as_of 2025-06-30.
-# DuckDB's hour difference counts hour boundaries, as rule V4 requires.
-RULE_FLAGS_CTE = r"""
-rule_flags AS (
-    SELECT *,
-        coalesce(pickup_at < dropoff_at, false) AS v1,
-        coalesce(pickup_at >= TIMESTAMP '2020-01-01 00:00:00', false) AS v2,
-        coalesce(pickup_at < TIMESTAMP '2025-07-01 00:00:00', false) AS v3,
-        coalesce(date_diff('hour', pickup_at, dropoff_at) < 24, false) AS v4,
-        coalesce(trip_distance_miles > 0 AND trip_distance_miles < 200, false) AS v5,
-        coalesce(fare_amount >= 0 AND total_amount >= 0 AND tip_amount >= 0, false) AS v6,
-        coalesce(passenger_count IS NULL OR passenger_count BETWEEN 1 AND 8, false) AS v7
-    FROM stg_trips
-),
-valid_trips AS (
-    SELECT * EXCLUDE (v1, v2, v3, v4, v5, v6, v7) FROM rule_flags
-    WHERE v1 AND v2 AND v3 AND v4 AND v5 AND v6 AND v7
-)
-"""
-
-VALIDATE_TRIPS_SQL = "WITH " + STAGED_TRIPS_CTE + "," + RULE_FLAGS_CTE + "SELECT * FROM valid_trips"
-
-QUARANTINE_INVALID_TRIPS_SQL = (
-    "WITH " + STAGED_TRIPS_CTE + "," + RULE_FLAGS_CTE
-    + """
-SELECT * EXCLUDE (v1, v2, v3, v4, v5, v6, v7),
-    list_filter([CASE WHEN NOT v1 THEN 'V1' END, CASE WHEN NOT v2 THEN 'V2' END,
-                 CASE WHEN NOT v3 THEN 'V3' END, CASE WHEN NOT v4 THEN 'V4' END,
-                 CASE WHEN NOT v5 THEN 'V5' END, CASE WHEN NOT v6 THEN 'V6' END,
-                 CASE WHEN NOT v7 THEN 'V7' END], lambda x: x IS NOT NULL) AS failed_rules
-FROM rule_flags
-WHERE NOT (v1 AND v2 AND v3 AND v4 AND v5 AND v6 AND v7)
-"""
-)
-
-VALIDATION_REJECT_SUMMARY_SQL = (
-    "WITH " + STAGED_TRIPS_CTE + "," + RULE_FLAGS_CTE
-    + """
-SELECT source_file,
-    count(*) AS rows_read,
-    count(*) FILTER (WHERE v1 AND v2 AND v3 AND v4 AND v5 AND v6 AND v7) AS rows_kept,
-    count(*) FILTER (WHERE NOT v1) AS v1_failed, count(*) FILTER (WHERE NOT v2) AS v2_failed,
-    count(*) FILTER (WHERE NOT v3) AS v3_failed, count(*) FILTER (WHERE NOT v4) AS v4_failed,
-    count(*) FILTER (WHERE NOT v5) AS v5_failed, count(*) FILTER (WHERE NOT v6) AS v6_failed,
-    count(*) FILTER (WHERE NOT v7) AS v7_failed
-FROM rule_flags GROUP BY source_file
-"""
-)

@@ -23,7 +23,7 @@ from tripwright.operators import checks
 from tripwright.plans.warehouse import BuildParams, TripWarehouse, WarehouseInputs
 from tripwright.sources import sinks
 from tripwright.sources import weather as weather_source
-from tripwright.sources import zones as zone_source
+from tripwright.sources.zones import check_zone_keys
 
 log = logging.getLogger(__name__)
 
@@ -52,10 +52,6 @@ VIEWS = ["stg_trips", "stg_zones", "stg_weather", "int_trips_validated"]
 FACT_PARTITION = "pickup_month"
 
 
-class ZoneKeyError(ValueError):
-    """The zone lookup has a NULL or repeated location id."""
-
-
 @dataclass
 class BuildResult:
     build_id: str
@@ -71,13 +67,6 @@ class BuildResult:
         return spark.createDataFrame(list(self.row_counts.items()), "relation string, row_count bigint")
 
 
-def check_zone_keys(zones: DataFrame) -> None:
-    """Fail when a location id is NULL or repeated (the problems found are few by construction)."""
-    problems = zone_source.zone_key_problems(zones).take(20)
-    if problems:
-        raise ZoneKeyError(f"zone lookup has NULL or repeated location ids: {problems}")
-
-
 def _store(wh: TripWarehouse, attr: str, path: str) -> int:
     df = getattr(wh, attr)
     if attr == "fct_trips":
@@ -93,6 +82,12 @@ def _store(wh: TripWarehouse, attr: str, path: str) -> int:
     return rows
 
 
+def record_build(spark: SparkSession, out_root: str, build_id: str, status: str) -> None:
+    """Append a build's outcome to the build log."""
+    row = spark.createDataFrame([(build_id, status)], "build_id string, status string")
+    row.withColumn("at", F.current_timestamp()).coalesce(1).write.mode("append").json(os.path.join(out_root, "build_log"))
+
+
 def build_warehouse(
     spark: SparkSession,
     inputs: WarehouseInputs,
@@ -124,6 +119,7 @@ def build_warehouse(
     for row in failing:
         log.warning("data test %s on %s: %s with %d failures", row.test_name, row.relation, row.status, row.failures)
     blocked = any(row.status == "fail" for row in failing)
+    record_build(spark, out_root, build_id, "failed" if blocked else "passed")
     if not blocked:
         sinks.publish(spark, os.path.join(out_root, "published"), build_dir, counts["fct_trips"])
     raw_rows = counts.pop("raw_trips")

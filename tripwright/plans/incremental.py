@@ -33,10 +33,12 @@ staged partitions (idempotent).  Merging the same files again changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import os
 import uuid
 from urllib.parse import unquote
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +47,7 @@ from pyspark.sql import types as T
 
 from tripwright.operators import dedup, enrich, facts, rollups, staging, validation
 from tripwright.functions.money import money_sum
-from tripwright.operators.broadcast import bounded_broadcast, broadcast_known
+from tripwright.operators.broadcast import broadcast_known
 from tripwright.operators.dimensions import CALENDAR_END, CALENDAR_START, calendar_days, date_spine, dim_dates
 from tripwright.operators.dimensions import dim_zones as build_dim_zones
 from tripwright.operators.joins import null_safe_join
@@ -132,8 +134,12 @@ class IncrementalFact:
         return hourly_from_partials(self.spark.read.parquet(self._path("hourly_partials")).drop(DAY))
 
     # -- merge -------------------------------------------------------------------
-    def merge(self, raw_files: DataFrame) -> MergeResult:
-        """Merge the raw rows of newly landed or restated files (aligned raw trip schema)."""
+    def merge(self, raw_files: DataFrame, file_names: Iterable[str] = ()) -> MergeResult:
+        """Merge the raw rows of newly landed or restated files (aligned raw trip schema).
+
+        The rows of a file replace all that it delivered before.  ``file_names`` names
+        files that may have no rows left, so that their earlier rows go too.
+        """
         self.recover()
         ensure_checkpoint_dir(self.spark)
         merge_id = uuid.uuid4().hex
@@ -141,7 +147,8 @@ class IncrementalFact:
 
         staged_new = staging.stage_trips(raw_files)
         # One value per file of this merge: bounded by the files landed, not by trips.
-        touched_files = sorted(r[FILE_KEY] for r in staged_new.select(_file_key().alias(FILE_KEY)).distinct().collect())
+        found = staged_new.select(_file_key().alias(FILE_KEY)).distinct().collect()
+        touched_files = sorted({r[FILE_KEY] for r in found} | {hashlib.md5(n.encode()).hexdigest() for n in file_names})
         valid_new = (
             validation.validate_trips(staged_new, self.as_of)
             .withColumn(FILE_KEY, _file_key())
@@ -180,7 +187,7 @@ class IncrementalFact:
             kept_new.withColumn(DAY, _day("pickup_at"))
         )
         kept_out.write.mode("overwrite").partitionBy(DAY).parquet(os.path.join(staging_dir, "kept"))
-        staged_fact = self.spark.read.parquet(os.path.join(staging_dir, "fact")).drop(DAY)
+        staged_fact = self.spark.read.schema(fact_out.schema).parquet(os.path.join(staging_dir, "fact")).drop(DAY)
         rollup = rollups.daily_zone_performance(staged_fact, build_dim_zones(self.zones))
         rollup.withColumn(DAY, _day()).write.mode("overwrite").partitionBy(DAY).parquet(
             os.path.join(staging_dir, "daily_zone_performance")

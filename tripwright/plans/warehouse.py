@@ -46,10 +46,13 @@ class WarehouseInputs:
 
 @dataclass(frozen=True)
 class BuildParams:
-    """Parameters of a build; the same parameters over the same files give the same tables."""
+    """Parameters of a build; the same parameters over the same files give the same tables.
 
-    start_month: str = "2023-10"
-    end_month: str = "2025-06"
+    Without a first or last month, all files are loaded.
+    """
+
+    start_month: str | None = None
+    end_month: str | None = None
     as_of: dt.date = validation.DEFAULT_AS_OF
     loaded_at: dt.datetime | None = None
     calendar_start: dt.date = dimensions.CALENDAR_START

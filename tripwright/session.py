@@ -54,11 +54,14 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder for stored tables and stream progress.
 
     It is the session's ``spark.checkpoint.dir``; when that is unset, the SQL
-    warehouse folder (where Spark stores managed tables) is used instead.
+    warehouse folder (where Spark stores managed tables) is used instead, on one machine
+    only: a cluster's executors can't see the driver's disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_tripwright")
     return str(root)

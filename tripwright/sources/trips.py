@@ -12,11 +12,12 @@ import datetime as dt
 import re
 from collections.abc import Iterable
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.functions.timeparts import file_month, instant
+from tripwright.functions.timeparts import MONTH_IN_PATH, file_month, instant
 
 # Raw trip columns after aligning both layouts, with their widened types.
 RAW_TRIP_COLUMNS: list[tuple[str, str]] = [
@@ -99,16 +100,6 @@ def months_in_window(start_month: str, end_month: str) -> list[str]:
     return out
 
 
-def stamp_lineage(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    """Add ``filename`` (the file each row was read from) and ``_loaded_at``.
-
-    Must be applied to a frame read straight from files, before any union, so the
-    file path is still known.
-    """
-    return df.withColumn("filename", F.col("_metadata.file_path")).withColumn("_loaded_at", instant(loaded_at))
-
-
-
 def read_trip_months(
     spark: SparkSession,
     path_template: str,
@@ -131,21 +122,17 @@ def read_trip_months(
 
 
 def check_layout(df: DataFrame, source: str = "") -> None:
-    """Raise ``LayoutError`` when a frame's columns match no known trip layout."""
+    """Raise ``LayoutError`` when a frame lacks a column that every trip layout has; new columns are no fault."""
     names = {c.lower() for c in df.columns}
     missing = REQUIRED_TRIP_COLUMNS - names
     if missing:
         raise LayoutError(f"{source or 'trip file'} lacks columns {sorted(missing)}")
-    unknown = names - {n for n, _ in RAW_TRIP_COLUMNS} - {"filename"}
-    if unknown:
-        raise LayoutError(f"{source or 'trip file'} has unknown columns {sorted(unknown)}")
 
 
-def align_layout(df: DataFrame, source_path: str | None = None) -> DataFrame:
-    """Project one layout onto the raw schema: names matched case-insensitively, types widened.
+def align_layout(df: DataFrame) -> DataFrame:
+    """Project one layout onto the raw schema: names matched case-insensitively, types widened, other columns dropped.
 
-    When the frame has no ``filename`` column, ``source_path`` (the monthly file or
-    folder it was read from) is used, else the path of each row's file.
+    Without a ``filename`` column, each row gets the path of the file it was read from.
     """
     by_lower = {c.lower(): c for c in df.columns}
     cols: list[Column] = []
@@ -153,43 +140,70 @@ def align_layout(df: DataFrame, source_path: str | None = None) -> DataFrame:
         if name in by_lower:
             cols.append(F.col(f"`{by_lower[name]}`").cast(dtype).alias(name))
         elif name == "filename":
-            origin = F.lit(source_path) if source_path else F.col("_metadata.file_path")
-            cols.append(origin.alias(name))
+            cols.append(F.col("_metadata.file_path").alias(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
     return df.select(*cols)
 
 
-def read_trip_layouts(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Read each path with its own schema and union the aligned frames."""
-    frames = []
-    for path in paths:
-        df = spark.read.parquet(path)
-        check_layout(df, path)
-        frames.append(align_layout(df, path))
-    if not frames:
-        raise ValueError("no trip files given")
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def month_of_path(path: str) -> str:
+    """The month that a monthly file's path names; an error when it names none."""
+    found = re.match(MONTH_IN_PATH, path)
+    if not found:
+        raise LayoutError(f"no month (YYYY-MM) in the path of trip file {path}")
+    return found[1]
+
+
+def read_plain_files(spark: SparkSession, files: Iterable[str], start: str | None, end: str | None) -> list[DataFrame]:
+    """Trip files that name their month in their path, one frame per schema; only the window's files are read."""
+    months: dict[str, list[str]] = {}
+    for file in files:
+        months.setdefault(month_of_path(file), []).append(file)
+    schemas: dict[str, list[str]] = {}
+    for month, parts in sorted(months.items()):
+        if (start is None or start <= month) and (end is None or month <= end):
+            schemas.setdefault(spark.read.parquet(*parts).schema.json(), []).extend(parts)
+    return [spark.read.parquet(*parts) for parts in schemas.values()]
 
 
 def ingest_trip_months(
     spark: SparkSession,
     paths: Iterable[str],
-    start_month: str = "2023-10",
-    end_month: str = "2025-06",
+    start_month: str | None = None,
+    end_month: str | None = None,
     loaded_at: dt.datetime | None = None,
 ) -> DataFrame:
-    """Raw trips whose file month lies in ``[start_month, end_month]``.
+    """Raw trips of the monthly files at ``paths``, which are files or folders.
 
-    Rows are kept as delivered (repeats included, no clipping by pickup time).
-    ``_loaded_at`` is set to ``loaded_at`` when given; otherwise the landing
-    instant stored with the rows is kept.  ``start_month`` after ``end_month``
-    raises before any data is read.
+    Files with a ``filename`` column (already landed rows) are taken as one table per
+    path.  Plain monthly files need their month in their path, in a folder's or the
+    file's name; a folder may mix layouts and hold months in several parts.
+
+    With ``start_month`` or ``end_month``, only rows whose file month lies in the window
+    are kept; without, all are.  Rows are kept as delivered (repeats included, no
+    clipping by pickup time).  ``_loaded_at`` is set to ``loaded_at`` when given;
+    otherwise the landing instant stored with the rows is kept.  ``start_month`` after
+    ``end_month`` raises before any data is read.
     """
-    start, end = check_window(start_month, end_month)
-    raw = read_trip_layouts(spark, paths)
-    month = file_month(F.col("filename"))
-    raw = raw.filter(month.between(F.lit(start), F.lit(end)))
-    if loaded_at is not None:
-        raw = raw.withColumn("_loaded_at", instant(loaded_at))
-    return raw
+    if start_month or end_month:
+        check_window(start_month or "0000-01", end_month or "9999-12")
+    frames = []
+    for path in paths:
+        df = spark.read.parquet(path)
+        if "filename" in {c.lower() for c in df.columns}:
+            check_layout(df, path)
+            landed = align_layout(df)
+            month = file_month(F.col("filename"))
+            if start_month:
+                landed = landed.filter(month >= start_month)
+            if end_month:
+                landed = landed.filter(month <= end_month)
+            frames.append(landed)
+            continue
+        for plain in read_plain_files(spark, map(unquote, df.inputFiles()), start_month, end_month):
+            check_layout(plain, path)
+            frames.append(align_layout(plain))
+    if not frames:
+        raise ValueError("no trip files given, or none in the month window")
+    raw = reduce(lambda a, b: a.unionByName(b), frames)
+    return raw if loaded_at is None else raw.withColumn("_loaded_at", instant(loaded_at))

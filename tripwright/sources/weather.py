@@ -53,7 +53,7 @@ def read_weather_replies(spark: SparkSession, path: str) -> DataFrame:
 def _parsed(replies: DataFrame) -> DataFrame:
     parsed = F.from_json(F.col("body"), REPLY_BODY_SCHEMA, {"mode": "PERMISSIVE"})
     return replies.withColumn("_parsed", parsed).withColumn(
-        "_is_json", F.try_parse_json(F.col("body")).isNotNull()
+        "_is_json", F.get_json_object("body", "$").isNotNull()
     )
 
 
@@ -169,71 +169,3 @@ def weather_reply_conflicts(replies: DataFrame) -> DataFrame:
             F.col("winning_fetch_id").cast("bigint"),
         )
     )
-
-
-# Reference SQL (DuckDB) over ``weather_replies``: good replies, their day rows
-# cut at the shortest array, and the latest fetch per day.
-WEATHER_CTE = r"""
-parsed_replies AS (
-    SELECT fetch_id, fetched_at, http_status,
-        CASE WHEN json_valid(body) THEN from_json(body,
-            '{"daily": {"time": ["VARCHAR"], "temperature_2m_max": ["DOUBLE"], "temperature_2m_min": ["DOUBLE"],
-              "precipitation_sum": ["DOUBLE"], "snowfall_sum": ["DOUBLE"], "wind_speed_10m_max": ["DOUBLE"]}}')
-        END AS j
-    FROM weather_replies
-),
-good_replies AS (
-    SELECT fetch_id, fetched_at, j.daily AS daily,
-        least(len(j.daily.time), len(j.daily.temperature_2m_max), len(j.daily.temperature_2m_min),
-              len(j.daily.precipitation_sum), len(j.daily.snowfall_sum), len(j.daily.wind_speed_10m_max)) AS n
-    FROM parsed_replies
-    WHERE http_status = 200 AND j.daily.time IS NOT NULL AND j.daily.temperature_2m_max IS NOT NULL
-      AND j.daily.temperature_2m_min IS NOT NULL AND j.daily.precipitation_sum IS NOT NULL
-      AND j.daily.snowfall_sum IS NOT NULL AND j.daily.wind_speed_10m_max IS NOT NULL
-),
-reply_days AS (
-    SELECT fetch_id, fetched_at, i AS position,
-        try_cast(daily.time[i + 1] AS DATE) AS observation_date,
-        daily.temperature_2m_max[i + 1] AS temperature_max_c,
-        daily.temperature_2m_min[i + 1] AS temperature_min_c,
-        daily.precipitation_sum[i + 1] AS precipitation_mm,
-        daily.snowfall_sum[i + 1] AS snowfall_cm,
-        daily.wind_speed_10m_max[i + 1] AS wind_speed_max_kmh
-    FROM good_replies, range(n) r(i)
-),
-weather AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT observation_date, temperature_max_c, temperature_min_c, precipitation_mm, snowfall_cm,
-            wind_speed_max_kmh, fetched_at AS _loaded_at, fetch_id,
-            row_number() OVER (PARTITION BY observation_date
-                               ORDER BY fetched_at DESC, fetch_id DESC, position DESC) AS rn
-        FROM reply_days WHERE observation_date IS NOT NULL
-    ) WHERE rn = 1
-)
-"""
-
-INGEST_WEATHER_REPLIES_SQL = (
-    "WITH " + WEATHER_CTE + " SELECT * EXCLUDE (fetch_id) FROM weather"
-)
-
-CLASSIFY_WEATHER_DAYS_SQL = (
-    "WITH " + WEATHER_CTE
-    + """ SELECT observation_date, snowfall_cm, precipitation_mm,
-    CASE WHEN snowfall_cm > 0 THEN 'Snow' WHEN precipitation_mm >= 5 THEN 'Heavy rain'
-         WHEN precipitation_mm > 0 THEN 'Light rain' WHEN precipitation_mm IS NOT NULL THEN 'Dry'
-         ELSE 'Unknown' END AS weather_condition
-FROM weather"""
-)
-
-WEATHER_REPLY_CONFLICTS_SQL = (
-    "WITH " + WEATHER_CTE
-    + """ SELECT d.observation_date, count(DISTINCT d.fetch_id) AS reply_count,
-    count(DISTINCT (d.temperature_max_c, d.temperature_min_c, d.precipitation_mm, d.snowfall_cm,
-                    d.wind_speed_max_kmh)) AS variant_count,
-    any_value(w.fetch_id) AS winning_fetch_id
-FROM reply_days d JOIN weather w USING (observation_date)
-GROUP BY d.observation_date
-HAVING count(DISTINCT d.fetch_id) >= 2
-   AND count(DISTINCT (d.temperature_max_c, d.temperature_min_c, d.precipitation_mm, d.snowfall_cm,
-                       d.wind_speed_max_kmh)) >= 2"""
-)

@@ -51,3 +51,14 @@ def zone_key_problems(zones: DataFrame) -> DataFrame:
         .count()
         .filter(F.col("location_id").isNull() | (F.col("count") > 1))
     )
+
+
+class ZoneKeyError(ValueError):
+    """The zone lookup has a NULL or repeated location id."""
+
+
+def check_zone_keys(zones: DataFrame) -> None:
+    """Fail when a location id is NULL or repeated."""
+    problems = zone_key_problems(zones).take(20)
+    if problems:
+        raise ZoneKeyError(f"zone lookup has NULL or repeated location ids: {problems}")

@@ -20,8 +20,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections.abc import Callable
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +63,29 @@ def read_landed(spark: SparkSession, paths: list[str]) -> DataFrame:
     for path in paths:
         df = spark.read.parquet(path)
         check_layout(df, path)
-        frames.append(align_layout(df, path))
+        frames.append(align_layout(df))
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def delivery(path: str) -> str:
+    """The folder a file landed in; its files with one ``filename`` are parts of one delivery and add up."""
+    return path.rstrip("/").rpartition("/")[0]
+
+
+def whole_deliveries(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, list[str]]:
+    """The rows of landed files with all parts that landed beside them, and the files' names."""
+    arrived = read_landed(spark, paths)
+    own = [p.replace("file:/", "file:///", 1) if re.match("file:/[^/]", p) else p for p in paths]
+    names = {r.filename for r in arrived.select("filename").distinct().collect() if r.filename is not None}
+    if names <= set(own):  # plain files, each a delivery of its own
+        return arrived, own
+    beside: list[str] = []
+    for folder in sorted({delivery(p) for p in paths}):
+        files = spark.read.option("pathGlobFilter", "*.parquet").format("binaryFile").load(folder)
+        beside += map(unquote, files.inputFiles())
+    return read_landed(spark, sorted(beside)).filter(F.col("filename").isin(*names)), sorted(names)
+
+
 def _run(files: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     query = (
         files.writeStream.foreachBatch(handler)
@@ -86,22 +107,25 @@ def ingest(spark: SparkSession, landing_dir: str, raw_root: str, checkpoint: str
         paths = _batch_paths(batch)
         if not paths:
             return
-        raw = read_landed(spark, paths)
+        folders = [read_landed(spark, [p for p in paths if delivery(p) == d]).withColumn("delivery", F.lit(d)) for d in sorted({*map(delivery, paths)})]
+        raw = reduce(lambda a, b: a.unionByName(b), folders)
         if path_exists(spark, files_path):
-            seen = spark.read.parquet(files_path).filter(F.col(BATCH) < batch_id).select("filename")
-            raw = raw.join(seen, "filename", "left_anti")
+            # A file comes from its first delivery; later parts of that one are new, other deliveries repeat it.
+            seen = spark.read.parquet(files_path).filter(F.col(BATCH) < batch_id)
+            repeated = (raw.filename == seen.filename) & (raw.delivery != seen.delivery)
+            raw = raw.join(seen, repeated, "left_anti")
         stamp = instant(dt.datetime.now(dt.timezone.utc))
         out = raw.withColumn("_loaded_at", stamp).withColumn(BATCH, F.lit(batch_id))
         part = os.path.join(rows_path, f"{BATCH}={batch_id}")
         out.drop(BATCH).write.mode("overwrite").parquet(part)
-        loaded = spark.read.parquet(part).select("filename").distinct()
+        loaded = spark.read.parquet(part).select("filename", "delivery").distinct()
         loaded.write.mode("overwrite").parquet(os.path.join(files_path, f"{BATCH}={batch_id}"))
 
     _run(landed_files(spark, landing_dir, max_files_per_trigger), handle, checkpoint)
 
 
 def raw_table(spark: SparkSession, raw_root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(raw_root, "rows")).drop(BATCH)
+    return spark.read.parquet(os.path.join(raw_root, "rows")).drop(BATCH, "delivery")
 
 
 def maintain(
@@ -116,7 +140,7 @@ def maintain(
     def handle(batch: DataFrame, batch_id: int) -> None:
         paths = _batch_paths(batch)
         if paths:
-            store.merge(read_landed(spark, paths))
+            store.merge(*whole_deliveries(spark, paths))
 
     store.recover()
     _run(landed_files(spark, landing_dir, max_files_per_trigger), handle, checkpoint)
