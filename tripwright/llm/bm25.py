@@ -35,9 +35,18 @@ class ItemIndex:
         order = np.lexsort((item, term))
         item, weight = item[order], weight[order]
         ends = np.concatenate([[0], np.cumsum(holders)]).astype(int)
+        self.items, self.weights, self.ends = item, weight, ends
         self.postings = [(item[a:b].tolist(), weight[a:b].tolist()) for a, b in zip(ends, ends[1:])]
         self.block_most = [[max(w[i : i + BLOCK]) for i in range(0, len(w), BLOCK)] for _, w in self.postings]
         self.most = np.array([max(b) for b in self.block_most])
+        # Words from the most frequent down, and the most that the first k of them give to any item.
+        self.rank = np.empty(len(holders), np.int64)
+        frequent = np.argsort(-holders, kind="stable")
+        self.rank[frequent] = np.arange(len(holders))
+        given, self.frequent_most = np.zeros(len(items)), np.zeros(len(holders) + 1)
+        for k, t in enumerate(frequent):
+            given[self.postings[t][0]] += self.postings[t][1]
+            self.frequent_most[k + 1] = max(self.frequent_most[k], given[self.postings[t][0]].max())
 
     def terms(self, words: np.ndarray) -> np.ndarray:
         """The term number of each word, or -1."""
@@ -46,6 +55,22 @@ class ItemIndex:
         at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[at] == words, at, -1)
 
+    def bounds(self, query: np.ndarray, terms: np.ndarray, queries: int, least: float) -> np.ndarray:
+        """An upper bound of the best score of each query, from pairs of query and distinct term.
+
+        The most frequent words together give no item more than a known part of its score,
+        however many of them a query has.  The other words' postings are summed by item.
+        """
+        frequent = int(np.searchsorted(self.frequent_most, least / 2, "right")) - 1
+        rare = self.rank[terms] >= frequent
+        query, terms = query[rare], terms[rare]
+        count = self.ends[terms + 1] - self.ends[terms]
+        posting = np.repeat(self.ends[terms + 1] - np.cumsum(count), count) + np.arange(count.sum())
+        pair, entry = np.unique(np.repeat(query, count) * len(self.n_words) + self.items[posting], return_inverse=True)
+        bound = np.zeros(queries)
+        np.maximum.at(bound, pair // len(self.n_words), np.bincount(entry, self.weights[posting], len(pair)))
+        return bound + self.frequent_most[frequent]
+
     def search(self, terms: list[int], least: float) -> list[tuple[int, float]]:
         """All items that the distinct ``terms`` give a score of ``least`` or more."""
         found = []

@@ -15,7 +15,7 @@ from tripwright.llm.texts import Texts, slices, window_hashes
 
 INDEX_BYTES = 4 << 20  # item text that an index holds; more items take more passes
 BATCH_BYTES = 2 << 20
-LEAST_SCORE = 0.45  # of an item's own score
+LEAST_SCORE = 0.6  # of an item's own score
 LEAST_OVERLAP = 0.5  # of the three-word runs of its question, and of its answer
 ANSWER = 0.25  # the last part of an item's words
 
@@ -108,10 +108,10 @@ def _leaks(texts: Texts, index: ItemIndex, items: list[_Item]) -> dict[int, dict
     at = hits[np.repeat(low - (np.cumsum(size) - size), size) + np.arange(len(passage))]
     new = last[at] < start[passage]
     passage, at = passage[new], at[new]
-    bound = np.bincount(passage, index.most[term[at]], len(start)) if len(at) else np.zeros(len(start))
+    bound = index.bounds(passage, term[at], len(start), LEAST_SCORE)
     firsts = np.searchsorted(passage, np.arange(len(start) + 1))
     found: dict[int, dict[int, tuple]] = {}
-    for p in np.flatnonzero(bound >= LEAST_SCORE):  # no other passage can reach the score
+    for p in np.flatnonzero(bound >= LEAST_SCORE - 1e-9):  # no other passage can reach the score
         for item, score in index.search(term[at[firsts[p] : firsts[p + 1]]].tolist(), LEAST_SCORE):
             question, answer = items[item].overlaps(words[start[p] : end[p]])
             if min(question, answer) >= LEAST_OVERLAP:
