@@ -40,32 +40,40 @@ class LineField:
 
     @classmethod
     def fit(cls, features: np.ndarray, first: np.ndarray, labels: np.ndarray, start: LineField, rounds: int = 150) -> LineField:
-        """Maximum likelihood by gradient ascent, drawn towards ``start`` so that few rows can't mislead it."""
+        """Maximum likelihood by gradient ascent, drawn towards ``start`` so that few rows can't mislead it.
+
+        All sequences advance together, the longest first, as in ``decode``.  Chances are
+        scaled to a sum of 1 at every row, so long sequences don't vanish.
+        """
         weights, steps = start.weights.copy(), start.steps.copy()
-        n_steps = int(np.diff(first).max(initial=0))
-        grid = first[:-1, None] + np.arange(n_steps)
-        there = grid < first[1:, None]
-        rows = np.where(there, grid, 0)
-        x, y = features[rows] * there[:, :, None], labels[rows]
-        pair = there[:, 1:]
-        seen = np.array([[((y[:, :-1] == a) & (y[:, 1:] == b) & pair).sum() for b in (0, 1)] for a in (0, 1)])
+        lengths = np.sort(np.diff(first))[::-1]
+        heads = first[:-1][np.argsort(-np.diff(first), kind="stable")]
+        # Rows by their place in a sequence: place t has the rows at[t] up to at[t + 1].
+        counts = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), "left")
+        at = np.concatenate([[0], np.cumsum(counts)])
+        rows = np.concatenate([np.zeros(0, np.int64), *(heads[:n] + t for t, n in enumerate(counts))])
+        x, y = features[rows], labels[rows]
+        later = np.arange(at[min(1, len(counts))], len(rows))
+        before = later - np.repeat(counts[:-1], counts[1:])
+        seen = np.bincount(2 * y[before] + y[later], minlength=4).reshape(2, 2)
         gradient_sum = np.full(len(weights) + 4, 1e-8)
         for _ in range(rounds):
-            node = np.zeros((*x.shape[:2], 2))
-            node[:, :, 1] = x @ weights
-            forward, backward = node.copy(), np.zeros_like(node)
-            for t in range(1, n_steps):
-                ahead = np.logaddexp.reduce(forward[:, t - 1, :, None] + steps, axis=1) + node[:, t]
-                forward[:, t] = np.where(there[:, t, None], ahead, forward[:, t - 1])
-            for t in range(n_steps - 2, -1, -1):
-                back = np.logaddexp.reduce(steps + (node + backward)[:, t + 1, None, :], axis=2)
-                backward[:, t] = np.where(there[:, t + 1, None], back, 0)
-            total = np.logaddexp.reduce(forward[:, -1], axis=1)[:, None]
-            likely = np.exp(forward[:, :, 1] + backward[:, :, 1] - total) * there
-            joint = forward[:, :-1, :, None] + steps + (node + backward)[:, 1:, None, :] - total[:, :, None, None]
-            expected = (np.exp(np.minimum(joint, 0)) * pair[:, :, None, None]).sum(axis=(0, 1))
+            likely = 1 / (1 + np.exp(-x @ weights))
+            here, turn = np.column_stack([1 - likely, likely]), np.exp(steps)
+            forward, backward = here.copy(), np.ones_like(here)
+            for t in range(1, len(counts)):
+                now, last = slice(at[t], at[t + 1]), slice(at[t - 1], at[t - 1] + counts[t])
+                ahead = forward[last] @ turn * here[now]
+                forward[now] = ahead / ahead.sum(axis=1, keepdims=True)
+            for t in range(len(counts) - 1, 0, -1):
+                now, last = slice(at[t], at[t + 1]), slice(at[t - 1], at[t - 1] + counts[t])
+                back = (here[now] * backward[now]) @ turn.T
+                backward[last] = back / back.sum(axis=1, keepdims=True)
+            both = forward * backward
+            pairs = forward[before][:, :, None] * turn * (here * backward)[later][:, None, :]
+            expected = (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
             up = np.concatenate([
-                np.einsum("ntf,nt->f", x, (y * there) - likely) - (weights - start.weights),
+                (y - both[:, 1] / both.sum(axis=1)) @ x - (weights - start.weights),
                 (seen - expected - (steps - start.steps)).reshape(-1),
             ])
             gradient_sum += up**2
