@@ -2,46 +2,33 @@
 
 from __future__ import annotations
 
-
-import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from tripwright import jobs
 from tripwright.operators import dedup
+from tripwright.operators.approx import group_quantiles
 
 
-def _rank_within(fct, group, value, got, quantile, tolerance):
-    """Every estimate is a value of its group whose rank (values at or below it) is within
-    ``tolerance`` of ceil(q * n), or, when ties leave no such value, as close as any value's rank."""
-    values = fct.select(group, value.alias("v"))
-    n = values.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
-    # Brute force: the rank of every distinct value of the group.
-    counts = values.groupBy(group, "v").agg(F.count(F.lit(1)).alias("c"))
-    ranks = counts.withColumn("rank", F.sum("c").over(Window.partitionBy(group).orderBy("v"))).join(n, group)
-    target = F.ceil(F.lit(quantile) * F.col("n"))
-    best = ranks.groupBy(group).agg(F.min(F.abs(F.col("rank") - target)).alias("best"))
-    mine = ranks.join(got, group).filter(F.col("v") == F.col("est")).select(
-        group, "n", F.abs(F.col("rank") - target).alias("dist")
-    )
-    assert mine.count() == got.count(), "an estimate is not a value of its group"
-    for row in mine.join(best, group).collect():
-        allowed = max(1, tolerance * row.n, row.best)
-        assert row.dist <= allowed, row
+def test_quantiles_are_the_values_at_their_position(spark):
+    values = {1: [5.0] * 5 + [7.0] * 95, 2: [3.0], 3: [float(v) for v in range(1, 21)], None: [2.0, 1.0, None]}
+    rows = [(group, v) for group, vs in values.items() for v in vs]
+    df = spark.createDataFrame(rows, "zone int, fare double").repartition(5)
+    got = group_quantiles(df, "zone", F.col("fare"), [0.5, 0.95], ["p50", "p95"]).collect()
+    assert {tuple(r) for r in got} == {(1, 100, 7.0, 7.0), (2, 1, 3.0, 3.0), (3, 20, 10.0, 19.0), (None, 3, 1.0, 2.0)}
 
 
-@pytest.mark.parametrize("q,col", [(0.5, "p50_duration_minutes"), (0.9, "p90_duration_minutes")])
-def test_duration_quantiles_by_hour(spark, sample_dir, q, col):
-    fct = jobs.fct_trips(spark, sample_dir)
-    got = jobs.approx_duration_quantiles_by_hour(spark, sample_dir).select("pickup_hour", F.col(col).alias("est"))
-    _rank_within(fct, "pickup_hour", F.col("trip_duration_minutes"), got, q, 0.01)
+def test_fare_quantiles_match_sorted_fares(spark, small_dir):
+    fares = {}
+    for r in jobs.fct_trips(spark, small_dir).select("pickup_location_id", "fare_amount").collect():
+        fares.setdefault(r[0], []).append(float(r[1]))
+    at = lambda values, percent: sorted(values)[-(-len(values) * percent // 100) - 1]
+    got = {tuple(r) for r in jobs.approx_fare_quantiles_by_zone(spark, small_dir).collect()}
+    assert got == {(zone, len(v), at(v, 50), at(v, 95)) for zone, v in fares.items()}
 
 
-@pytest.mark.parametrize("q,col", [(0.5, "p50_fare"), (0.95, "p95_fare")])
-def test_fare_quantiles_by_zone(spark, sample_dir, q, col):
-    fct = jobs.fct_trips(spark, sample_dir)
-    got = jobs.approx_fare_quantiles_by_zone(spark, sample_dir).select("pickup_location_id", F.col(col).alias("est"))
-    _rank_within(fct, "pickup_location_id", F.col("fare_amount").cast("double"), got, q, 0.01)
+def test_quantiles_read_the_trips_once(spark, small_dir):
+    for job in (jobs.approx_fare_quantiles_by_zone, jobs.approx_duration_quantiles_by_hour):
+        assert _plan(job(spark, small_dir)).count("FileScan") == _plan(jobs.fct_trips(spark, small_dir)).count("FileScan")
 
 
 def test_distinct_routes_within_five_percent(spark, sample_dir):

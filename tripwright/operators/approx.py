@@ -1,15 +1,8 @@
-"""Approximate per-group statistics: quantile sketches and distinct-count sketches.
+"""Quantiles and distinct counts per group of trips.
 
-``percentile_approx`` keeps a Greenwald-Khanna summary per group and merges
-partial summaries across tasks, so a group of any size costs bounded memory; its
-answers are values of the group within a rank error of 1/accuracy.
-
-A quantile's rank is the number of the group's values at or below it.  When many
-trips share one value (a flat fare), the value at position ``ceil(q * n)`` can
-have a rank far above ``ceil(q * n)``; the next-lower value then has a rank
-closer to it.  So each sketch answer is refined in one more aggregation pass:
-the exact ranks of the answer and of its predecessor are counted (the
-per-group answers are broadcast, one row per group) and the closer one is kept.
+Quantiles are taken from a table of how many trips have each value: fares are whole
+cents and durations under a day, so it stays small however many trips there are, and
+no group's trips ever meet in one task.
 
 ``approx_count_distinct`` is HyperLogLog++ with mergeable partial sketches.
 """
@@ -18,13 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwright.operators.broadcast import bounded_broadcast
-
-# Rank error of the quantile sketches: 1 / accuracy of the group's size (0.01 %).
-QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
@@ -32,37 +21,22 @@ DISTINCT_RSD = 0.01
 def group_quantiles(
     df: DataFrame, group: str, value: Column, quantiles: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
-    """Per ``group``: ``trip_count`` and, per quantile, a value of the group whose rank is closest to ceil(q * n)."""
-    v = value.alias("_v")
-    rows = df.select(group, v)
-    sketch = rows.groupBy(group).agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.percentile_approx("_v", list(quantiles), QUANTILE_ACCURACY).alias("_q"),
-    )
-    est = sketch.select(
-        group, "trip_count", *[F.col("_q")[i].alias(f"_e{i}") for i in range(len(quantiles))]
+    """Per ``group``: ``trip_count`` and, per quantile q, the value at position ceil(q * n) of its n values in order.
+
+    NULL values count as trips but have no position.
+    """
+    counts = df.select(group, value.alias("_v")).groupBy(group, "_v").agg(
+        F.count(F.lit(1)).alias("_trips"), F.count("_v").alias("_n")
     )
-    probe = rows.join(bounded_broadcast(est.drop("trip_count")), group)
-    ranks = probe.groupBy(group).agg(
+    whole = Window.partitionBy(group)
+    ranked = counts.withColumns({"_upto": F.sum("_n").over(whole.orderBy("_v")), "_all": F.sum("_n").over(whole)})
+    return ranked.groupBy(group).agg(
+        F.sum("_trips").alias("trip_count"),
         *[
-            agg
-            for i in range(len(quantiles))
-            for agg in (
-                F.count_if(F.col("_v") <= F.col(f"_e{i}")).alias(f"_r{i}"),
-                F.count_if(F.col("_v") < F.col(f"_e{i}")).alias(f"_rp{i}"),
-                F.max(F.when(F.col("_v") < F.col(f"_e{i}"), F.col("_v"))).alias(f"_p{i}"),
-            )
-        ]
+            F.min(F.when(F.col("_upto") >= F.ceil(F.lit(q) * F.col("_all")), F.col("_v"))).alias(name)
+            for q, name in zip(quantiles, names, strict=True)
+        ],
     )
-    joined = est.join(ranks, group)
-    chosen = []
-    for i, (q, name) in enumerate(zip(quantiles, names)):
-        target = F.ceil(F.lit(q) * F.col("trip_count"))
-        keep_estimate = F.col(f"_p{i}").isNull() | (
-            F.abs(F.col(f"_r{i}") - target) <= F.abs(F.col(f"_rp{i}") - target)
-        )
-        chosen.append(F.when(keep_estimate, F.col(f"_e{i}")).otherwise(F.col(f"_p{i}")).alias(name))
-    return joined.select(group, "trip_count", *chosen)
 
 
 def approx_duration_quantiles_by_hour(fct: DataFrame) -> DataFrame:
