@@ -115,13 +115,31 @@ def test_null_group_collapse_and_name_collisions(spark):
     ]
 
 
-def test_join_fanout_and_coverage(spark):
-    left = spark.createDataFrame([(1,), (1,), (2,), (None,), (4,)], "k int")
-    right = spark.createDataFrame([(1,), (1,), (1,), (2,), (None,), (None,)], "k int")
-    fan = audits.join_fanout(left, F.col("k"), right, F.col("k"), "j").collect()
-    assert [(r.key_value, r.left_rows, r.right_rows, r.extra_rows) for r in fan] == [("1", 2, 3, 4)]
-    cov = {r.key_value: r.lost_rows for r in audits.join_coverage(left, F.col("k"), right, F.col("k"), "j").collect()}
-    assert cov == {None: 1, "4": 1}
+def test_join_fanout_and_coverage_of_all_four_lookups(spark):
+    at = lambda day, hour: dt.datetime(2025, 1, day, hour)
+    trips = [(1, at(1, 8), 10, 20), (1, at(1, 9), 10, 30), (2, at(2, 8), 10, 10), (2, at(3, 8), None, 20)]
+    rows = [(v, t, t, pickup, dropoff, 5.0) for v, t, pickup, dropoff in trips]
+    schema = "vendor_id int, pickup_at timestamp_ntz, dropoff_at timestamp_ntz, pickup_location_id int, dropoff_location_id int, total_amount double"
+    left = audits.trip_join_keys(spark.createDataFrame(rows + rows[:1], schema))  # the repeated row is one trip
+    zones = spark.createDataFrame([(10,), (10,), (10,), (20,), (None,), (None,)], "zone int")
+    weather = spark.createDataFrame([(dt.date(2025, 1, d),) for d in (1, 1, 3)], "day date")
+    dates = spark.createDataFrame([(dt.date(2025, 1, d),) for d in (1, 1, 2)], "day date")
+    right = audits.lookup_keys(
+        pickup_zone=(zones, "zone"), dropoff_zone=(zones, "zone"), weather_day=(weather, "day"), calendar_day=(dates, "day")
+    )
+    assert {tuple(r) for r in audits.join_fanout(left, right).collect()} == {
+        ("pickup_zone", "10", 3, 3, 6), ("dropoff_zone", "10", 1, 3, 2),
+        ("weather_day", "2025-01-01", 1, 2, 1), ("calendar_day", "2025-01-01", 2, 2, 2),
+    }
+    assert {tuple(r) for r in audits.join_coverage(left, right).collect()} == {
+        ("pickup_zone", None, 1), ("dropoff_zone", "30", 1), ("weather_day", "2025-01-02", 1), ("calendar_day", "2025-01-03", 1),
+    }
+
+
+def test_join_audits_read_each_trip_file_once(spark, small_dir):
+    for job in (jobs.join_fanout_audit, jobs.join_coverage_audit):
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert sum("FileScan" in line and "total_amount" in line for line in plan.splitlines()) == 2
 
 
 def test_null_category_leak(spark):

@@ -295,32 +295,25 @@ def _audits():
 
 
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     wh, a = warehouse(spark, data_dir), _audits()
-    trips, seed = wh.deduplicated_trips, wh.zone_seed
-    trip_days = wh.fct_trips.select("pickup_date").distinct()
-    reply_days = weather_source.reply_day_rows(wh.weather_replies)
-    return (
-        a.join_fanout(trips, F.col("pickup_location_id"), seed, F.col("LocationID"), "pickup_zone")
-        .unionByName(a.join_fanout(trips, F.col("dropoff_location_id"), seed, F.col("LocationID"), "dropoff_zone"))
-        .unionByName(a.join_fanout(trip_days, F.col("pickup_date"), reply_days, F.col("observation_date"), "weather_day"))
-        .unionByName(a.join_fanout(wh.fct_trips, F.col("pickup_date"), wh.dim_dates, F.col("date_day"), "calendar_day"))
+    lookups = a.lookup_keys(
+        pickup_zone=(wh.zone_seed, "LocationID"),
+        dropoff_zone=(wh.zone_seed, "LocationID"),
+        weather_day=(weather_source.reply_day_rows(wh.weather_replies), "observation_date"),
+        calendar_day=(wh.dim_dates, "date_day"),
     )
+    return a.join_fanout(a.trip_join_keys(wh.validated_trips), lookups)
 
 
 def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     wh, a = warehouse(spark, data_dir), _audits()
-    trips, zones = wh.deduplicated_trips, wh.stg_zones
-    trip_days = wh.fct_trips.select("pickup_date").distinct()
-    return (
-        a.join_coverage(trips, F.col("pickup_location_id"), zones, F.col("location_id"), "pickup_zone")
-        .unionByName(a.join_coverage(trips, F.col("dropoff_location_id"), zones, F.col("location_id"), "dropoff_zone"))
-        .unionByName(a.join_coverage(trip_days, F.col("pickup_date"), wh.stg_weather, F.col("observation_date"), "weather_day"))
-        .unionByName(a.join_coverage(wh.fct_trips, F.col("pickup_date"), wh.dim_dates, F.col("date_day"), "calendar_day"))
+    lookups = a.lookup_keys(
+        pickup_zone=(wh.stg_zones, "location_id"),
+        dropoff_zone=(wh.stg_zones, "location_id"),
+        weather_day=(wh.stg_weather, "observation_date"),
+        calendar_day=(wh.dim_dates, "date_day"),
     )
+    return a.join_coverage(a.trip_join_keys(wh.validated_trips), lookups)
 
 
 def null_group_collapse_audit(spark: SparkSession, data_dir: str) -> DataFrame:

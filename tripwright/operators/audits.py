@@ -13,8 +13,9 @@ no audit pairs up rows within a group.
 
 from __future__ import annotations
 
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.functions.keys import key_text
@@ -25,34 +26,44 @@ from tripwright.operators.joins import null_safe_join
 from tripwright.operators.staging import STAGED_COLUMNS
 
 
-def _key_counts(df: DataFrame, key: Column, name: str) -> DataFrame:
-    return df.groupBy(key.alias("_k")).agg(F.count(F.lit(1)).alias(name))
+def trip_join_keys(valid: DataFrame) -> DataFrame:
+    """The left side of the trips' four lookup joins: join_name, key_value and left_rows, from one pass.
 
+    A kept trip is a distinct key of the valid rows, so nothing but the key is read.  The
+    weather join has one left row per pickup day.
+    """
+    trips = valid.select(*TRIP_KEY).distinct()
+    day = F.to_date("pickup_at")
+    per_day = trips.groupBy("pickup_location_id", "dropoff_location_id", day.alias("day")).agg(F.count("*").alias("_n"))
+    keys = {
+        "pickup_zone": "pickup_location_id", "dropoff_zone": "dropoff_location_id", "weather_day": "day", "calendar_day": "day",
+    }
+    key = F.explode(F.array(*(
+        F.struct(F.lit(name).alias("join_name"), key_text(F.col(c)).alias("key_value")) for name, c in keys.items()
+    )))
+    rows = per_day.select("_n", key.alias("_k")).groupBy("_k.join_name", "_k.key_value").agg(F.sum("_n").alias("left_rows"))
+    return rows.withColumn("left_rows", F.when(F.col("join_name") == "weather_day", 1).otherwise(F.col("left_rows")))
+
+
+def lookup_keys(**lookups: tuple[DataFrame, str]) -> DataFrame:
+    """The right side of joins, given as name=(rows, key column): join_name, key_value and right_rows."""
+    parts = [
+        rows.where(F.col(key).isNotNull()).groupBy(key_text(F.col(key)).alias("key_value"))
+        .agg(F.count("*").alias("right_rows")).select(F.lit(name).alias("join_name"), "key_value", "right_rows")
+        for name, (rows, key) in lookups.items()
+    ]
+    return reduce(DataFrame.union, parts)
 
-def join_fanout(left: DataFrame, left_key: Column, right: DataFrame, right_key: Column, join_name: str) -> DataFrame:
-    """Right keys held by two or more right rows and matched by a left row; NULL keys never match."""
-    lefts = _key_counts(left.filter(left_key.isNotNull()), left_key, "left_rows")
-    rights = _key_counts(right.filter(right_key.isNotNull()), right_key, "right_rows").filter(
-        F.col("right_rows") >= 2
-    )
-    return lefts.join(rights, "_k").select(
-        F.lit(join_name).alias("join_name"),
-        key_text(F.col("_k")).alias("key_value"),
-        F.col("left_rows").cast("bigint"),
-        F.col("right_rows").cast("bigint"),
-        (F.col("left_rows") * (F.col("right_rows") - 1)).cast("bigint").alias("extra_rows"),
-    )
+
+def join_fanout(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Keys held by two or more right rows and by a left row; NULL keys never match."""
+    both = left.join(right.where("right_rows >= 2"), ["join_name", "key_value"])
+    return both.withColumn("extra_rows", F.expr("left_rows * (right_rows - 1)"))
 
 
-def join_coverage(left: DataFrame, left_key: Column, right: DataFrame, right_key: Column, join_name: str) -> DataFrame:
+def join_coverage(left: DataFrame, right: DataFrame) -> DataFrame:
     """Left keys with no right row (a NULL key never matches) and the left rows holding them."""
-    lefts = _key_counts(left, left_key, "lost_rows")
-    rights = right.select(right_key.alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    return lefts.join(rights, "_k", "left_anti").select(
-        F.lit(join_name).alias("join_name"),
-        key_text(F.col("_k")).alias("key_value"),
-        F.col("lost_rows").cast("bigint"),
-    )
+    return left.join(right, ["join_name", "key_value"], "left_anti").withColumnRenamed("left_rows", "lost_rows")
 
 
 def null_group_collapse(fct: DataFrame, dim_zones: DataFrame) -> DataFrame:
