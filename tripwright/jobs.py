@@ -16,14 +16,14 @@ from tripwright.sources.zones import check_zone_keys
 from tripwright.sources import weather as weather_source
 
 
-def warehouse(spark: SparkSession, data_dir: str, cut_lineage: bool = False) -> TripWarehouse:
+def warehouse(spark: SparkSession, data_dir: str, store_kept_trips: bool = False) -> TripWarehouse:
     tune_session(spark)
-    return TripWarehouse(spark, WarehouseInputs.from_directory(data_dir), cut_lineage=cut_lineage)
+    return TripWarehouse(spark, WarehouseInputs.from_directory(data_dir), store_kept_trips=store_kept_trips)
 
 
 def checked(spark: SparkSession, data_dir: str):
-    """Relations for jobs that test many of them: the expensive ones are checkpointed once."""
-    return warehouse(spark, data_dir, cut_lineage=True).checked_relations()
+    """Relations for jobs that test many of them: the kept trips are computed once."""
+    return warehouse(spark, data_dir, store_kept_trips=True).checked_relations()
 
 
 # -- sources and staging -----------------------------------------------------
@@ -243,7 +243,7 @@ def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted_values_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _data_tests().accepted_values_violations(checked(spark, data_dir))
+    return _data_tests().accepted_values_violations(warehouse(spark, data_dir).checked_relations())
 
 
 def relationship_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

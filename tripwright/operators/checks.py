@@ -144,13 +144,14 @@ def reconcile_zone_rollup(fct: DataFrame, zone_rollup: DataFrame) -> DataFrame:
 def conflicting_duplicates(staged: DataFrame) -> DataFrame:
     """Duplicate key groups whose rows disagree on passengers, distance, fare or tip.
 
-    Keys with one row (nearly all) are dropped by a cheap per-key count first, so
-    the distinct counts run over duplicated rows only.  NULL is a value for
-    passengers only.
+    The extremes of each key's values tell whether its rows disagree, so the distinct
+    counts run over the few keys that do.  NULL is a value for passengers only.
     """
-    counts = staged.groupBy(*TRIP_KEY).agg(F.count(F.lit(1)).alias("row_count"))
-    dup_keys = counts.filter(F.col("row_count") > 1)
-    dup_rows = null_safe_join(staged, dup_keys.select(*TRIP_KEY), TRIP_KEY, "left_semi")
+    measures = ["passenger_count", "trip_distance_miles", "fare_amount", "tip_amount"]
+    differ = [F.coalesce(F.min(c) != F.max(c), F.lit(False)) for c in measures]
+    some_null = F.count("passenger_count").between(1, F.count(F.lit(1)) - 1)
+    keys = staged.groupBy(*TRIP_KEY).agg(reduce(lambda a, b: a | b, differ, some_null).alias("_differ"))
+    dup_rows = null_safe_join(staged, keys.filter("_differ").select(*TRIP_KEY), TRIP_KEY, "left_semi")
     variants = dup_rows.groupBy(*TRIP_KEY).agg(
         F.count(F.lit(1)).cast("bigint").alias("row_count"),
         F.count_distinct(F.struct(F.col("passenger_count"))).cast("bigint").alias("passenger_count_variants"),
@@ -385,8 +386,8 @@ def functional_dependency_violations(rel: Relations) -> DataFrame:
     )
 
 
-def _report_row(name: str, relation: str, severity: str, failures: DataFrame) -> DataFrame:
-    """``failures`` is a one-row frame with column ``failures``."""
+def _report_row(name: str | Column, relation: str, severity: str, failures: DataFrame) -> DataFrame:
+    """``failures`` has a column ``failures`` and one row per test, whose name may be an expression over it."""
     status = (
         F.when(F.col("failures") == 0, F.lit("pass"))
         .when(F.lit(severity) == WARN, F.lit("warn"))
@@ -409,14 +410,16 @@ def _summed(df: DataFrame, col: str) -> DataFrame:
     return df.agg(F.coalesce(F.sum(col), F.lit(0)).alias("failures"))
 
 
-def data_tests(rel: Relations) -> list[tuple[str, str, str, DataFrame]]:
-    """Every declared data test as ``(name, relation, severity, one-row failures frame)``."""
-    tests: list[tuple[str, str, str, DataFrame]] = []
+def data_tests(rel: Relations) -> list[tuple[str | Column, str, str, DataFrame]]:
+    """Every declared data test as ``(name, relation, severity, failures frame)``.
+
+    A relation's not-NULL tests share one frame, with a row and so a name for each column.
+    """
+    tests: list[tuple[str | Column, str, str, DataFrame]] = []
     for relation, tests_of in _by_relation(NOT_NULL_TESTS).items():
         cols = [c for _, c in tests_of]
-        counts = null_count(rel[relation], cols)
-        for c in cols:
-            tests.append((f"not_null_{relation}_{c}", relation, ERROR, counts.select(F.col(c).alias("failures"))))
+        counts = null_count(rel[relation], cols).unpivot([], cols, "column_name", "failures")
+        tests.append((F.concat(F.lit(f"not_null_{relation}_"), "column_name"), relation, ERROR, counts))
     for r, c in UNIQUE_TESTS:
         tests.append((f"unique_{r}_{c}", r, ERROR, _rows(unique(rel[r], c))))
     for child, col, parent, field in RELATIONSHIP_TESTS:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.operators import dedup, dimensions, enrich, facts, rollups, staging, validation
 from tripwright.operators.broadcast import broadcast_known
-from tripwright.session import ensure_checkpoint_dir
+from tripwright.session import new_run_folder
 from tripwright.sources import trips as trip_source
 from tripwright.sources import weather as weather_source
 from tripwright.sources import zones as zone_source
@@ -70,15 +70,9 @@ class TripWarehouse:
     spark: SparkSession
     inputs: WarehouseInputs
     params: BuildParams = field(default_factory=BuildParams)
-    # Cut lineage after the expensive steps (staging, de-duplication, the fact)
-    # by checkpointing them to the shared folder, for jobs that read them many times.
-    cut_lineage: bool = False
-
-    def _stored(self, df: DataFrame) -> DataFrame:
-        if not self.cut_lineage:
-            return df
-        ensure_checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+    # Write the kept trips once to the shared folder, for jobs that read them many times.
+    # The fact and the rollups follow from them without another de-duplication.
+    store_kept_trips: bool = False
 
     # -- sources -----------------------------------------------------------
     @cached_property
@@ -99,7 +93,7 @@ class TripWarehouse:
     # -- staging -----------------------------------------------------------
     @cached_property
     def stg_trips(self) -> DataFrame:
-        return self._stored(staging.stage_trips(self.raw_trips))
+        return staging.stage_trips(self.raw_trips)
 
     @cached_property
     def stg_zones(self) -> DataFrame:
@@ -122,7 +116,12 @@ class TripWarehouse:
 
     @cached_property
     def deduplicated_trips(self) -> DataFrame:
-        return self._stored(dedup.deduplicate_trips(self.validated_trips))
+        kept = dedup.deduplicate_trips(self.validated_trips)
+        if not self.store_kept_trips:
+            return kept
+        folder = new_run_folder(self.spark, "kept_trips")
+        kept.write.parquet(folder)
+        return self.spark.read.schema(kept.schema).parquet(folder)
 
     @cached_property
     def enriched_trips(self) -> DataFrame:
@@ -131,7 +130,7 @@ class TripWarehouse:
     # -- marts ---------------------------------------------------------------
     @cached_property
     def fct_trips(self) -> DataFrame:
-        return self._stored(facts.fct_trips(self.enriched_trips))
+        return facts.fct_trips(self.enriched_trips)
 
     @cached_property
     def dim_zones(self) -> DataFrame:
