@@ -27,7 +27,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
+    """Keep the document with the smallest doc_id of each group of near duplicates.
+
+    Rows that share that doc_id, and rows without one, stay.
+    """
     others = near_duplicates(docs).where("component_id != doc_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
@@ -41,16 +44,17 @@ def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights.
 
-    A document stands in the mix as often as the block in which it begins is drawn.
+    A document stands in the mix as often as the block in which it begins is drawn.  One
+    without words is left out; one without a doc_id takes part like any other.
     """
     documents, slots = mix_sources(docs)
     drawn = slots.groupBy("source", "block").count()
     begins = documents.select("doc_id", "text_hash", "source", F.col("first_block").alias("block"))
     same = begins.source.eqNullSafe(drawn.source) & (begins.block == drawn.block)
-    copies = begins.join(drawn, same).groupBy("doc_id", "text_hash").agg(F.max("count").alias("copies"))
-    keyed = docs.withColumn("text_hash", F.xxhash64("text"))
-    mixed = keyed.join(copies, ["doc_id", "text_hash"])
-    return mixed.withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select(docs.columns)
+    copies = begins.join(drawn, same).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    copies = copies.agg(F.max("count").alias("_copies"))
+    mixed = docs.join(copies, docs.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(docs.text) == F.col("_hash")))
+    return mixed.withColumn("_copy", F.explode(F.expr("sequence(1, _copies)"))).select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,3 +17,13 @@ def test_stages_narrow_the_documents_and_end_in_token_positions(spark):
         count = docs.count()
     last = corpus_pipeline.run(spark, data_dir)
     assert {"doc_id", "start", "n_tokens"} <= set(last.columns) and last.count() > 0
+
+
+def test_stages_take_rows_without_ids_or_texts_and_repeated_rows(spark):
+    first, second = (" ".join(f"{w}{i}" for i in range(30)) for w in "ab")
+    rows = [(None, second, 1), (1, first, 1), (1, first, 1), (2, first, 1), (3, None, None), (4, "", 1)]
+    docs = spark.createDataFrame([(i, text, "web", n) for i, text, n in rows], "doc_id long, text string, source string, copies int")
+    ids = lambda df: [r.doc_id for r in df.orderBy("doc_id").collect()]
+    assert ids(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")) == [None, 1, 1, 3, 4]
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+    assert mixed.columns == docs.columns and set(ids(mixed)) == {None, 1, 2}
