@@ -77,3 +77,9 @@ MONTH_IN_PATH = r"^.*(?<![0-9])([0-9]{4}-(?:0[1-9]|1[0-2]))(?![0-9A-Za-z])"
 def file_month(path: Column) -> Column:
     """The month (``YYYY-MM``) that a monthly file's path names, in a folder's or the file's own name; else empty."""
     return F.regexp_extract(path, MONTH_IN_PATH, 1)
+
+
+def monthly_file(path: Column) -> Column:
+    """The path up to the file or folder that names the month; the whole path when none does."""
+    found = F.regexp_extract(path, f"{MONTH_IN_PATH}[^/]*", 0)
+    return F.when(found != "", found).otherwise(path)

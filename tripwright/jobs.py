@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripwright.operators.dedup import TRIP_KEY
 from tripwright.plans.warehouse import BuildParams, TripWarehouse, WarehouseInputs
 from tripwright.session import tune_session
 from tripwright.sources.zones import check_zone_keys
@@ -121,6 +122,22 @@ def revenue_components_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reports().revenue_components_monthly(warehouse(spark, data_dir).fct_trips)
 
 
+def unexplained_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().unexplained_revenue_monthly(warehouse(spark, data_dir).deduplicated_trips)
+
+
+def daily_totals_by_file_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripwright.operators.arrivals import daily_totals_by_file_month as run
+
+    return run(warehouse(spark, data_dir).validated_trips)
+
+
+def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripwright.operators.forecast import forecast_zone_demand as run
+
+    return run(warehouse(spark, data_dir).fct_trips)
+
+
 def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reports().payment_mix_by_month(warehouse(spark, data_dir).fct_trips)
 
@@ -275,8 +292,10 @@ def negative_amount_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_zone_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact has one trip per distinct key of the valid rows, so those are counted instead of building it twice."""
     wh = warehouse(spark, data_dir)
-    return _data_tests().reconcile_zone_rollup(wh.fct_trips, wh.daily_zone_performance)
+    trips = wh.validated_trips.select(*TRIP_KEY).distinct()
+    return _data_tests().reconcile_zone_rollup(trips, wh.daily_zone_performance)
 
 
 def conflicting_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,6 +348,11 @@ def null_category_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _audits().null_category_leak(classify_weather_days(spark, data_dir))
 
 
+def weather_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse(spark, data_dir)
+    return _audits().weather_gap_days(wh.validated_trips, wh.stg_weather, wh.weather_replies)
+
+
 def zone_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _audits().zone_name_collisions(warehouse(spark, data_dir).dim_zones)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.functions.keys import key_text
-from tripwright.functions.timeparts import file_month, month_text
+from tripwright.functions.timeparts import file_month, month_start, month_text
 from tripwright.operators.broadcast import bounded_broadcast
 from tripwright.operators.dedup import TRIP_KEY
 from tripwright.operators.joins import null_safe_join
@@ -191,3 +191,25 @@ def vendor_feed_quality(staged: DataFrame, deduplicated: DataFrame, as_of) -> Da
         "valid_rows",
         (F.col("valid_rows") - kept_rows).cast("bigint").alias("duplicates_removed"),
     )
+
+
+def weather_gap_days(trips: DataFrame, weather: DataFrame, replies: DataFrame) -> DataFrame:
+    """Days from the first to the last pickup date without staged weather, with the fetches that asked for their month.
+
+    ``month_fetch_ids`` holds every fetch, good or not, whose window touches the month.
+    """
+    day = F.to_date("pickup_at")
+    period = trips.agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    days = period.select(F.explode(F.sequence("first", "last")).alias("gap_date"))
+    gaps = days.join(weather, days.gap_date == weather.observation_date, "left_anti")
+    start, end = month_start(F.col("requested_start")), month_start(F.col("requested_end"))
+    fetches = (
+        replies.where("requested_start <= requested_end")
+        .select("fetch_id", F.explode(F.sequence(start, end, F.expr("interval 1 month"))).alias("month"))
+        .groupBy(F.to_date("month").alias("month"))
+        .agg(F.sort_array(F.collect_set("fetch_id")).alias("ids"))
+    )
+    no_fetch = F.array().cast("array<bigint>")
+    return gaps.join(fetches, month_start(gaps.gap_date) == fetches.month, "left").select(
+        "gap_date", F.coalesce("ids", no_fetch).alias("month_fetch_ids")
+    )

@@ -7,6 +7,8 @@ the number of zones, days or buckets, never by the number of trips.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,9 +32,9 @@ def _guarded_corr(x: Column, y: Column) -> Column:
     """Pearson correlation over rows where both are not NULL; NULL below two rows or for a constant series."""
     both = x.isNotNull() & y.isNotNull()
     xs, ys = F.when(both, x), F.when(both, y)
-    return F.when(
-        (F.count(xs) >= 2) & (F.var_pop(xs) > 0) & (F.var_pop(ys) > 0), F.corr(xs, ys)
-    )
+    varied = (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
+    # ``corr`` itself divides by zero on a constant series.
+    return F.when(varied, F.try_divide(F.covar_pop(xs, ys), F.stddev_pop(xs) * F.stddev_pop(ys)))
 
 
 def _ranked(df: DataFrame, order: list[Column], k: int) -> DataFrame:
@@ -63,6 +65,21 @@ def revenue_components_monthly(fct: DataFrame) -> DataFrame:
     )
 
 
+def unexplained_revenue_monthly(kept: DataFrame) -> DataFrame:
+    """Per pickup month and gap between a trip's total and its eight parts: trips with exactly that gap.
+
+    A missing amount counts as 0.  Fees without a staged column show up here.
+    """
+    parts = [F.coalesce(F.col(c), F.lit(0)).cast(SUM_TYPE) for c in STAGED_MONEY if c != "total_amount"]
+    gap = reduce(lambda rest, part: rest - part, parts, F.coalesce(F.col("total_amount"), F.lit(0)).cast(SUM_TYPE))
+    gaps = kept.select(month_start(F.to_date("pickup_at")).alias("pickup_month"), gap.cast(SUM_TYPE).alias("gap_amount"))
+    return (
+        gaps.where("gap_amount != 0")
+        .groupBy("pickup_month", "gap_amount")
+        .agg(_count(), money_sum(F.col("gap_amount")).alias("gap_revenue"))
+    )
+
+
 def payment_mix_by_month(fct: DataFrame) -> DataFrame:
     counts = fct.groupBy(
         month_start(F.col("pickup_date")).alias("pickup_month"), "payment_type_description"

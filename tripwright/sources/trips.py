@@ -17,7 +17,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.functions.timeparts import MONTH_IN_PATH, file_month, instant
+from tripwright.functions.timeparts import MONTH_IN_PATH, file_month, instant, monthly_file
 
 # Raw trip columns after aligning both layouts, with their widened types.
 RAW_TRIP_COLUMNS: list[tuple[str, str]] = [
@@ -132,7 +132,8 @@ def check_layout(df: DataFrame, source: str = "") -> None:
 def align_layout(df: DataFrame) -> DataFrame:
     """Project one layout onto the raw schema: names matched case-insensitively, types widened, other columns dropped.
 
-    Without a ``filename`` column, each row gets the path of the file it was read from.
+    Without a ``filename`` column, each row gets the path of its monthly file.  Parts in one
+    folder named for the month share the folder's path, so their number changes no result.
     """
     by_lower = {c.lower(): c for c in df.columns}
     cols: list[Column] = []
@@ -140,7 +141,7 @@ def align_layout(df: DataFrame) -> DataFrame:
         if name in by_lower:
             cols.append(F.col(f"`{by_lower[name]}`").cast(dtype).alias(name))
         elif name == "filename":
-            cols.append(F.col("_metadata.file_path").alias(name))
+            cols.append(monthly_file(F.col("_metadata.file_path")).alias(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
     return df.select(*cols)
@@ -189,8 +190,9 @@ def ingest_trip_months(
         check_window(start_month or "0000-01", end_month or "9999-12")
     frames = []
     for path in paths:
-        df = spark.read.parquet(path)
-        if "filename" in {c.lower() for c in df.columns}:
+        files = spark.read.option("recursiveFileLookup", "true").parquet(path)
+        if "filename" in {c.lower() for c in files.columns}:
+            df = spark.read.parquet(path)
             check_layout(df, path)
             landed = align_layout(df)
             month = file_month(F.col("filename"))
@@ -200,7 +202,7 @@ def ingest_trip_months(
                 landed = landed.filter(month <= end_month)
             frames.append(landed)
             continue
-        for plain in read_plain_files(spark, map(unquote, df.inputFiles()), start_month, end_month):
+        for plain in read_plain_files(spark, map(unquote, files.inputFiles()), start_month, end_month):
             check_layout(plain, path)
             frames.append(align_layout(plain))
     if not frames:

@@ -50,6 +50,23 @@ def read_weather_replies(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_weather_files(spark: SparkSession, folder: str, loaded_at: dt.datetime) -> DataFrame:
+    """Replies landed as one JSON file each, anywhere below ``folder``, in the form of ``read_weather_replies``.
+
+    A file's path stands for its fetch id, so of two files that give a day the one whose
+    path sorts last wins.  The files don't tell the window asked for.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    return files.select(
+        F.col("_metadata.file_path").alias("fetch_id"),
+        F.lit(None).cast("date").alias("requested_start"),
+        F.lit(None).cast("date").alias("requested_end"),
+        instant(loaded_at).alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("value").alias("body"),
+    )
+
+
 def _parsed(replies: DataFrame) -> DataFrame:
     parsed = F.from_json(F.col("body"), REPLY_BODY_SCHEMA, {"mode": "PERMISSIVE"})
     return replies.withColumn("_parsed", parsed).withColumn(
