@@ -70,23 +70,33 @@ def test_merges_equal_batch_rebuild_with_restated_file(spark, scratch_dir):
     same_rows(store.hourly_demand_patterns(), rollups.hourly_demand_patterns(batch_fact(spark, current), dates))
 
 
-def test_a_stopped_merge_is_finished_by_recover(spark, scratch_dir, monkeypatch):
-    zones = stage_zones(zone_seed(spark))
-    store = IncrementalFact(spark, os.path.join(scratch_dir, "store"), zones, AS_OF)
+def test_a_stopped_merge_changes_nothing_and_can_run_again(spark, scratch_dir, monkeypatch):
+    store = IncrementalFact(spark, os.path.join(scratch_dir, "store"), stage_zones(zone_seed(spark)), AS_OF)
     v1 = files_v1()
-    store.merge(raw_trips(spark, [r for r in v1 if r["filename"] == JAN]))
+    january, february = ([r for r in v1 if r["filename"] == name] for name in (JAN, FEB))
+    store.merge(raw_trips(spark, january))
+
+    def stop(*_):
+        raise RuntimeError("stopped before the log record")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(IncrementalFact, "_publish", stop)
+        with pytest.raises(RuntimeError):
+            store.merge(raw_trips(spark, february))
+    same_rows(store.fact(), batch_fact(spark, january))
+    store.merge(raw_trips(spark, february))
+    same_rows(store.fact(), batch_fact(spark, v1))
 
-    def stop(merge_id):
-        raise RuntimeError("stopped after staging")
 
-    original = IncrementalFact._apply
-    monkeypatch.setattr(IncrementalFact, "_apply", lambda self, merge_id: stop(merge_id))
-    with pytest.raises(RuntimeError):
-        store.merge(raw_trips(spark, [r for r in v1 if r["filename"] == FEB]))
-    monkeypatch.setattr(IncrementalFact, "_apply", original)
-    assert len(store.recover()) == 1
-    same_rows(store.fact(), batch_fact(spark, v1))
-    assert store.recover() == []
+def test_a_merge_writes_one_file_per_small_day(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "store")
+    days = [dt.datetime(2025, 1, day, 8) for day in range(1, 11)]
+    rows = [
+        trip(filename=JAN, tpep_pickup_datetime=d, tpep_dropoff_datetime=d + dt.timedelta(minutes=n)) for d in days for n in range(1, 9)
+    ]
+    IncrementalFact(spark, root, stage_zones(zone_seed(spark)), AS_OF).merge(raw_trips(spark, rows).repartition(8))
+    files = [f for _, _, names in os.walk(f"{root}/fact") for f in names if f.endswith(".parquet")]
+    assert len(files) == len(days)
 
 
 def land(spark, rows, folder):

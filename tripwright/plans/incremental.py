@@ -10,7 +10,7 @@ State under ``root``:
   by pickup day;
 * ``daily_zone_performance/`` and ``hourly_partials/``: the zone rollup and
   additive weekday-by-hour sums, partitioned by pickup day;
-* ``_merges/``: a log of merges whose outputs are fully staged.
+* ``_merges/``: a log of finished merges, with the partitions each one rewrote.
 
 A merge of files ``F`` recomputes only the trip keys those files touch: keys of
 the new valid rows and keys of the rows ``F`` previously delivered.  Twins share
@@ -22,12 +22,11 @@ comes first, and a trip whose only source was a replaced file disappears.  Only
 pickup days holding a touched trip are rewritten, and their rollup rows with
 them, so a late record rewrites one day, not its month.
 
-The merge is two-phase: every output is first written to ``_staging/<id>/`` with
-a manifest of the partitions it touches, and the merge is logged; then the
-touched partitions of the live tables are replaced by their staged copies (an
-empty one where a partition has no rows left).  A stop before the log entry leaves the state
-untouched; a stop after it is finished by ``recover()``, which re-applies the
-staged partitions (idempotent).  Merging the same files again changes nothing.
+Each merge writes its partitions once, to folders of its own (``fact/merge=<id>/...``), and
+one record in the log makes all of them current; readers take each partition from the last
+logged merge that rewrote it.  A merge that stops before its record changes nothing and can
+be run again.  Folders of superseded partitions stay for readers that still use them.
+Merging the same files again changes nothing.
 """
 
 from __future__ import annotations
@@ -37,11 +36,11 @@ import hashlib
 import json
 import os
 import uuid
-from urllib.parse import unquote
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,21 +56,23 @@ from tripwright.sources.sinks import path_exists
 FILE_KEY = "_file_key"
 DAY = "pickup_day"
 
+MERGE = "merge"
+
 # Stored tables and their partition columns.
-STORED_TABLES = (
-    ("fact", DAY),
-    ("kept", DAY),
-    ("daily_zone_performance", DAY),
-    ("hourly_partials", DAY),
-    ("candidates", DAY),
-    ("file_days", FILE_KEY),
-)
+STORED_TABLES = {
+    "fact": DAY,
+    "kept": DAY,
+    "daily_zone_performance": DAY,
+    "hourly_partials": DAY,
+    "candidates": DAY,
+    "file_days": FILE_KEY,
+}
 
 # The file index: which pickup days hold valid rows of each loaded file.
 FILE_DAYS_SCHEMA = T.StructType([T.StructField(DAY, T.StringType()), T.StructField(FILE_KEY, T.StringType())])
 
-MERGE_LOG_SCHEMA = "merge_id string, staged_at timestamp"
-MANIFEST_SCHEMA = "name string, part string, touched array<string>, schema_json string"
+# One record per merge: for each table, the partition values rewritten and the schema of the rows.
+LOG_SCHEMA = "number bigint, merge_id string, tables map<string, struct<touched: array<string>, columns: string>>"
 
 
 @dataclass
@@ -112,26 +113,45 @@ class IncrementalFact:
     def _path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
-    def _read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
-        path = self._path(name)
-        if path_exists(self.spark, path):
-            return self.spark.read.schema(schema).parquet(path)
-        return self.spark.createDataFrame([], schema)
+    def _merges(self) -> list[Row]:
+        """The finished merges, oldest first: a record per merge, with the days or files it rewrote."""
+        if not path_exists(self.spark, self._path("_merges")):
+            return []
+        return self.spark.read.schema(LOG_SCHEMA).json(self._path("_merges")).orderBy("number").collect()
+
+    def _stored(self, name: str, merges: list[Row]) -> DataFrame:
+        """The current rows of a table, with its partition column; only the folders in use are read."""
+        part = STORED_TABLES[name]
+        newest = {value: m.merge_id for m in merges for value in m.tables[name].touched}
+        rewritten = defaultdict(list)
+        for value, merge_id in newest.items():
+            rewritten[merge_id].append(value)
+        current = F.lit(False)
+        for merge_id, values in rewritten.items():
+            current |= (F.col(MERGE) == merge_id) & F.col(part).isin(values)
+        schema = T.StructType.fromJson(json.loads(merges[-1].tables[name].columns)).add(MERGE, T.StringType())
+        return self.spark.read.schema(schema).parquet(self._path(name)).where(current).drop(MERGE)
+
+    def _table(self, name: str) -> DataFrame:
+        merges = self._merges()
+        if not merges:
+            raise FileNotFoundError(f"no finished merge under {self.root}")
+        return self._stored(name, merges).drop(DAY)
 
     def fact(self) -> DataFrame:
         """The stored fact (without its partition column)."""
-        return self.spark.read.parquet(self._path("fact")).drop(DAY)
+        return self._table("fact")
 
     def daily_zone_performance(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("daily_zone_performance")).drop(DAY)
+        return self._table("daily_zone_performance")
 
     def kept_trips(self) -> DataFrame:
         """The de-duplicated trips (one per trip id, with source file and staged columns)."""
-        return self.spark.read.parquet(self._path("kept")).drop(DAY)
+        return self._table("kept")
 
     def hourly_demand_patterns(self) -> DataFrame:
         """Weekday-by-hour demand over calendar days, from the stored per-day partial sums."""
-        return hourly_from_partials(self.spark.read.parquet(self._path("hourly_partials")).drop(DAY))
+        return hourly_from_partials(self._table("hourly_partials"))
 
     # -- merge -------------------------------------------------------------------
     def merge(self, raw_files: DataFrame, file_names: Iterable[str] = ()) -> MergeResult:
@@ -140,10 +160,20 @@ class IncrementalFact:
         The rows of a file replace all that it delivered before.  ``file_names`` names
         files that may have no rows left, so that their earlier rows go too.
         """
-        self.recover()
         ensure_checkpoint_dir(self.spark)
-        merge_id = uuid.uuid4().hex
-        staging_dir = self._path("_staging", merge_id)
+        merges, merge_id = self._merges(), uuid.uuid4().hex
+
+        def before(name: str, schema: T.StructType) -> DataFrame:
+            return self._stored(name, merges) if merges else self.spark.createDataFrame([], schema)
+
+        def write(name: str, rows: DataFrame) -> DataFrame:
+            """Write the rewritten partitions, few files each, and return them as stored."""
+            part, path = STORED_TABLES[name], self._path(name, f"{MERGE}={merge_id}")
+            rows.hint("rebalance", part).write.partitionBy(part).parquet(path)
+            columns[name] = rows.schema.json()
+            return self.spark.read.schema(rows.schema).parquet(path)
+
+        columns: dict[str, str] = {}
 
         staged_new = staging.stage_trips(raw_files)
         # One value per file of this merge: bounded by the files landed, not by trips.
@@ -157,12 +187,12 @@ class IncrementalFact:
         )
 
         # Days holding rows of these files, before and after: from the file index and the new rows.
-        file_days = self._read_or_empty("file_days", FILE_DAYS_SCHEMA)
+        file_days = before("file_days", FILE_DAYS_SCHEMA)
         old_days = file_days.filter(F.col(FILE_KEY).isin(touched_files)).select(DAY)
         cand_days = sorted(r[DAY] for r in old_days.unionByName(valid_new.select(DAY)).distinct().collect())
 
         # Twins share the pickup time, so every candidate of a touched key lies on these days.
-        candidates = self._read_or_empty("candidates", valid_new.schema).filter(F.col(DAY).isin(cand_days))
+        candidates = before("candidates", valid_new.schema).filter(F.col(DAY).isin(cand_days))
         from_files = F.col(FILE_KEY).isin(touched_files)
         previous, others = candidates.filter(from_files), candidates.filter(~from_files)
         touched_keys = (
@@ -178,115 +208,33 @@ class IncrementalFact:
         touched_days = sorted(r[DAY] for r in touched_keys.select(_day("pickup_at").alias(DAY)).distinct().collect())
         day_filter = F.col(DAY).isin(touched_days)
 
-        # Phase 1: stage every output for the touched partitions only.
-        old_fact = self._read_or_empty("fact", self._fact_schema(new_rows)).filter(day_filter)
-        fact_out = old_fact.join(touched_ids, "trip_id", "left_anti").unionByName(new_rows.withColumn(DAY, _day()))
-        fact_out.write.mode("overwrite").partitionBy(DAY).parquet(os.path.join(staging_dir, "fact"))
-        old_kept = self._read_or_empty("kept", self._fact_schema(kept_new)).filter(day_filter)
-        kept_out = old_kept.join(touched_ids, "trip_id", "left_anti").unionByName(
-            kept_new.withColumn(DAY, _day("pickup_at"))
-        )
-        kept_out.write.mode("overwrite").partitionBy(DAY).parquet(os.path.join(staging_dir, "kept"))
-        staged_fact = self.spark.read.schema(fact_out.schema).parquet(os.path.join(staging_dir, "fact")).drop(DAY)
-        rollup = rollups.daily_zone_performance(staged_fact, build_dim_zones(self.zones))
-        rollup.withColumn(DAY, _day()).write.mode("overwrite").partitionBy(DAY).parquet(
-            os.path.join(staging_dir, "daily_zone_performance")
-        )
-        partials = hourly_partials(staged_fact, self.dates)
-        partials.withColumn(DAY, _day()).write.mode("overwrite").partitionBy(DAY).parquet(
-            os.path.join(staging_dir, "hourly_partials")
+        # Write every touched partition once.
+        old_fact = before("fact", self._with_day(new_rows)).filter(day_filter)
+        fact = write(
+            "fact", old_fact.join(touched_ids, "trip_id", "left_anti").unionByName(new_rows.withColumn(DAY, _day()))
+        ).drop(DAY)
+        old_kept = before("kept", self._with_day(kept_new)).filter(day_filter)
+        write(
+            "kept",
+            old_kept.join(touched_ids, "trip_id", "left_anti").unionByName(kept_new.withColumn(DAY, _day("pickup_at"))),
         )
-        cand_out = others.unionByName(valid_new)
-        cand_out.write.mode("overwrite").partitionBy(DAY).parquet(os.path.join(staging_dir, "candidates"))
-        index_out = valid_new.select(DAY, FILE_KEY).distinct()
-        index_out.write.mode("overwrite").partitionBy(FILE_KEY).parquet(os.path.join(staging_dir, "file_days"))
-
-        touched = {
-            "fact": touched_days,
-            "kept": touched_days,
-            "daily_zone_performance": touched_days,
-            "hourly_partials": touched_days,
-            "candidates": cand_days,
-            "file_days": touched_files,
-        }
-        schemas = {
-            "fact": new_rows.schema.json(),
-            "kept": kept_new.schema.json(),
-            "daily_zone_performance": rollup.schema.json(),
-            "hourly_partials": partials.schema.json(),
-            "candidates": valid_new.drop(DAY).schema.json(),
-            "file_days": index_out.drop(FILE_KEY).schema.json(),
-        }
-        self._write_manifest(staging_dir, touched, schemas)
-        self._log("staged", merge_id)
-
-        # Phase 2: apply.
-        self._apply(merge_id)
+        rollup = rollups.daily_zone_performance(fact, build_dim_zones(self.zones))
+        write("daily_zone_performance", rollup.withColumn(DAY, _day()))
+        write("hourly_partials", hourly_partials(fact, self.dates).withColumn(DAY, _day()))
+        write("candidates", others.unionByName(valid_new))
+        write("file_days", valid_new.select(DAY, FILE_KEY).distinct())
+
+        rewritten = dict.fromkeys(STORED_TABLES, touched_days) | {"candidates": cand_days, "file_days": touched_files}
+        self._publish(merge_id, len(merges), {name: (rewritten[name], columns[name]) for name in STORED_TABLES})
         return MergeResult(merge_id, len(touched_files), touched_keys.count(), touched_days)
 
-    def _fact_schema(self, fact_rows: DataFrame) -> T.StructType:
-        return fact_rows.withColumn(DAY, F.lit("")).schema
+    def _with_day(self, rows: DataFrame) -> T.StructType:
+        return rows.withColumn(DAY, F.lit("")).schema
 
-    def _log(self, which: str, merge_id: str) -> None:
-        record = self.spark.createDataFrame([(merge_id, dt.datetime.now(dt.timezone.utc))], MERGE_LOG_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self._path("_merges", which))
-
-    def _merge_ids(self, which: str) -> set[str]:
-        path = self._path("_merges", which)
-        if not path_exists(self.spark, path):
-            return set()
-        log = self.spark.read.schema(MERGE_LOG_SCHEMA).json(path)
-        return {r.merge_id for r in log.select("merge_id").collect()}
-
-    def _write_manifest(self, staging_dir: str, touched: dict[str, list[str]], schemas: dict[str, str]) -> None:
-        rows = [(name, part, touched[name], schemas[name]) for name, part in STORED_TABLES]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(
-            os.path.join(staging_dir, "_manifest")
-        )
-
-    def _partition_values(self, folder: str, part: str) -> set[str]:
-        """Partition values present under ``folder``, from the directory listing."""
-        if not path_exists(self.spark, folder):
-            return set()
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        prefix = f"{part}="
-        names = [status.getPath().getName() for status in fs.listStatus(path)]
-        return {unquote(n[len(prefix):]) for n in names if n.startswith(prefix)}
-
-    def _apply(self, merge_id: str) -> None:
-        """Replace every touched partition of the live tables by its staged copy.
-
-        Partitions with staged rows are replaced in one dynamic-overwrite job per
-        table; touched partitions left without rows are overwritten with an empty
-        file.  Re-applying the same merge gives the same tables.
-        """
-        staging_dir = self._path("_staging", merge_id)
-        manifest = self.spark.read.schema(MANIFEST_SCHEMA).json(os.path.join(staging_dir, "_manifest")).collect()
-        for entry in manifest:
-            schema = T.StructType.fromJson(json.loads(entry.schema_json))
-            src, live = os.path.join(staging_dir, entry.name), self._path(entry.name)
-            present = self._partition_values(src, entry.part)
-            if present:
-                staged = self.spark.read.schema(schema.add(entry.part, T.StringType())).parquet(src)
-                (
-                    staged.write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy(entry.part)
-                    .parquet(live)
-                )
-            empty = self.spark.createDataFrame([], T.StructType.fromJson(json.loads(entry.schema_json)))
-            for value in sorted(set(entry.touched) - present):
-                empty.write.mode("overwrite").parquet(os.path.join(live, f"{entry.part}={value}"))
-        self._log("applied", merge_id)
-
-    def recover(self) -> list[str]:
-        """Finish merges that were staged but not applied (after a stop); returns their ids."""
-        pending = sorted(self._merge_ids("staged") - self._merge_ids("applied"))
-        for merge_id in pending:
-            self._apply(merge_id)
-        return pending
+    def _publish(self, merge_id: str, number: int, tables: dict[str, tuple[list[str], str]]) -> None:
+        """Make a merge's partitions current, all at once."""
+        record = self.spark.createDataFrame([(number, merge_id, tables)], LOG_SCHEMA)
+        record.coalesce(1).write.mode("append").json(self._path("_merges"))
 
 
 def hourly_partials(fct: DataFrame, dates: DataFrame) -> DataFrame:

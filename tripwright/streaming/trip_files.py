@@ -142,5 +142,4 @@ def maintain(
         if paths:
             store.merge(*whole_deliveries(spark, paths))
 
-    store.recover()
     _run(landed_files(spark, landing_dir, max_files_per_trigger), handle, checkpoint)
