@@ -78,6 +78,18 @@ def test_shards_are_balanced_and_gapless(spark):
     assert shard_documents(df.limit(0), 5).count() == 0
 
 
+def test_equal_texts_that_fit_in_a_shard_share_one(spark):
+    # Pairs, a group of 90 of a shard's 100 rows, and one of 250 rows, which no shard can hold.
+    texts = [f"pair {i // 2}" for i in range(100)] + ["ninety"] * 90 + ["many"] * 250 + [f"single {i}" for i in range(60)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shards, rows = defaultdict(set), Counter()
+    for r in shard_documents(df, 5).collect():
+        shards[texts[r.doc_id]].add(r.shard)
+        rows[r.shard] += 1
+    assert {t for t, s in shards.items() if len(s) > 1} == {"many"}
+    assert sum(rows.values()) == len(texts) and max(rows.values()) < 120
+
+
 def test_block_slots_are_a_permutation(spark):
     from pyspark.sql import functions as F
 

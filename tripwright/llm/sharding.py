@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripwright.session import new_run_folder
 
 BUNDLES = 8192  # small groups are packed in so many bundles
-LARGE = 64  # a group over 1/LARGE of a shard, in any measure, is packed on its own, in parts
+LARGE = 64  # a group over 1/LARGE of a shard, in any measure, is packed on its own and numbered in parts
 
 
 def place_items(items: np.ndarray, shards: int) -> np.ndarray:
@@ -29,9 +29,9 @@ def place_items(items: np.ndarray, shards: int) -> np.ndarray:
 def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     """Give each document a shard and a place in it; shards get near-equal bytes, and tokens and rows follow.
 
-    Documents with equal texts stay together unless they fill more than a small part of
-    a shard; then they are split by a hash of doc_id.  The driver sees only sums of a
-    bounded number of bundles.
+    Documents with equal texts stay together if they fit in a shard, that is, if they have
+    at most a shard's even share of each measure.  Larger groups are split by a hash of
+    doc_id.  The driver sees only sums of a bounded number of bundles.
 
     Takes doc_id and text; returns one row per input row: doc_id, size (UTF-8 bytes, and
     8 for the id), n_words, text_crc32, shard, slot (from 0, gapless in each shard).  A
@@ -51,19 +51,23 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     measured = spark.read.schema(measured.schema).parquet(folder)
 
     measures = [F.sum("size"), F.sum("n_words"), F.count("*")]
-    total = np.maximum([x or 0 for x in measured.agg(*measures).first()], 1).astype(float)
+    total = np.maximum([x or 0 for x in measured.agg(*measures).first()], 1)
     sums = measured.groupBy("group").agg(*(m.alias(f"m{i}") for i, m in enumerate(measures)))
     share = F.greatest(*(F.col(f"m{i}") / F.lit(float(t)) for i, t in enumerate(total))) * shards * LARGE
     # At most three groups for each LARGE-th of a shard are that large, which bounds this table.
-    large = sums.select("group", F.ceil(share).alias("parts")).where("parts > 1")
+    fits = F.greatest(*(F.col(f"m{i}") - F.lit(-(-int(t) // shards)) for i, t in enumerate(total))) <= 0
+    large = sums.select("group", F.ceil(share).alias("parts"), fits.alias("fits")).where("parts > 1")
     split = measured.join(F.broadcast(large), "group", "left")
     part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("doc_id", "size"), "parts"))
     item = F.when(part.isNull(), F.pmod("group", F.lit(BUNDLES))).otherwise(F.xxhash64("group", part))
-    split = split.withColumn("item", item)
+    # Parts of a group that fits are numbered apart, so that no task has all its rows, but go to one shard.
+    split = split.withColumn("item", item).withColumn("whole", F.when(F.col("fits"), F.col("group")).otherwise(item))
 
-    items = split.groupBy("item").agg(*(m.alias(f"m{i}") for i, m in enumerate(measures))).orderBy("item").toPandas()
-    vectors = items[["m0", "m1", "m2"]].to_numpy(float) / total
-    items["shard"] = place_items(vectors * [2, 1, 1], shards) if len(items) else 0
+    sizes = [m.alias(f"m{i}") for i, m in enumerate(measures)]
+    items = split.groupBy("whole", "item").agg(*sizes).orderBy("whole", "item").toPandas()
+    wholes = items.groupby("whole")[["m0", "m1", "m2"]].sum()
+    shard = place_items(wholes.to_numpy(float) / total * [2, 1, 1], shards)
+    items["shard"] = shard[wholes.index.get_indexer(items["whole"])]
     items["first_slot"] = items.groupby("shard")["m2"].cumsum() - items["m2"]
     rows = [tuple(map(int, r)) for r in items[["item", "shard", "first_slot"]].to_numpy()]
     places = spark.createDataFrame(rows, "item long, shard int, first_slot long")
