@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.llm.decontamination import find_leaks
@@ -26,13 +26,39 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return judge_quality(docs, field).where("kept").select(docs.columns)
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A key that only rows with equal doc_id and text share; it sorts by doc_id, rows without one last."""
+    return F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"), F.xxhash64(*docs.columns).alias("row")
+    )
+
+
+def one_row_each(keyed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Leave one row of ``keyed`` for each key in ``repeated``; only rows with these keys are grouped.
+
+    Both have the column key; ``repeated`` is a stored table without repeats.
+    """
+    if repeated.isEmpty():
+        return keyed
+    once = keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    return keyed.join(repeated, "key", "left_anti").unionByName(once)
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates.
+    """Keep one row of each group of near duplicates, the one with the smallest doc_id.
 
-    Rows that share that doc_id, and rows without one, stay.
+    Among rows that share that doc_id, the text's hash decides.  A row without a doc_id
+    is kept only if its whole group has none.  Texts without words are in no group.
     """
-    others = near_duplicates(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("key", row_key(docs))
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
+    keys = groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("key"))
+    keys = keys.agg(F.first("component_id").alias("kept"), F.count("*").alias("rows")).where("key != kept or rows > 1")
+    folder = new_run_folder(spark, "near_copies")
+    keys.select("key", (F.col("key") == F.col("kept")).alias("kept")).write.parquet(folder)
+    keys = spark.read.parquet(folder)
+    kept = keyed.join(keys.where("not kept").select("key"), "key", "left_anti")
+    return one_row_each(kept, keys.where("kept").select("key")).select(docs.columns)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

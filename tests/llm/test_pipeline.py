@@ -24,6 +24,22 @@ def test_stages_take_rows_without_ids_or_texts_and_repeated_rows(spark):
     rows = [(None, second, 1), (1, first, 1), (1, first, 1), (2, first, 1), (3, None, None), (4, "", 1)]
     docs = spark.createDataFrame([(i, text, "web", n) for i, text, n in rows], "doc_id long, text string, source string, copies int")
     ids = lambda df: [r.doc_id for r in df.orderBy("doc_id").collect()]
-    assert ids(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")) == [None, 1, 1, 3, 4]
+    assert ids(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")) == [None, 1, 3, 4]
     mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
     assert mixed.columns == docs.columns and set(ids(mixed)) == {None, 1, 2}
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    words = lambda letter, last: " ".join([*(f"{letter}{i}" for i in range(60)), last])
+    rows = [
+        (1, words("a", "x")), (1, words("a", "y")), (2, words("a", "z")),  # near copies that share the smallest id
+        (5, words("b", "x")), (7, words("b", "y")), (7, words("c", "x")),  # an id that a near copy and a text of its own share
+        (None, words("d", "x")), (None, words("d", "x")), (None, words("d", "y")),  # near copies without any id
+        (None, words("e", "x")), (9, words("e", "x")), (9, words("e", "x")),
+        (None, None), (None, None), (3, ""), (3, ""),  # no words, so in no group
+    ]
+    docs = spark.createDataFrame([(*r, "web") for r in rows], "doc_id long, text string, source string").repartition(4)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    found = sorted((text[0], doc_id or 0) for doc_id, text, _ in kept if text)
+    assert found == [("a", 1), ("b", 5), ("c", 7), ("d", 0), ("e", 9)]
+    assert sum(not r.text for r in kept) == 4

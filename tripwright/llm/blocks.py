@@ -55,13 +55,17 @@ def write_blocks(
 ) -> tuple[DataFrame, int]:
     """Store ``docs`` (columns doc_id, text) as blocks; returns them and the bits that number the buckets.
 
-    A block's rows stand in ascending doc_id order, null ids last.
+    A block's rows stand in ascending doc_id order, null ids last.  A doc_id can be a
+    struct, which is ordered by its fields in turn.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", block_bytes):
-                part = part.take(pa.compute.sort_indices(part, [("doc_id", "ascending")]))
+                ids = part.column("doc_id")
+                fields = ids.flatten() if pa.types.is_struct(ids.type) else [ids]
+                order = [(str(i), "ascending") for i in range(len(fields))]
+                part = part.take(pa.compute.sort_indices(pa.table(fields, [name for name, _ in order]), order))
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                     out.write_batch(part)
