@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.llm.decontamination import find_leaks
-from tripwright.llm.mixing import mix_sources
+from tripwright.llm.mixing import mix_sources, word_ranges
 from tripwright.llm.ngram_join import near_duplicates
 from tripwright.llm.quality_rules import judge_quality, train_line_field
 from tripwright.llm.tokens import token_positions, write_token_files
@@ -36,12 +36,12 @@ def row_key(docs: DataFrame) -> Column:
 def one_row_each(keyed: DataFrame, repeated: DataFrame) -> DataFrame:
     """Leave one row of ``keyed`` for each key in ``repeated``; only rows with these keys are grouped.
 
-    Both have the column key; ``repeated`` is a stored table without repeats.
+    Both have the column _key; ``repeated`` is a stored table without repeats.
     """
     if repeated.isEmpty():
         return keyed
-    once = keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"])
-    return keyed.join(repeated, "key", "left_anti").unionByName(once)
+    once = keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return keyed.join(repeated, "_key", "left_anti").unionByName(once)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,15 +50,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     Among rows that share that doc_id, the text's hash decides.  A row without a doc_id
     is kept only if its whole group has none.  Texts without words are in no group.
     """
-    keyed = docs.withColumn("key", row_key(docs))
-    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
-    keys = groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("key"))
-    keys = keys.agg(F.first("component_id").alias("kept"), F.count("*").alias("rows")).where("key != kept or rows > 1")
+    keyed = docs.withColumn("_key", row_key(docs))
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    keys = groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("_key"))
+    keys = keys.agg(F.first("component_id").alias("kept"), F.count("*").alias("rows")).where("_key != kept or rows > 1")
     folder = new_run_folder(spark, "near_copies")
-    keys.select("key", (F.col("key") == F.col("kept")).alias("kept")).write.parquet(folder)
+    keys.select("_key", (F.col("_key") == F.col("kept")).alias("kept")).write.parquet(folder)
     keys = spark.read.parquet(folder)
-    kept = keyed.join(keys.where("not kept").select("key"), "key", "left_anti")
-    return one_row_each(kept, keys.where("kept").select("key")).select(docs.columns)
+    kept = keyed.join(keys.where("not kept").select("_key"), "_key", "left_anti")
+    return one_row_each(kept, keys.where("kept").select("_key")).select(docs.columns)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,19 +68,24 @@ def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources meet their target weights.
+    """Repeat or leave out parts of documents so that sources meet their target weights.
 
-    A document stands in the mix as often as the block in which it begins is drawn.  One
-    without words is left out; one without a doc_id takes part like any other.
+    Returns one row for each range of a document's words in a drawn block, with the
+    document's other columns.  A document without words is left out; one without a
+    doc_id takes part like any other.
     """
     documents, slots = mix_sources(docs)
-    drawn = slots.groupBy("source", "block").count()
-    begins = documents.select("doc_id", "text_hash", "source", F.col("first_block").alias("block"))
-    same = begins.source.eqNullSafe(drawn.source) & (begins.block == drawn.block)
-    copies = begins.join(drawn, same).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    copies = copies.agg(F.max("count").alias("_copies"))
-    mixed = docs.join(copies, docs.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(docs.text) == F.col("_hash")))
-    return mixed.withColumn("_copy", F.explode(F.expr("sequence(1, _copies)"))).select(docs.columns)
+    key = lambda text_hash: F.struct("doc_id", F.col("source").cast("string").alias("source"), text_hash.alias("hash")).alias("_key")
+    own = key(F.col("text_hash"))
+    drawn = slots.select(F.explode("pieces").alias("piece")).select("piece.row", "piece.offset", "piece.words")
+    drawn = drawn.join(documents.select("row", own), "row")
+    drawn = drawn.groupBy("_key").agg(F.collect_list(F.struct("offset", "words")).alias("_ranges"))
+    # Rows that are equal in all of the key have their ranges in one list, so one of them takes all.
+    folder = new_run_folder(spark, "repeated_rows")
+    documents.where("size > 0").groupBy(own).count().where("count > 1").select("_key").write.parquet(folder)
+    keyed = one_row_each(docs.withColumn("_key", key(F.xxhash64("text"))), spark.read.parquet(folder))
+    mixed = keyed.join(drawn, "_key").withColumn("text", F.explode(word_ranges(F.col("text"), F.col("_ranges"))))
+    return mixed.select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
+from collections import Counter
 
 import corpus_pipeline
+from tripwright.llm.mixing import mix_sources
 
 
 def test_stages_narrow_the_documents_and_end_in_token_positions(spark):
@@ -43,3 +46,29 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     found = sorted((text[0], doc_id or 0) for doc_id, text, _ in kept if text)
     assert found == [("a", 1), ("b", 5), ("c", 7), ("d", 0), ("e", 9)]
     assert sum(not r.text for r in kept) == 4
+
+
+def test_the_mix_holds_the_drawn_words_of_long_documents(spark):
+    rnd = random.Random(5)
+    text = lambda i, n: "  " + "".join(f"w{i}.{k}" + rnd.choice([" ", "\n", " \t"]) for k in range(n))
+    rows = [(i, text(i, 9000), "long") for i in range(5)] + [(10 + i, text(10 + i, 150), "short") for i in range(300)]
+    rows += [(None, text(900, 400), None), (7, text(901, 700), "short"), (7, text(901, 700), "short")]
+    rows[-1] = rows[-2]  # a row that stands in the table twice
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    documents, slots = mix_sources(docs)
+    target = {r.source: r.target for r in documents.collect()}
+    place = {r.row: (r.doc_id, r.text_hash) for r in documents.collect()}
+    drawn = Counter((place[p.row], p.offset, p.words) for s in slots.collect() for p in s.pieces)
+    mixed, words, found = corpus_pipeline.mix_to_weights(spark, docs, "").collect(), Counter(), Counter()
+    whole = {(i, t.split()[0].split(".")[0]): t for i, t, _ in rows}
+    for r in mixed:
+        own = r.text.split()
+        name, offset = own[0].split(".")
+        assert r.text in whole[r.doc_id, name]
+        words[r.source] += len(own)
+        found[r.doc_id, int(offset), len(own)] += 1
+    expected = Counter()
+    for ((doc_id, _), offset, n), times in drawn.items():
+        expected[doc_id, offset, n] += times
+    assert found == expected
+    assert all(abs(words[s] - target[s]) < 0.02 * target[s] + 1 for s in target)

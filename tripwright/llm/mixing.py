@@ -66,7 +66,8 @@ def mix_sources(
     documents: row (a number of its own for each input row), doc_id, source, text_hash,
     size (words), source_size, target (of its source), first_block.
     slots: source, slot, shard, block and pieces, the documents' words in the drawn
-    block (row, words).  A document's words are drawn ``most`` times, rounded up, at most.
+    block in their order: place (in the block), row, offset (in the document, from 0) and
+    words (their number).  A document's words are drawn ``most`` times, rounded up, at most.
 
     A null or empty text has no words and is in no slot.  A null source is a source.
     Sources of few words have shorter blocks, so that they too come near their target.
@@ -104,8 +105,12 @@ def mix_sources(
     pieces = placed.where("size > 0").withColumn(
         "block", F.explode(F.expr("sequence(first_block, (start + size - 1) div length)"))
     )
-    words = F.expr("least(start + size, (block + 1) * length) - greatest(start, block * length)")
-    blocks = pieces.groupBy("name", "source", "block", "blocks", "draws").agg(F.collect_list(F.struct("row", words.alias("words"))).alias("pieces"))
+    begin = F.expr("greatest(start, block * length)")
+    words = F.expr("least(start + size, (block + 1) * length)") - begin
+    piece = F.struct(
+        (begin - F.col("block") * F.col("length")).alias("place"), "row", (begin - F.col("start")).alias("offset"), words.alias("words")
+    )
+    blocks = pieces.groupBy("name", "source", "block", "blocks", "draws").agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
     first = slot_of_block(F.col("block"), F.col("blocks"), F.xxhash64("name"))
     slots = blocks.withColumn("first", first).where("first < draws").withColumn(
         "slot", F.explode(F.expr("sequence(first, draws - 1, blocks)"))
@@ -115,6 +120,19 @@ def mix_sources(
     return documents, slots.select("source", "slot", shard, "block", "pieces")
 
 
+def word_ranges(text: Column, ranges: Column) -> Column:
+    """The texts of ``ranges`` (structs with offset and words) of a text's words, with the white space after them.
+
+    The text is cut into words once, whatever the number of ranges.
+    """
+    words = F.regexp_extract_all(text, F.lit(r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
+
+    def cut(found: Column) -> Column:
+        return F.transform(ranges, lambda r: F.array_join(F.slice(found, (r["offset"] + 1).cast("int"), r["words"].cast("int")), ""))
+
+    return F.transform(F.array(words), cut)[0]
+
+
 def mixed_documents(spark, data_dir: str) -> DataFrame:
     """How many words the mix takes of every document, beside its source's size and target."""
     documents, slots = mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"))
