@@ -79,3 +79,17 @@ def test_held_out_documents_are_scored_right(spark):
     held = [(r.score > 0.5) == (r.doc_id % 4 != 0) for r in got if r.held_out and r.doc_id > 4]
     assert len(held) > 20 and np.mean(held) > 0.9
     assert {r.score for r in score_quality(df, labels.limit(0)).collect()} == {0.5}
+
+
+def test_the_line_field_learns_from_the_end_of_long_documents(spark):
+    from tripwright.llm.quality_rules import train_line_field
+
+    # Made-up pages whose boilerplate begins after many lines of plain text.
+    head = "\n".join(f"the river ran past mill number {i} and on to the sea" for i in range(80))
+    tail = "\n".join(f"CLICK HERE {i} !!!" for i in range(60))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(6)], "doc_id long, quality int")
+    fields = []
+    for end in ("", "\n" + tail):
+        rows = [(i, head + (end if i % 2 == 0 else "")) for i in range(6)]
+        fields.append(train_line_field(spark.createDataFrame(rows, "doc_id long, text string"), labels))
+    assert abs(fields[0].weights - fields[1].weights).max() > 0.01

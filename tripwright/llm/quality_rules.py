@@ -19,7 +19,6 @@ from tripwright.llm.line_stats import DIGIT, LOWER, SHOUT, STOP, SYMBOL, UPPER,
 from tripwright.llm.texts import Texts, slices
 
 TRAINING_DOCUMENTS = 2000  # labelled documents that the field learns from, at most
-TRAINING_LINES = 60  # lines of each that it learns from
 BATCH_BYTES = 2 << 20
 
 # What the field starts from, for want of labels: the weight of each line feature towards boilerplate.
@@ -49,7 +48,7 @@ def line_features(stats: LineStats) -> np.ndarray:
 
 
 def train_line_field(docs: DataFrame, labels: DataFrame) -> LineField:
-    """Learn from at most ``TRAINING_DOCUMENTS`` labelled documents, chosen by a hash of their id."""
+    """Learn from all lines of at most ``TRAINING_DOCUMENTS`` labelled documents, chosen by a hash of their id."""
     chosen = labels.where("quality is not null").select("doc_id", "quality")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "quality").limit(TRAINING_DOCUMENTS)
 
@@ -58,7 +57,7 @@ def train_line_field(docs: DataFrame, labels: DataFrame) -> LineField:
             for part in slices(batch, "text", BATCH_BYTES):
                 stats = LineStats(Texts.of(part.column("text")))
                 rows = line_features(stats)
-                cut = [rows[a : min(b, a + TRAINING_LINES)].reshape(-1) for a, b in zip(stats.first_line, stats.first_line[1:])]
+                cut = [rows[a:b].reshape(-1) for a, b in zip(stats.first_line, stats.first_line[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("quality"), pa.array(cut, pa.list_(pa.float64()))],
                     ["doc_id", "quality", "lines"],
