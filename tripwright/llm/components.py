@@ -42,5 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if new == mark:
             break
         mark = new
+    else:
+        raise RuntimeError("components are still changing after 99 rounds")
     roots = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

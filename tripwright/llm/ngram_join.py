@@ -6,10 +6,15 @@
 2. The others are put together by their rarest shingles: of two linked sets, each has a
    shared shingle among the first few in any common order.  Documents that such
    shingles connect form a family; links exist only inside families.
-3. A family is split into bands of set sizes and these into tiles of a few hundred
-   sets.  Linked sets lie in one band or in neighbouring ones.  In a tile, bitmaps of
-   hashed shingles bound the overlap of two sets from above by counting bits, and only
-   sets that pass are intersected as sorted arrays.
+3. A family of a few hundred sets is one tile.  A larger one is split into bands of set
+   sizes and these into tiles, each with the family's first set beside its own.  In a tile,
+   bitmaps of hashed shingles bound the overlap of two sets from above by counting bits,
+   and only sets that pass are intersected as sorted arrays.
+4. A large family that is not yet one group goes on: its tiles are compared with those of
+   the same and the neighbouring band, but for pairs of sets already in its largest group.
+
+Families, tiles and groups are worked out on row numbers and sizes.  A set itself travels
+only to the tiles that compare it.
 """
 
 from __future__ import annotations
@@ -87,13 +92,16 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 75) -> Data
         values, ends = shingle_sets(Texts.of(batch.column("text")), length)
         level = B.frequency(values, bits, row["answers"])
         common = np.diff(np.concatenate([[0], np.cumsum(level > 0)])[ends])
-        size = np.diff(ends)
+        size, seen = np.diff(ends), set()
         keys, sets, rarest = ([None] * len(size) for _ in range(3))
         for i in np.flatnonzero((size > 0) & (common >= needed(size, percent))):
             own, often = values[ends[i] : ends[i + 1]], level[ends[i] : ends[i + 1]]
-            first = np.lexsort((own, often))[: size[i] - needed(size[i], percent) + 1]
             keys[i] = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
-            sets[i] = own.tobytes()
+            if keys[i] in seen:
+                continue
+            seen.add(keys[i])
+            first = np.lexsort((own, often))[: size[i] - needed(size[i], percent) + 1]
+            sets[i] = own[often > 0].tobytes()  # the others are in no other set
             rarest[i] = own[first[often[first] > 0]].view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(keys, pa.binary()), pa.array(sets, pa.binary()), pa.array(rarest, pa.list_(pa.int64()))],
@@ -103,19 +111,15 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 75) -> Data
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_shingles long, key binary, shingles binary, rarest array<long>"
     counted = blocks.join(B.count_hashes(blocks, bits, shingles), "block", "left")
-    folder = new_run_folder(spark, "shingle_sets")
-    counted.mapInArrow(B.each_block(candidates), schema).write.parquet(folder)
-    rows = spark.read.schema(schema).parquet(folder)
-
-    # Equal sets are one node; copies meet again at the end.
-    sets = rows.where("key is not null").groupBy("key").agg(
-        F.min_by(F.struct("n_shingles", "shingles", "rarest"), F.xxhash64("key")).alias("s")
-    )
-    sets = _stored(sets.select("key", "s.*"), "distinct_sets")
-    nodes = connected_components(_links(sets, percent))
-    keyed = rows.where("key is not null").select("doc_id", "n_shingles", "key")
-    grouped = keyed.join(nodes.withColumnRenamed("node", "key"), "key", "left")
-    grouped = grouped.select("doc_id", "n_shingles", F.coalesce("component", "key").alias("part"))
+    rows = counted.mapInArrow(B.each_block(candidates), schema)
+    rows = _stored(rows.select(F.monotonically_increasing_id().alias("row"), "*"), "shingle_sets")
+
+    # Equal sets are one node, named by the first row that has it; copies meet again at the end.
+    sets = rows.where("shingles is not null").groupBy("key").agg(F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles"))
+    sets = _stored(sets, "distinct_sets")
+    nodes = _groups(rows, sets, percent).withColumnRenamed("node", "row")
+    parts = sets.join(nodes, "row", "left").select("key", F.coalesce("component", "row").alias("part"))
+    grouped = rows.where("key is not null").select("doc_id", "n_shingles", "key").join(parts, "key").drop("key")
     least = grouped.groupBy("part").agg(F.min("doc_id").alias("component_id"))
     alone = rows.where("key is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return grouped.join(least, "part").drop("part").union(alone)
@@ -127,50 +131,62 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between distinct sets that connect what all links connect."""
-    rare = sets.select("key", F.explode("rarest").alias("shingle"))
-    first = rare.groupBy("shingle").agg(F.min("key").alias("a"), F.max("key").alias("last")).where("a != last")
-    near = rare.join(first.drop("last"), "shingle").where("a != key").select("a", F.col("key").alias("b")).distinct()
-    family = connected_components(near).withColumnRenamed("node", "key")
-
-    # Compare every set with its family's first one; what links to it needs no comparison with its like.
-    members = sets.drop("rarest").join(family, "key")
-    hubs = members.where("key = component").select("component", F.col("shingles").alias("hub"))
-
-    def to_hub(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            close = []
-            for own, hub in zip(batch.column("shingles"), batch.column("hub"), strict=True):
-                own, hub = _set(own.as_py()), _set(hub.as_py())
-                close.append(linked(_shared(own, hub), len(own), len(hub), percent))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(close, pa.bool_())], [*batch.schema.names[:-1], "close"])
-
-    columns = members.join(hubs, "component").select("component", "key", "n_shingles", "shingles", "hub")
-    schema = "component binary, key binary, n_shingles long, shingles binary, close boolean"
-    members = _stored(columns.mapInArrow(to_hub, schema), "family_members")
-    to_hubs = members.where("close and key != component").select(F.col("component").alias("a"), F.col("key").alias("b"))
-
-    def compare(table: pa.Table) -> pa.Table:
-        return _compare_tile(table, percent)
-
-    tiles = _tiles(members, percent).groupBy("tile").applyInArrow(compare, "a binary, b binary")
-    return to_hubs.union(tiles)
+def _groups(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The groups of linked sets: node, component.  Sets without a link are left out."""
+    rare = rows.join(sets.select("row"), "row", "left_semi").select("row", F.explode("rarest").alias("shingle"))
+    first = rare.groupBy("shingle").agg(F.min("row").alias("a"), F.max("row").alias("last")).where("a != last")
+    near = rare.join(first.drop("last"), "shingle").where("a != row").select("a", F.col("row").alias("b")).distinct()
+    family = connected_components(near).select(F.col("node").alias("row"), F.col("component").alias("family"))
+    sizes = family.groupBy("family").agg(F.count("*").alias("members"))
+    band = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100.0 / percent)) + 1e-9)
+    members = sets.select("row", "n_shingles").join(family, "row").join(sizes, "family")
+    members = _stored(members.withColumn("band", F.when(F.col("members") > TILE, band).otherwise(-1)), "families")
+
+    def compare(places: DataFrame) -> DataFrame:
+        tiles = rows.where("shingles is not null").select("row", "shingles").join(places, "row").groupBy("tile")
+        return tiles.applyInArrow(lambda tile: _compare_tile(tile, percent), "a long, b long")
+
+    links = _stored(compare(_own_tiles(members)), "links")
+    groups = connected_components(links)
+    grouped = members.where(F.col("members") > TILE).join(groups.withColumnRenamed("node", "row"), "row", "left")
+    grouped = grouped.withColumn("part_of", F.coalesce("component", "row")).drop("component")
+    largest = grouped.groupBy("family", "part_of").count().groupBy("family")
+    largest = largest.agg(F.max(F.struct("count", "part_of"))["part_of"].alias("largest"), F.count("*").alias("groups"))
+    still_open = grouped.join(largest.where("groups > 1"), "family").withColumn("close", F.expr("part_of = largest"))
+    still_open = _stored(still_open.select("row", "n_shingles", "family", "band", "close"), "open_families")
+    if still_open.isEmpty():
+        return groups
+    return connected_components(links.union(compare(_paired_tiles(still_open))))
+
+
+def _cells(members: DataFrame, *cell: str) -> tuple[DataFrame, DataFrame]:
+    """Deal the members of each cell into parts of about ``TILE``; returns them, and each cell's number of parts."""
+    cells = members.groupBy(*cell).agg(F.ceil(F.count("*") / TILE).alias("parts"))
+    return members.join(cells, list(cell)).withColumn("part", F.pmod(F.xxhash64("row"), "parts")), cells
+
+
+def _own_tiles(members: DataFrame) -> DataFrame:
+    """Put each set in one tile with others of its family and size band, beside the family's first set."""
+    placed, cells = _cells(members, "family", "band")
+    hubs = members.where("row = family").select("row", "n_shingles", "family")
+    parts = cells.where("band >= 0").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    names = ["row", "n_shingles", "family", "band", "part"]
+    tiles = placed.select(names).union(parts.join(hubs, "family").select(names))
+    yes, no = F.lit(True), F.lit(False)
+    return tiles.select(
+        "row", "n_shingles", F.xxhash64("family", "band", "part").alias("tile"), yes.alias("first"), yes.alias("twin"), no.alias("close")
+    )
 
 
-def _tiles(members: DataFrame, percent: int) -> DataFrame:
+def _paired_tiles(members: DataFrame) -> DataFrame:
     """Send each set to the tiles that compare it with sets of its own and the next size band.
 
-    A pair is compared in one tile.  Sets close to the family's hub meet only the others.
+    A pair is compared in one tile.  Sets in the family's largest group meet only the others.
     """
-    band = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100.0 / percent)) + 1e-9)
-    placed = members.withColumn("band", band)
-    cell = ["component", "band", "close"]
-    cells = placed.groupBy(*cell).agg(F.ceil(F.count("*") / TILE).alias("parts"))
-    mine = placed.join(cells, cell).withColumn("part", F.pmod(F.xxhash64("key"), "parts"))
-    # Pairs of cells that can hold a link: the same or the next band, not both close to the hub.
-    left, right = (cells.select("component", *(F.col(c).alias(f"{c}_{s}") for c in ("band", "close", "parts"))) for s in "lr")
-    pairs = left.join(right, "component").where(
+    placed, cells = _cells(members, "family", "band", "close")
+    # Pairs of cells that can hold a link: the same or the next band, not both in the largest group.
+    left, right = (cells.select("family", *(F.col(c).alias(f"{c}_{s}") for c in ("band", "close", "parts"))) for s in "lr")
+    pairs = left.join(right, "family").where(
         "band_r between band_l and band_l + 1 and not (close_l and close_r)"
         " and (band_l != band_r or close_l <= close_r)"
     )
@@ -179,19 +195,15 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
     grid = grid.withColumn("part_r", parts).where(
         "band_l != band_r or close_l != close_r or part_l <= part_r"
     )
-    names = ["component", "band_l", "close_l", "part_l", "band_r", "close_r", "part_r"]
+    names = ["family", "band_l", "close_l", "part_l", "band_r", "close_r", "part_r"]
     grid = grid.select(*names, F.xxhash64(*names).alias("tile"))
     twin = F.expr("band_l = band_r and close_l = close_r and part_l = part_r")
     sides = [
-        grid.select("component", "tile", *(F.col(f"{c}_{s}").alias(c) for c in ("band", "close", "part")), F.lit(s == "l").alias("first"), twin.alias("twin"))
+        grid.select("family", "tile", *(F.col(f"{c}_{s}").alias(c) for c in ("band", "close", "part")), F.lit(s == "l").alias("first"), twin.alias("twin"))
         for s in "lr"
     ]
     where = sides[0].union(sides[1].where("not twin"))
-    return mine.join(where, ["component", "band", "close", "part"]).select("tile", "first", "twin", "close", "key", "shingles")
-
-
-def _set(raw: bytes) -> np.ndarray:
-    return np.frombuffer(raw, np.uint64)
+    return placed.join(where, ["family", "band", "close", "part"]).select("row", "n_shingles", "tile", "first", "twin", "close")
 
 
 def _shared(a: np.ndarray, b: np.ndarray) -> int:
@@ -203,14 +215,14 @@ def _shared(a: np.ndarray, b: np.ndarray) -> int:
 
 def _compare_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Links that connect a tile's sets as all its links do, without those inside a known group."""
-    keys, sets = tile["key"].to_pylist(), [_set(s) for s in tile["shingles"].to_pylist()]
-    size = np.array([len(s) for s in sets])
-    width = 1 << max(8, int(2 * size.max()).bit_length())  # bits of a signature
+    rows, sets = tile["row"].to_numpy(), [np.frombuffer(s, np.uint64) for s in tile["shingles"].to_pylist()]
+    size, held = tile["n_shingles"].to_numpy(), np.array([len(s) for s in sets])
+    width = 1 << max(8, int(2 * held.max()).bit_length())  # bits of a signature
     signs = np.zeros((len(sets), width // 64), np.uint64)
     for sign, own in zip(signs, sets, strict=True):
         np.bitwise_or.at(sign, (own % np.uint64(width) // np.uint64(64)).astype(np.int64), np.uint64(1) << own % np.uint64(64))
     close = tile["close"].to_numpy().astype(bool)
-    group = np.where(close, -1, np.arange(len(sets)))  # those close to the hub are one group already
+    group = np.where(close, -1, np.arange(len(sets)))  # those close to each other are one group already
     first, twin = tile["first"].to_numpy().astype(bool), tile["twin"][0].as_py()
     links = []
     for i in np.flatnonzero(first):
@@ -218,14 +230,14 @@ def _compare_tile(tile: pa.Table, percent: int) -> pa.Table:
         others = others[group[others] != group[i]]
         # A bit that only one of the two has stands for a shingle that the other lacks.
         most = np.minimum(
-            size[i] - np.bitwise_count(signs[i] & ~signs[others]).sum(axis=1, dtype=np.int64),
-            size[others] - np.bitwise_count(signs[others] & ~signs[i]).sum(axis=1, dtype=np.int64),
+            held[i] - np.bitwise_count(signs[i] & ~signs[others]).sum(axis=1, dtype=np.int64),
+            held[others] - np.bitwise_count(signs[others] & ~signs[i]).sum(axis=1, dtype=np.int64),
         )
         for j in others[linked(most, size[i], size[others], percent)]:
             if group[i] != group[j] and linked(_shared(sets[i], sets[j]), size[i], size[j], percent):
-                links.append((keys[i], keys[j]))
+                links.append((rows[i], rows[j]))
                 group[group == group[j]] = group[i]
-    return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
 def near_duplicate_groups(spark, data_dir: str) -> DataFrame:
