@@ -120,7 +120,8 @@ def test_join_fanout_and_coverage_of_all_four_lookups(spark):
     trips = [(1, at(1, 8), 10, 20), (1, at(1, 9), 10, 30), (2, at(2, 8), 10, 10), (2, at(3, 8), None, 20)]
     rows = [(v, t, t, pickup, dropoff, 5.0) for v, t, pickup, dropoff in trips]
     schema = "vendor_id int, pickup_at timestamp_ntz, dropoff_at timestamp_ntz, pickup_location_id int, dropoff_location_id int, total_amount double"
-    left = audits.trip_join_keys(spark.createDataFrame(rows + rows[:1], schema))  # the repeated row is one trip
+    lookup = spark.createDataFrame([(10,), (30,), (None,), (None,)], "location_id int")
+    left = audits.trip_join_keys(spark.createDataFrame(rows + rows[:1], schema), lookup)  # the repeated row is one trip
     zones = spark.createDataFrame([(10,), (10,), (10,), (20,), (None,), (None,)], "zone int")
     weather = spark.createDataFrame([(dt.date(2025, 1, d),) for d in (1, 1, 3)], "day date")
     dates = spark.createDataFrame([(dt.date(2025, 1, d),) for d in (1, 1, 2)], "day date")
@@ -136,6 +137,22 @@ def test_join_fanout_and_coverage_of_all_four_lookups(spark):
     }
 
 
+def test_a_repeated_zone_id_counts_in_the_fact(spark, small_dir, scratch_dir):
+    for name in ("trip_records", "trip_records_legacy", "weather_replies"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{scratch_dir}/{name}.parquet")
+    zones = spark.read.parquet(f"{small_dir}/zone_lookup.parquet")
+    again = zones.where("LocationID in (161, 236)")
+    zones.union(again).union(again.where("LocationID = 161")).write.parquet(f"{scratch_dir}/zone_lookup.parquet")
+    fct = jobs.fct_trips(spark, scratch_dir)
+    rollup = jobs.daily_zone_performance(spark, scratch_dir).agg({"trip_count": "sum"}).first()[0]
+    rows = fct.count()
+    assert rows > jobs.deduplicate_trips(spark, scratch_dir).count()
+    differ = [(rows, rollup)] if rows != rollup else []
+    assert [tuple(r) for r in jobs.reconcile_zone_rollup(spark, scratch_dir).collect()] == differ
+    lost = jobs.join_coverage_audit(spark, scratch_dir).where("join_name = 'calendar_day'").agg({"lost_rows": "sum"}).first()[0]
+    assert lost == fct.join(jobs.dim_dates(spark, scratch_dir), fct.pickup_date == F.col("date_day"), "left_anti").count()
+
+
 def test_join_audits_read_each_trip_file_once(spark, small_dir):
     for job in (jobs.join_fanout_audit, jobs.join_coverage_audit):
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import raw_trips, trip, zone_seed
 from tripwright.operators import dedup, dimensions, enrich, facts, rollups, staging, validation
-from tripwright.plans.incremental import IncrementalFact
+from tripwright.plans.incremental import LOG_SCHEMA, IncrementalFact
 from tripwright.sources.zones import stage_zones
 from tripwright.streaming import trip_files
 
@@ -183,3 +183,21 @@ def test_parts_of_a_month_add_up_over_batches(spark, scratch_dir):
         raw_trips(spark, rows[3:]).coalesce(1).write.mode("append").parquet(f"{landing}/jan")
     assert trip_files.raw_table(spark, raw).count() == 6
     same_rows(store.fact(), batch_fact(spark, rows))
+
+
+def test_a_store_with_a_thousand_merges_is_read_and_merged(spark, scratch_dir):
+    root, zones = os.path.join(scratch_dir, "store"), stage_zones(zone_seed(spark))
+    store = IncrementalFact(spark, root, zones, AS_OF)
+    store.merge(raw_trips(spark, files_v1()))
+    log = spark.read.schema(LOG_SCHEMA).json(f"{root}/_merges")
+    # Each further merge rewrote one made-up day or file and left it empty.
+    numbers = spark.range(1, 1001, numPartitions=1).withColumnRenamed("id", "later")
+    touched = lambda _, table: table.withField("touched", F.array(F.concat(F.lit("gone-"), F.col("later").cast("string"))))
+    more = numbers.join(log.where("number = 0")).select(
+        F.col("later").alias("number"), F.concat(F.lit("m"), "later").alias("merge_id"), F.transform_values("tables", touched).alias("tables")
+    )
+    more.write.mode("append").json(f"{root}/_merges")
+    same_rows(store.fact(), batch_fact(spark, files_v1()))
+    late = [trip(filename=MAR, total_amount=55.0)]
+    store.merge(raw_trips(spark, late))
+    same_rows(store.fact(), batch_fact(spark, files_v1() + late))

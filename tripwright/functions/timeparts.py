@@ -27,6 +27,18 @@ def second_index(ts: Column) -> Column:
     return hour_index(ts) * F.lit(3600) + F.minute(ts) * F.lit(60) + F.second(ts)
 
 
+def microsecond_index(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to ``ts`` (wall clock)."""
+    minutes = hour_index(ts) * F.lit(60) + F.minute(ts)
+    return minutes * F.lit(60_000_000) + (F.extract(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint")
+
+
+def ntz_of_microseconds(index: Column) -> Column:
+    """The ``timestamp_ntz`` with the given :func:`microsecond_index`."""
+    seconds = (index.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return ntz_midnight(dt.date(1970, 1, 1)) + F.make_dt_interval(secs=seconds)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Second boundaries crossed from ``start`` to ``end`` (negative if reversed)."""
     return second_index(end) - second_index(start)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwright.operators.dedup import TRIP_KEY
 from tripwright.plans.warehouse import BuildParams, TripWarehouse, WarehouseInputs
 from tripwright.session import tune_session
 from tripwright.sources.zones import check_zone_keys
@@ -225,6 +224,46 @@ def weather_demand_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reports().weather_demand_correlation(warehouse(spark, data_dir).daily_weather_trip_summary)
 
 
+def revenue_with_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reports().revenue_with_subtotals(warehouse(spark, data_dir).fct_trips)
+
+
+def cabs_in_use_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripwright.operators.fleet import cabs_in_use_hourly as run
+
+    return run(warehouse(spark, data_dir).fct_trips)
+
+
+def zone_flow_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripwright.operators.fleet import zone_flow_share as run
+
+    wh = warehouse(spark, data_dir)
+    return run(wh.fct_trips, wh.dim_zones)
+
+
+def zone_demand_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripwright.operators.demand_levels import loaded_months, zone_demand_levels as run
+
+    wh = warehouse(spark, data_dir)
+    return run(wh.fct_trips, loaded_months(wh.raw_trips))
+
+
+def quote_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripwright.operators.quotes import quote_trips as run
+
+    return run(warehouse(spark, data_dir, store_kept_trips=True).fct_trips)
+
+
+def release_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tripwright.operators.release import release_trip_groups as run
+
+    return run(warehouse(spark, data_dir).fct_trips)
+
+
+def weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather_source.weather_history(warehouse(spark, data_dir).weather_replies)
+
+
 # -- approximate statistics --------------------------------------------------------
 def approx_duration_quantiles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     from tripwright.operators.approx import approx_duration_quantiles_by_hour as run
@@ -292,10 +331,8 @@ def negative_amount_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_zone_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact has one trip per distinct key of the valid rows, so those are counted instead of building it twice."""
-    wh = warehouse(spark, data_dir)
-    trips = wh.validated_trips.select(*TRIP_KEY).distinct()
-    return _data_tests().reconcile_zone_rollup(trips, wh.daily_zone_performance)
+    wh = warehouse(spark, data_dir, store_kept_trips=True)
+    return _data_tests().reconcile_zone_rollup(wh.fct_trips, wh.daily_zone_performance)
 
 
 def conflicting_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,7 +358,7 @@ def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         weather_day=(weather_source.reply_day_rows(wh.weather_replies), "observation_date"),
         calendar_day=(wh.dim_dates, "date_day"),
     )
-    return a.join_fanout(a.trip_join_keys(wh.validated_trips), lookups)
+    return a.join_fanout(a.trip_join_keys(wh.validated_trips, wh.stg_zones), lookups)
 
 
 def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,7 +369,7 @@ def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         weather_day=(wh.stg_weather, "observation_date"),
         calendar_day=(wh.dim_dates, "date_day"),
     )
-    return a.join_coverage(a.trip_join_keys(wh.validated_trips), lookups)
+    return a.join_coverage(a.trip_join_keys(wh.validated_trips, wh.stg_zones), lookups)
 
 
 def null_group_collapse_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,22 +26,33 @@ from tripwright.operators.joins import null_safe_join
 from tripwright.operators.staging import STAGED_COLUMNS
 
 
-def trip_join_keys(valid: DataFrame) -> DataFrame:
+def trip_join_keys(valid: DataFrame, zones: DataFrame) -> DataFrame:
     """The left side of the trips' four lookup joins: join_name, key_value and left_rows, from one pass.
 
     A kept trip is a distinct key of the valid rows, so nothing but the key is read.  The
-    weather join has one left row per pickup day.
+    weather join has one left row per pickup day.  The calendar join's left side is the
+    fact, which has a row more for each further row of ``zones`` (column location_id)
+    that a trip's zone ids match.
     """
     trips = valid.select(*TRIP_KEY).distinct()
     day = F.to_date("pickup_at")
     per_day = trips.groupBy("pickup_location_id", "dropoff_location_id", day.alias("day")).agg(F.count("*").alias("_n"))
+    repeated = zones.groupBy("location_id").agg(F.count("*").alias("_rows")).where("_rows > 1 and location_id is not null")
+    repeated = bounded_broadcast(repeated)
+    per_day = per_day.withColumn("_fact_rows", F.col("_n"))
+    for side in ("pickup_location_id", "dropoff_location_id"):
+        per_day = per_day.join(repeated.withColumnRenamed("location_id", side), side, "left")
+        per_day = per_day.withColumn("_fact_rows", F.col("_fact_rows") * F.coalesce("_rows", F.lit(1))).drop("_rows")
     keys = {
         "pickup_zone": "pickup_location_id", "dropoff_zone": "dropoff_location_id", "weather_day": "day", "calendar_day": "day",
     }
     key = F.explode(F.array(*(
-        F.struct(F.lit(name).alias("join_name"), key_text(F.col(c)).alias("key_value")) for name, c in keys.items()
+        F.struct(
+            F.lit(name).alias("join_name"), key_text(F.col(c)).alias("key_value"),
+            F.col("_fact_rows" if name == "calendar_day" else "_n").alias("_n"),
+        ) for name, c in keys.items()
     )))
-    rows = per_day.select("_n", key.alias("_k")).groupBy("_k.join_name", "_k.key_value").agg(F.sum("_n").alias("left_rows"))
+    rows = per_day.select(key.alias("_k")).groupBy("_k.join_name", "_k.key_value").agg(F.sum("_k._n").alias("left_rows"))
     return rows.withColumn("left_rows", F.when(F.col("join_name") == "weather_day", 1).otherwise(F.col("left_rows")))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripwright.functions.money import SUM_TYPE, money_mean, money_sum
 from tripwright.functions.timeparts import month_start
 from tripwright.operators.broadcast import bounded_broadcast
+from tripwright.operators.dedup import TRIP_KEY
 from tripwright.operators.staging import STAGED_MONEY
 
 
@@ -275,6 +276,50 @@ def trip_duration_histogram(fct: DataFrame, width: int = 5) -> DataFrame:
     return counts.withColumn("share", F.col("trip_count") / total.cast("double"))
 
 
+def revenue_with_subtotals(fct: DataFrame) -> DataFrame:
+    """Trips and revenue by pickup month, borough and payment type, with every subtotal and the grand total.
+
+    ``grouped_by`` names the columns a row is grouped by, so a NULL borough stays apart
+    from a subtotal.  The eight groupings are made from the finest one, not from the trips.
+    """
+    keys = ["pickup_month", "pickup_borough", "payment_type_description"]
+    trips = fct.withColumn("pickup_month", month_start(F.col("pickup_date")))
+    finest = trips.groupBy(*keys).agg(F.count("*").alias("_n"), money_sum(F.col("total_amount")).alias("_revenue"))
+    names = F.concat_ws(",", *(F.when(F.grouping(k) == 0, F.lit(k)) for k in keys))
+    totals = finest.cube(*keys).agg(
+        names.alias("grouped_by"), F.sum("_n").alias("trip_count"), money_sum(F.col("_revenue")).alias("total_revenue")
+    )
+    grouped_by = F.when(F.col("grouped_by") == "", "all").otherwise(F.col("grouped_by")).alias("grouped_by")
+    return totals.select(grouped_by, *keys, "trip_count", "total_revenue")
+
+
+def net_revenue_monthly(fct: DataFrame, staged: DataFrame) -> DataFrame:
+    """Revenue per pickup month without the charges that a negative record took back.
+
+    A staged row with a negative total reverses the trip that agrees in the other five
+    key columns and has the opposite total.  Trips and reversals of the same charge meet
+    in one aggregation over that key, where NULLs match.
+    """
+    key = [c for c in TRIP_KEY if c != "total_amount"]
+    total = F.col("total_amount").cast(SUM_TYPE)
+    trips = fct.select(*key, total.alias("amount"), F.lit(1).alias("trip"), F.lit(0).alias("taken_back"))
+    back = staged.where("total_amount < 0").select(*key, (-total).cast(SUM_TYPE).alias("amount"), F.lit(0), F.lit(1))
+    charges = trips.union(back).groupBy(*key, "amount").agg(F.sum("trip").alias("trips"), F.max("taken_back").alias("taken_back"))
+    both, alone = F.expr("taken_back = 1 and trips > 0"), F.expr("taken_back = 1 and trips = 0")
+    paid = (F.col("amount") * F.col("trips")).cast(SUM_TYPE)
+    sums = charges.groupBy(month_start(F.to_date("pickup_at")).alias("pickup_month")).agg(
+        money_sum(paid).alias("gross_revenue"),
+        F.sum(F.when(both, F.col("trips")).otherwise(0)).alias("reversed_trips"),
+        money_sum(F.when(both, paid).otherwise(0)).alias("reversed_revenue"),
+        F.count_if(alone).alias("unmatched_reversals"),
+        money_sum(F.when(alone, -F.col("amount")).otherwise(0)).alias("unmatched_amount"),
+    )
+    net = (F.col("gross_revenue") - F.col("reversed_revenue")).cast(SUM_TYPE).alias("net_revenue")
+    return sums.select(
+        "pickup_month", "gross_revenue", "reversed_trips", "reversed_revenue", net, "unmatched_reversals", "unmatched_amount"
+    )
+
+
 # -- over the mart rollups -------------------------------------------------------
 def demand_heatmap(hourly: DataFrame) -> DataFrame:
     """Weekday rows by 24 hour columns of trip counts, empty slots 0."""

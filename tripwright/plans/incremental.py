@@ -36,7 +36,6 @@ import hashlib
 import json
 import os
 import uuid
-from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -123,12 +122,8 @@ class IncrementalFact:
         """The current rows of a table, with its partition column; only the folders in use are read."""
         part = STORED_TABLES[name]
         newest = {value: m.merge_id for m in merges for value in m.tables[name].touched}
-        rewritten = defaultdict(list)
-        for value, merge_id in newest.items():
-            rewritten[merge_id].append(value)
-        current = F.lit(False)
-        for merge_id, values in rewritten.items():
-            current |= (F.col(MERGE) == merge_id) & F.col(part).isin(values)
+        # One list, however many merges: a condition per merge would nest too deep to be planned.
+        current = F.concat(F.col(MERGE), F.lit("/"), F.col(part)).isin([f"{merge_id}/{value}" for value, merge_id in newest.items()])
         schema = T.StructType.fromJson(json.loads(merges[-1].tables[name].columns)).add(MERGE, T.StringType())
         return self.spark.read.schema(schema).parquet(self._path(name)).where(current).drop(MERGE)
 

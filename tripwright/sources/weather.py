@@ -186,3 +186,26 @@ def weather_reply_conflicts(replies: DataFrame) -> DataFrame:
             F.col("winning_fetch_id").cast("bigint"),
         )
     )
+
+
+def weather_history(replies: DataFrame) -> DataFrame:
+    """Every version of each day's weather with the time in which it was current.
+
+    A version starts with a good reply that changes one of the five measures (NULL equal
+    to NULL) and lasts until the next change; the last one has no ``known_until``.  Of
+    replies fetched at the same instant, only the one with the largest id ever counts.
+    """
+    order = F.struct("fetch_id", "position")
+    last = F.max_by(F.struct("fetch_id", *MEASURES), order).alias("reply")
+    fetched = reply_day_rows(replies).groupBy("observation_date", "fetched_at").agg(last)
+    values = F.struct(*(F.col(f"reply.{m}").alias(m) for m in MEASURES))
+    fetched = fetched.select("observation_date", F.col("fetched_at").alias("known_from"), "reply.fetch_id", values.alias("values"))
+    by_time = Window.partitionBy("observation_date").orderBy("known_from")
+    changes = fetched.withColumn("before", F.lag("values").over(by_time)).where("not (values <=> before)")
+    return changes.select(
+        F.col("observation_date").cast("date").alias("observation_date"),
+        "known_from",
+        F.lead("known_from").over(by_time).alias("known_until"),
+        "fetch_id",
+        *(F.col(f"values.{m}").cast("double").alias(m) for m in MEASURES),
+    )
