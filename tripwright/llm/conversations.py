@@ -129,7 +129,7 @@ def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
 _EDITS = pa.schema([
     ("conv_id", pa.int64()), ("edit", pa.string()), ("turn", pa.int64()), ("fault", pa.string()),
     ("old_role", pa.string()), ("role", pa.string()), ("text", pa.string()),
-])  # fmt: off
+])
 
 
 def repair_conversations(rows: DataFrame) -> DataFrame:
