@@ -49,3 +49,19 @@ def test_documents_with_items_are_found_and_others_left(spark, monkeypatch):
     assert len(rows) == len(docs) and all(r.item_id == "x" for r in rows)
     assert {(r.doc_id, leak.item_id) for r in rows for leak in r.leaks} == leaks
     assert find_leaks(df, spark.createDataFrame([], "item_id long, text string")).where("size(leaks) > 0").count() == 0
+
+
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    from tripwright.llm import decontamination
+
+    rnd = random.Random(5)
+    items = [(i, " ".join(words(rnd, rnd.randint(6, 50)))) for i in range(80)]
+    quoted = [(i, " ".join(t.split()[: rnd.randint(4, 50)] + words(rnd, 30))) for i, t in items]  # many only in part
+    df = spark.createDataFrame(quoted, "doc_id long, text string")
+    items = spark.createDataFrame(items, "item_id long, text string")
+    found = []
+    for size in (4 << 20, 1000):
+        monkeypatch.setattr(decontamination, "INDEX_BYTES", size)
+        found.append({(r.doc_id, leak.item_id): leak.score for r in find_leaks(df, items).collect() for leak in r.leaks})
+    assert found[0].keys() == found[1].keys() and 20 < len(found[0])
+    assert all(abs(found[0][k] - found[1][k]) < 1e-9 for k in found[0])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,22 +15,47 @@ K1, LENGTH_SHARE = 1.2, 0.75
 BLOCK = 32  # postings that share one upper bound
 
 
+@dataclass
+class ItemStatistics:
+    """What BM25 needs to know of all items, however many indexes they are spread over.
+
+    ``holders`` has the number of items that hold each word; ``words`` has the words'
+    hashes in ascending order, those of one index at least.
+    """
+
+    items: int
+    mean_words: float
+    most_words: int
+    words: np.ndarray
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Texts) -> ItemStatistics:
+        pairs = np.unique(np.stack([texts.word_hashes(), texts.text_of_word.astype(np.uint64)], axis=1), axis=0)
+        sizes = texts.n_words
+        return cls(len(texts), float(sizes.mean()), int(sizes.max()), *np.unique(pairs[:, 0], return_counts=True))
+
+
 class ItemIndex:
     """Postings of each word: the items that hold it, with the part of their own score that it gives.
 
     An item's score is divided by what its own text would score, so 1 means that all its
-    words were found, and one threshold serves items of any length.
+    words were found, and one threshold serves items of any length.  If ``texts`` are only
+    a part of the items, ``known`` has the statistics of all.
     """
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: list[str], known: ItemStatistics | None = None):
         items = Texts.of(pc.utf8_lower(pa.array(texts, pa.string())))
+        known = known or ItemStatistics.of(items)
         words, self.n_words = items.word_hashes(), items.n_words
         pairs = np.stack([words, items.text_of_word.astype(np.uint64)], axis=1)
         pairs, counts = np.unique(pairs, axis=0, return_counts=True)
         self.vocabulary, term, holders = np.unique(pairs[:, 0], return_inverse=True, return_counts=True)
         item = pairs[:, 1].astype(np.int64)
-        rarity = np.log1p((len(items) - holders + 0.5) / (holders + 0.5))
-        relative = 1 - LENGTH_SHARE + LENGTH_SHARE * self.n_words / max(1.0, self.n_words.mean())
+        self.most_words = known.most_words
+        everywhere = known.holders[np.searchsorted(known.words, self.vocabulary)]
+        rarity = np.log1p((known.items - everywhere + 0.5) / (everywhere + 0.5))
+        relative = 1 - LENGTH_SHARE + LENGTH_SHARE * self.n_words / max(1.0, known.mean_words)
         weight = rarity[term] * counts * (K1 + 1) / (counts + K1 * relative[item])
         weight /= np.bincount(item, weight, len(items))[item]
         order = np.lexsort((item, term))

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.llm.bm25 import ItemIndex
+from tripwright.llm.bm25 import ItemIndex, ItemStatistics
 from tripwright.llm.texts import Texts, slices, window_hashes
 
 INDEX_BYTES = 4 << 20  # item text that an index holds; more items take more passes
@@ -48,6 +48,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     of the three-word runs of its question and of its answer (its last quarter) must be
     in the passage.  Case doesn't matter.
 
+    Items fill as many indexes as their text needs, each a pass over the documents.  How rare
+    a word is, and how long items are, is counted over all of them, so scores are the same.
+
     ``items`` has item_id and text; items without words are ignored, equal ones are all
     found.  A leak has item_id, score, question and answer (the overlaps), in order of
     item_id.  A null or empty text has no leaks.  A column leaks of the input is replaced.
@@ -55,21 +58,40 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     docs = docs.withColumn("leaks", F.array().cast(_LEAK))
     items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna()
     parts = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // INDEX_BYTES)
-    for part in range(parts):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        some = sorted((r.item_id, r.text) for r in some if r.text.encode().split())
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(parts, 1))))
+    words = items.mapInArrow(_item_words, "part long, n_words long, words array<long>")
+    n_items, total, most = words.agg(F.count("*"), F.sum("n_words"), F.max("n_words")).first()
+    # How many of all items hold a word, for the words of each part.
+    holders = words.select("part", F.explode("words").alias("word")).groupBy("word")
+    holders = holders.agg(F.count("*").alias("holders"), F.collect_set("part").alias("parts"))
+    for part in range(parts if n_items else 0):
+        some = sorted((r.item_id, r.text) for r in items.where(F.col("part") == part).collect() if r.text.encode().split())
         if some:
-            docs = docs.mapInArrow(_search([i for i, _ in some], [t for _, t in some]), docs.schema)
+            found = holders.where(F.array_contains("parts", F.lit(part).cast("long"))).select("word", "holders").toPandas()
+            hashes = found["word"].to_numpy(np.int64).view(np.uint64)
+            order = np.argsort(hashes)
+            known = ItemStatistics(n_items, total / n_items, most, hashes[order], found["holders"].to_numpy()[order])
+            docs = docs.mapInArrow(_search([i for i, _ in some], [t for _, t in some], known), docs.schema)
     return docs
 
 
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of words and the distinct words' hashes of each item that has any."""
+    for batch in batches:
+        texts = _folded(batch.column("text"))
+        words, full = texts.word_hashes(), texts.n_words > 0
+        own = [np.unique(words[a:b]).view(np.int64) for a, b in zip(texts.first_word, texts.first_word[1:])]
+        columns = [batch.column("part"), pa.array(texts.n_words), pa.array(own, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["part", "n_words", "words"]).filter(pa.array(full))
+
+
 def _folded(column: pa.Array) -> Texts:
     return Texts.of(pc.utf8_lower(column))
 
 
-def _search(ids: list[int], texts: list[str]):
+def _search(ids: list[int], texts: list[str], known: ItemStatistics):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, own = ItemIndex(texts), _folded(pa.array(texts, pa.string()))
+        index, own = ItemIndex(texts, known), _folded(pa.array(texts, pa.string()))
         words = own.word_hashes()
         items = [_Item(words[a:b]) for a, b in zip(own.first_word, own.first_word[1:])]
         for batch in batches:
@@ -90,7 +112,7 @@ def _leaks(texts: Texts, index: ItemIndex, items: list[_Item]) -> dict[int, dict
     """For each text with leaks, the items found in it with their best score and overlaps."""
     words = texts.word_hashes()
     term = index.terms(words)
-    step = int(index.n_words.max())
+    step = index.most_words
     # Passages start at every step-th word of a text.
     count = -(-texts.n_words // step)
     text = np.repeat(np.arange(len(texts)), count)

@@ -61,7 +61,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: str = "false") -
     measured = spark.read.schema(schema).parquet(folder).withColumn("held_out", F.coalesce(F.expr(held_out), F.lit(False)))
 
     known = measured.where("not held_out").join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
-    sample = known.orderBy(F.xxhash64("doc_id"), "features", "quality").limit(TRAINING_ROWS).select("features", "quality").toPandas()
+    # The rows with the smallest hashes.  A bound on the hash leaves about a tenth more than
+    # are taken, so that tasks send no others to be compared.
+    number = F.xxhash64("doc_id")
+    share = min(1.0, 1.1 * TRAINING_ROWS / max(known.count(), 1))
+    sample = known.where(number <= int(share * (2**64 - 1)) - 2**63 if share < 1 else F.lit(True))
+    sample = sample.orderBy(number, "features", "quality").limit(TRAINING_ROWS).select("features", "quality").toPandas()
     if len(sample):
         trees = BoostedTrees.fit(np.stack(sample["features"]), sample["quality"].to_numpy().astype(float))
     else:
