@@ -20,10 +20,24 @@ from tripwright.llm.tokens import token_positions, write_token_files
 from tripwright.session import new_run_folder
 
 
+READ = ("doc_id", "text", "source")  # the columns that stages work with
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Put all columns that no stage reads into one, so that none has the name of a column that a stage adds."""
+    others = [c for c in docs.columns if c not in READ]
+    return docs.select(*(c for c in READ if c in docs.columns), F.struct(*others).alias("others")) if others else docs
+
+
+def unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns as they were before :func:`packed`."""
+    return docs.select(*(F.col(c) if c in READ else F.col("others").getField(c).alias(c) for c in columns))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base limits or are mostly boilerplate."""
     field = train_line_field(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return judge_quality(docs, field).where("kept").select(docs.columns)
+    return unpacked(judge_quality(packed(docs), field).where("kept"), docs.columns)
 
 
 def row_key(docs: DataFrame) -> Column:
@@ -50,7 +64,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     Among rows that share that doc_id, the text's hash decides.  A row without a doc_id
     is kept only if its whole group has none.  Texts without words are in no group.
     """
-    keyed = docs.withColumn("_key", row_key(docs))
+    rows = packed(docs)
+    keyed = rows.withColumn("_key", row_key(rows))
     groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
     keys = groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("_key"))
     keys = keys.agg(F.first("component_id").alias("kept"), F.count("*").alias("rows")).where("_key != kept or rows > 1")
@@ -58,13 +73,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     keys.select("_key", (F.col("_key") == F.col("kept")).alias("kept")).write.parquet(folder)
     keys = spark.read.parquet(folder)
     kept = keyed.join(keys.where("not kept").select("_key"), "_key", "left_anti")
-    return one_row_each(kept, keys.where("kept").select("_key")).select(docs.columns)
+    return unpacked(one_row_each(kept, keys.where("kept").select("_key")), docs.columns)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    found = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where("size(leaks) = 0").select(docs.columns)
+    found = find_leaks(packed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return unpacked(found.where("size(leaks) = 0"), docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -83,9 +98,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     # Rows that are equal in all of the key have their ranges in one list, so one of them takes all.
     folder = new_run_folder(spark, "repeated_rows")
     documents.where("size > 0").groupBy(own).count().where("count > 1").select("_key").write.parquet(folder)
-    keyed = one_row_each(docs.withColumn("_key", key(F.xxhash64("text"))), spark.read.parquet(folder))
+    keyed = one_row_each(packed(docs).withColumn("_key", key(F.xxhash64("text"))), spark.read.parquet(folder))
     mixed = keyed.join(drawn, "_key").withColumn("text", F.explode(word_ranges(F.col("text"), F.col("_ranges"))))
-    return mixed.select(docs.columns)
+    return unpacked(mixed, docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
