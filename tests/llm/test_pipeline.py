@@ -72,3 +72,14 @@ def test_the_mix_holds_the_drawn_words_of_long_documents(spark):
         expected[doc_id, offset, n] += times
     assert found == expected
     assert all(abs(words[s] - target[s]) < 0.02 * target[s] + 1 for s in target)
+
+
+def test_columns_with_the_names_of_added_ones_keep_their_values(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "source").limit(60)
+    names = ["_key", "n_words", "kept", "leaks", "others", "_ranges", "row"]
+    docs = docs.select(docs.doc_id.alias("n_chars"), *(docs.doc_id.alias(n) for n in names), *docs.columns)
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        after = stage(spark, docs, small_dir)
+        rows = after.collect()
+        assert after.columns == docs.columns and rows, name
+        assert all(r[n] == r.doc_id for r in rows for n in names), name
