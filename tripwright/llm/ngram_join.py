@@ -28,10 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.llm import blocks as B
+from tripwright.operators.broadcast import bounded_broadcast
 from tripwright.operators.components import connected_components
 from tripwright.llm.texts import Texts, window_hashes
 from tripwright.session import new_run_folder
 
+PLACES = 250_000  # rows that say which set goes to which tile; up to so many are broadcast
 TILE = 512  # sets of one band that a tile compares at most, on either side
 
 
@@ -143,7 +145,7 @@ def _groups(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     members = _stored(members.withColumn("band", F.when(F.col("members") > TILE, band).otherwise(-1)), "families")
 
     def compare(places: DataFrame) -> DataFrame:
-        tiles = rows.where("shingles is not null").select("row", "shingles").join(places, "row").groupBy("tile")
+        tiles = rows.where("shingles is not null").select("row", "shingles").join(bounded_broadcast(places, PLACES), "row").groupBy("tile")
         return tiles.applyInArrow(lambda tile: _compare_tile(tile, percent), "a long, b long")
 
     links = _stored(compare(_own_tiles(members)), "links")
