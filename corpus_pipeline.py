@@ -17,9 +17,10 @@ from tripwright.llm.mixing import mix_sources, word_ranges
 from tripwright.llm.ngram_join import near_duplicates
 from tripwright.llm.quality_rules import judge_quality, train_line_field
 from tripwright.llm.tokens import token_positions, write_token_files
+from tripwright.operators.broadcast import bounded_broadcast
 from tripwright.session import new_run_folder
 
-
+KEYS = 250_000  # row keys that are broadcast; more are joined by a shuffle
 READ = ("doc_id", "text", "source")  # the columns that stages work with
 
 
@@ -54,6 +55,7 @@ def one_row_each(keyed: DataFrame, repeated: DataFrame) -> DataFrame:
     """
     if repeated.isEmpty():
         return keyed
+    repeated = bounded_broadcast(repeated, KEYS)
     once = keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
     return keyed.join(repeated, "_key", "left_anti").unionByName(once)
 
@@ -72,7 +74,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     folder = new_run_folder(spark, "near_copies")
     keys.select("_key", (F.col("_key") == F.col("kept")).alias("kept")).write.parquet(folder)
     keys = spark.read.parquet(folder)
-    kept = keyed.join(keys.where("not kept").select("_key"), "_key", "left_anti")
+    kept = keyed.join(bounded_broadcast(keys.where("not kept").select("_key"), KEYS), "_key", "left_anti")
     return unpacked(one_row_each(kept, keys.where("kept").select("_key")), docs.columns)
 
 
