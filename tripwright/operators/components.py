@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tripwright.session import new_run_folder
 
+EDGES_PER_FILE = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node reachable from each node of ``edges`` (columns a, b of one orderable type).
@@ -20,8 +22,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     folder = new_run_folder(spark, "components")
 
-    def store(df: DataFrame, step: int) -> tuple[DataFrame, tuple]:
-        df.where("a != b").distinct().write.parquet(f"{folder}/{step}")
+    def store(df: DataFrame, step: int, before: int | None = None) -> tuple[DataFrame, tuple]:
+        df = df.where("a != b").distinct()
+        if before is not None:  # a file for every million edges of the step before, not one for every task
+            df = df.coalesce(before // EDGES_PER_FILE + 1)
+        df.write.parquet(f"{folder}/{step}")
         df = spark.read.schema(df.schema).parquet(f"{folder}/{step}")
         return df, tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
@@ -38,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             both.groupBy("a").agg(F.min("b").alias("b")).where("b < a")
         )
         down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        current, new = store(star(down, down, smaller=True), step)
+        current, new = store(star(down, down, smaller=True), step, mark[0])
         if new == mark:
             break
         mark = new
