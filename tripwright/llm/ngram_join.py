@@ -13,6 +13,8 @@
 4. A large family that is not yet one group goes on: its tiles are compared with those of
    the same and the neighbouring band, but for pairs of sets already in its largest group.
 
+To count every link, large families go to step 4 at once, and no pair is left out there.
+
 Families, tiles and groups are worked out on row numbers and sizes.  A set itself travels
 only to the tiles that compare it.
 """
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.llm import blocks as B
@@ -35,6 +37,7 @@ from tripwright.session import new_run_folder
 
 PLACES = 250_000  # rows that say which set goes to which tile; up to so many are broadcast
 TILE = 512  # sets of one band that a tile compares at most, on either side
+TILE_SHINGLES = 1 << 21  # and about how many shingles they have together
 
 
 def shingle_sets(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +74,7 @@ def linked(shared, a, b, percent: int):
     return 100 * shared >= percent * (a + b - shared)
 
 
-def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 75) -> DataFrame:
+def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 75, count_links: bool = False) -> DataFrame:
     """Groups of documents linked by similar sets of word shingles.
 
     Two documents link when the size of their sets' intersection is at least ``percent``
@@ -82,6 +85,10 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 75) -> Data
     Takes doc_id and text; other columns are ignored.  Returns one row per input row:
     doc_id, n_shingles, component_id (the smallest doc_id reachable by links, itself
     included).  A null doc_id takes part, but names a group only if no other can.
+
+    ``count_links`` adds n_links, the number of other rows that a row links with.  Near
+    copies of one text all link with each other, so the comparisons then grow with the
+    square of their number; without it, most pairs of one group are never compared.
     """
     spark = docs.sparkSession
     blocks, bits = B.write_blocks(docs, "near_duplicates")
@@ -116,15 +123,26 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 75) -> Data
     rows = counted.mapInArrow(B.each_block(candidates), schema)
     rows = _stored(rows.select(F.monotonically_increasing_id().alias("row"), "*"), "shingle_sets")
 
-    # Equal sets are one node, named by the first row that has it; copies meet again at the end.
-    sets = rows.where("shingles is not null").groupBy("key").agg(F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles"))
+    # Equal sets are one node, named by the first row that holds it; copies meet again at the end.
+    holder = F.expr("if(rarest is null, null, row)")
+    sets = rows.where("key is not null").groupBy("key")
+    sets = sets.agg(F.min(holder).alias("row"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("copies"))
     sets = _stored(sets, "distinct_sets")
-    nodes = _groups(rows, sets, percent).withColumnRenamed("node", "row")
-    parts = sets.join(nodes, "row", "left").select("key", F.coalesce("component", "row").alias("part"))
-    grouped = rows.where("key is not null").select("doc_id", "n_shingles", "key").join(parts, "key").drop("key")
+    members = _families(rows, sets, percent)
+    if count_links:
+        links = _stored(_compare(rows, _paired_tiles(members.withColumn("close", F.lit(False))), percent, True), "links")
+        nodes = connected_components(links.where("b is not null").select("a", "b"))
+        counts = links.where("b is null").groupBy(F.col("a").alias("row")).agg(F.sum("links").alias("links"))
+        sets = sets.join(counts, "row", "left")
+        extra = [(F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")]
+    else:
+        nodes, extra = _groups(rows, members, percent), []
+    parts = sets.join(nodes.withColumnRenamed("node", "row"), "row", "left").select("key", F.coalesce("component", "row").alias("part"), *extra)
+    grouped = rows.where("key is not null").select("doc_id", "n_shingles", "key").join(parts, "key")
     least = grouped.groupBy("part").agg(F.min("doc_id").alias("component_id"))
-    alone = rows.where("key is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return grouped.join(least, "part").drop("part").union(alone)
+    alone = rows.where("key is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
+    columns = ["doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else [])]
+    return grouped.join(least, "part").select(columns).union(alone.select(columns))
 
 
 def _stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -133,50 +151,60 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _groups(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The groups of linked sets: node, component.  Sets without a link are left out."""
+def _families(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Sets that may have links, each with its family; sets of a large family also have a band of sizes."""
     rare = rows.join(sets.select("row"), "row", "left_semi").select("row", F.explode("rarest").alias("shingle"))
     first = rare.groupBy("shingle").agg(F.min("row").alias("a"), F.max("row").alias("last")).where("a != last")
     near = rare.join(first.drop("last"), "shingle").where("a != row").select("a", F.col("row").alias("b")).distinct()
     family = connected_components(near).select(F.col("node").alias("row"), F.col("component").alias("family"))
-    sizes = family.groupBy("family").agg(F.count("*").alias("members"))
+    members = sets.select("row", "n_shingles", "copies").join(family, "row")
+    sizes = members.groupBy("family").agg((_parts() > 1).alias("large"))
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100.0 / percent)) + 1e-9)
-    members = sets.select("row", "n_shingles").join(family, "row").join(sizes, "family")
-    members = _stored(members.withColumn("band", F.when(F.col("members") > TILE, band).otherwise(-1)), "families")
+    return _stored(members.join(sizes, "family").withColumn("band", F.when(F.col("large"), band).otherwise(-1)), "families")
+
+
+def _compare(rows: DataFrame, places: DataFrame, percent: int, every: bool) -> DataFrame:
+    """Send the sets to their tiles and compare them there; see :func:`_compare_tile`."""
+    tiles = rows.where("shingles is not null").select("row", "shingles").join(bounded_broadcast(places, PLACES), "row").groupBy("tile")
+    return tiles.applyInArrow(lambda tile: _compare_tile(tile, percent, every), "a long, b long, links long")
 
-    def compare(places: DataFrame) -> DataFrame:
-        tiles = rows.where("shingles is not null").select("row", "shingles").join(bounded_broadcast(places, PLACES), "row").groupBy("tile")
-        return tiles.applyInArrow(lambda tile: _compare_tile(tile, percent), "a long, b long")
 
-    links = _stored(compare(_own_tiles(members)), "links")
+def _groups(rows: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The groups of linked sets: node, component.  Sets without a link are left out."""
+    links = _stored(_compare(rows, _own_tiles(members), percent, False).select("a", "b"), "links")
     groups = connected_components(links)
-    grouped = members.where(F.col("members") > TILE).join(groups.withColumnRenamed("node", "row"), "row", "left")
+    grouped = members.where("large").join(groups.withColumnRenamed("node", "row"), "row", "left")
     grouped = grouped.withColumn("part_of", F.coalesce("component", "row")).drop("component")
     largest = grouped.groupBy("family", "part_of").count().groupBy("family")
     largest = largest.agg(F.max(F.struct("count", "part_of"))["part_of"].alias("largest"), F.count("*").alias("groups"))
     still_open = grouped.join(largest.where("groups > 1"), "family").withColumn("close", F.expr("part_of = largest"))
-    still_open = _stored(still_open.select("row", "n_shingles", "family", "band", "close"), "open_families")
+    still_open = _stored(still_open.select("row", "n_shingles", "copies", "family", "band", "close"), "open_families")
     if still_open.isEmpty():
         return groups
-    return connected_components(links.union(compare(_paired_tiles(still_open))))
+    return connected_components(links.union(_compare(rows, _paired_tiles(still_open), percent, False).select("a", "b")))
+
+
+def _parts() -> Column:
+    """Into how many parts a group of sets is dealt, so that each fits in a tile."""
+    return F.ceil(F.greatest(F.count("*") / TILE, F.sum("n_shingles") / TILE_SHINGLES))
 
 
 def _cells(members: DataFrame, *cell: str) -> tuple[DataFrame, DataFrame]:
-    """Deal the members of each cell into parts of about ``TILE``; returns them, and each cell's number of parts."""
-    cells = members.groupBy(*cell).agg(F.ceil(F.count("*") / TILE).alias("parts"))
+    """Deal the members of each cell into parts that fit in a tile; returns them, and each cell's number of parts."""
+    cells = members.groupBy(*cell).agg(_parts().alias("parts"))
     return members.join(cells, list(cell)).withColumn("part", F.pmod(F.xxhash64("row"), "parts")), cells
 
 
 def _own_tiles(members: DataFrame) -> DataFrame:
     """Put each set in one tile with others of its family and size band, beside the family's first set."""
     placed, cells = _cells(members, "family", "band")
-    hubs = members.where("row = family").select("row", "n_shingles", "family")
+    hubs = members.where("row = family").select("row", "n_shingles", "copies", "family")
     parts = cells.where("band >= 0").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    names = ["row", "n_shingles", "family", "band", "part"]
+    names = ["row", "n_shingles", "copies", "family", "band", "part"]
     tiles = placed.select(names).union(parts.join(hubs, "family").select(names))
     yes, no = F.lit(True), F.lit(False)
     return tiles.select(
-        "row", "n_shingles", F.xxhash64("family", "band", "part").alias("tile"), yes.alias("first"), yes.alias("twin"), no.alias("close")
+        "row", "n_shingles", "copies", F.xxhash64("family", "band", "part").alias("tile"), yes.alias("first"), yes.alias("twin"), no.alias("close")
     )
 
 
@@ -205,43 +233,56 @@ def _paired_tiles(members: DataFrame) -> DataFrame:
         for s in "lr"
     ]
     where = sides[0].union(sides[1].where("not twin"))
-    return placed.join(where, ["family", "band", "close", "part"]).select("row", "n_shingles", "tile", "first", "twin", "close")
+    return placed.join(where, ["family", "band", "close", "part"]).select("row", "n_shingles", "copies", "tile", "first", "twin", "close")
 
 
-def _shared(a: np.ndarray, b: np.ndarray) -> int:
-    """Size of the intersection of two sorted arrays without repeats."""
-    both = np.concatenate([a, b])
-    both.sort()
-    return int((both[1:] == both[:-1]).sum())
+def _compare_tile(tile: pa.Table, percent: int, every: bool) -> pa.Table:
+    """Compare a tile's sets; returns rows of a, b and links.
 
-
-def _compare_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """Links that connect a tile's sets as all its links do, without those inside a known group."""
+    Rows with b are links that connect the sets as all their links do.  With ``every``,
+    no pair is skipped, and rows without b say how many documents set a links with here.
+    """
     rows, sets = tile["row"].to_numpy(), [np.frombuffer(s, np.uint64) for s in tile["shingles"].to_pylist()]
-    size, held = tile["n_shingles"].to_numpy(), np.array([len(s) for s in sets])
+    size, copies, held = tile["n_shingles"].to_numpy(), tile["copies"].to_numpy(), np.array([len(s) for s in sets])
     width = 1 << max(8, int(2 * held.max()).bit_length())  # bits of a signature
     signs = np.zeros((len(sets), width // 64), np.uint64)
     for sign, own in zip(signs, sets, strict=True):
         np.bitwise_or.at(sign, (own % np.uint64(width) // np.uint64(64)).astype(np.int64), np.uint64(1) << own % np.uint64(64))
+    # From here on, shingles are their places in the tile's sorted list of them.
+    shingles, places = np.unique(np.concatenate(sets), return_inverse=True)
+    sets = np.split(places.astype(np.int32), np.cumsum(held)[:-1])
+    own = np.zeros(len(shingles), np.int32)
     close = tile["close"].to_numpy().astype(bool)
     group = np.where(close, -1, np.arange(len(sets)))  # those close to each other are one group already
     first, twin = tile["first"].to_numpy().astype(bool), tile["twin"][0].as_py()
-    links = []
+    links, found = [], np.zeros(len(sets), np.int64)
     for i in np.flatnonzero(first):
         others = np.flatnonzero((np.arange(len(sets)) > i) if twin else ~first)
-        others = others[group[others] != group[i]]
+        if not every:
+            others = others[group[others] != group[i]]
         # A bit that only one of the two has stands for a shingle that the other lacks.
         most = np.minimum(
             held[i] - np.bitwise_count(signs[i] & ~signs[others]).sum(axis=1, dtype=np.int64),
             held[others] - np.bitwise_count(signs[others] & ~signs[i]).sum(axis=1, dtype=np.int64),
         )
-        for j in others[linked(most, size[i], size[others], percent)]:
-            if group[i] != group[j] and linked(_shared(sets[i], sets[j]), size[i], size[j], percent):
-                links.append((rows[i], rows[j]))
+        others = others[linked(most, size[i], size[others], percent)]
+        if not len(others):
+            continue
+        own[sets[i]] = 1
+        shared = np.add.reduceat(own[np.concatenate([sets[j] for j in others])], np.cumsum(held[others]) - held[others])
+        own[sets[i]] = 0
+        others = others[linked(shared, size[i], size[others], percent)]
+        found[i] += copies[others].sum()
+        found[others] += copies[i]
+        for j in others[group[others] != group[i]]:
+            if group[i] != group[j]:
+                links.append((rows[i], rows[j], None))
                 group[group == group[j]] = group[i]
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    if every:
+        links += [(rows[i], None, found[i]) for i in np.flatnonzero(found)]
+    return pa.table({name: pa.array(values, pa.int64()) for name, values in zip(("a", "b", "links"), zip(*links) if links else ([],) * 3)})
 
 
 def near_duplicate_groups(spark, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates: five-word shingles, similarity 0.75 or more."""
-    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Each document's group of near duplicates and number of links: five-word shingles, similarity 0.75 or more."""
+    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), count_links=True)
