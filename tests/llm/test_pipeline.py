@@ -56,9 +56,10 @@ def test_the_mix_holds_the_drawn_words_of_long_documents(spark):
     rows[-1] = rows[-2]  # a row that stands in the table twice
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     documents, slots = mix_sources(docs)
+    slots = slots.orderBy("shard", "turn").collect()
     target = {r.source: r.target for r in documents.collect()}
     place = {r.row: (r.doc_id, r.text_hash) for r in documents.collect()}
-    drawn = Counter((place[p.row], p.offset, p.words) for s in slots.collect() for p in s.pieces)
+    drawn = Counter((place[p.row], p.offset, p.words) for s in slots for p in s.pieces)
     mixed, words, found = corpus_pipeline.mix_to_weights(spark, docs, "").collect(), Counter(), Counter()
     whole = {(i, t.split()[0].split(".")[0]): t for i, t, _ in rows}
     for r in mixed:
@@ -71,6 +72,8 @@ def test_the_mix_holds_the_drawn_words_of_long_documents(spark):
     for ((doc_id, _), offset, n), times in drawn.items():
         expected[doc_id, offset, n] += times
     assert found == expected
+    order = [(place[p.row][0], p.offset, p.words) for s in slots for p in s.pieces]
+    assert [(r.doc_id, int(r.text.split()[0].split(".")[1]), len(r.text.split())) for r in mixed] == order
     assert all(abs(words[s] - target[s]) < 0.02 * target[s] + 1 for s in target)
 
 

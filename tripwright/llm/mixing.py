@@ -3,8 +3,8 @@
 Each source's documents are laid end to end and cut into blocks.  The mix draws a
 number of blocks that meets the source's target: slot i takes the block that a
 pseudorandom permutation of the source's block indexes gives for i, over and over.  A
-hash of the slot chooses its output shard, which draws every shard's source counts from
-a multinomial distribution.
+hash of the slot chooses its output shard and its turn there.  So the sources' counts in
+the shards are one multinomial draw, given that each source's counts add up to its slots.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from tripwright.session import new_run_folder
 
 BLOCK_WORDS = 256
 ROUNDS = 24
+SHARD_WORDS = 1 << 22  # words of an output shard, on average
 
 
 def slot_of_block(block: Column, blocks: Column, seed: Column) -> Column:
@@ -59,15 +60,16 @@ def mix_sources(
     weights: tuple[float, ...] = (3, 1, 2),
     share: float = 1.5,
     most: float = 2.0,
-    shards: int = 64,
+    shard_words: int = SHARD_WORDS,
 ) -> tuple[DataFrame, DataFrame]:
     """Plan a mix of all documents' words; returns (documents, slots).
 
     documents: row (a number of its own for each input row), doc_id, source, text_hash,
     size (words), source_size, target (of its source), first_block.
-    slots: source, slot, shard, block and pieces, the documents' words in the drawn
-    block in their order: place (in the block), row, offset (in the document, from 0) and
-    words (their number).  A document's words are drawn ``most`` times, rounded up, at most.
+    slots: source, slot, shard, turn (slots of a shard follow each other by it), block and
+    pieces, the documents' words in the drawn block in their order: place (in the block),
+    row, offset (in the document, from 0) and words (their number).  A document's words are
+    drawn ``most`` times, rounded up, at most.
 
     A null or empty text has no words and is in no slot.  A null source is a source.
     Sources of few words have shorter blocks, so that they too come near their target.
@@ -83,7 +85,8 @@ def mix_sources(
     sized = spark.read.schema(sized.schema).parquet(folder)
 
     # Where each document begins in its source: sums over chunks of documents, then inside a chunk.
-    chunks = sized.count() // 50_000 + 1
+    rows, words = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    chunks, shards = rows // 50_000 + 1, int(words * share) // shard_words + 1
     sized = sized.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(chunks)))
     sized = sized.withColumn("name", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))  # joins need no null
     chunk_sizes = sized.groupBy("name", "source", "chunk").agg(F.sum("size").alias("words"))
@@ -115,9 +118,10 @@ def mix_sources(
     slots = blocks.withColumn("first", first).where("first < draws").withColumn(
         "slot", F.explode(F.expr("sequence(first, draws - 1, blocks)"))
     )
-    shard = F.pmod(F.xxhash64("name", "slot"), F.lit(shards)).cast("int").alias("shard")
+    turn = F.xxhash64("name", "slot")
+    shard = F.pmod(turn, F.lit(shards)).cast("int")
     documents = placed.select("row", "doc_id", "source", "text_hash", "size", "source_size", "target", "first_block")
-    return documents, slots.select("source", "slot", shard, "block", "pieces")
+    return documents, slots.select("source", "slot", shard.alias("shard"), turn.alias("turn"), "block", "pieces")
 
 
 def word_ranges(text: Column, ranges: Column) -> Column:

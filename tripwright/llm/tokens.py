@@ -83,11 +83,13 @@ class PieceEncoder:
         self.known, self.size, self.start = (np.insert(a, at, b) for a, b in ((self.known, hashes), (self.size, size), (self.start, start)))
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = 2) -> DataFrame:
+def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = 2, keep_order: bool = False) -> DataFrame:
     """Encode every text and write the ids to ORC files in ascending doc_id order; returns the stored rows.
 
+    With ``keep_order``, rows are written in the order in which they are read instead.
+
     Each text is followed by ``end_id``; a null or empty text is ``end_id`` alone.  Rows:
-    row (ascending with doc_id over all files), doc_id, ids.  Ids are stored run-length
+    row (ascending over all files), doc_id, ids.  Ids are stored run-length
     encoded.  Row indexes and a Bloom filter on doc_id let readers skip stripes, and
     stripes can be read in parallel.  Rows without a doc_id come first; rows with the
     same one stand together.
@@ -101,7 +103,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    ordered = docs.select("doc_id", "text").sort("doc_id")
+    ordered = docs.select("doc_id", "text")
+    ordered = ordered if keep_order else ordered.sort("doc_id")
     encoded = ordered.mapInArrow(encode, f"doc_id {id_type}, ids array<int>")
     encoded = encoded.select(F.monotonically_increasing_id().alias("row"), "doc_id", "ids")
     encoded.write.option("orc.bloom.filter.columns", "doc_id").option("orc.compress", "ZSTD").orc(folder)
