@@ -88,27 +88,30 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Repeat or leave out parts of documents so that sources meet their target weights.
 
     Returns one row for each range of a document's words in a drawn block, with the
-    document's other columns.  A document without words is left out; one without a
-    doc_id takes part like any other.
+    document's other columns.  Rows stand in the order of the mix: the ranges of a block
+    follow each other, and so do the blocks of an output shard.  A document without words
+    is left out; one without a doc_id takes part like any other.
     """
     documents, slots = mix_sources(docs)
     key = lambda text_hash: F.struct("doc_id", F.col("source").cast("string").alias("source"), text_hash.alias("hash")).alias("_key")
     own = key(F.col("text_hash"))
-    drawn = slots.select(F.explode("pieces").alias("piece")).select("piece.row", "piece.offset", "piece.words")
+    drawn = slots.select("shard", "turn", F.explode("pieces").alias("piece")).select("shard", "turn", "piece.*")
     drawn = drawn.join(documents.select("row", own), "row")
-    drawn = drawn.groupBy("_key").agg(F.collect_list(F.struct("offset", "words")).alias("_ranges"))
+    drawn = drawn.groupBy("_key").agg(F.collect_list(F.struct("offset", "words", "shard", "turn", "place")).alias("_ranges"))
     # Rows that are equal in all of the key have their ranges in one list, so one of them takes all.
     folder = new_run_folder(spark, "repeated_rows")
     documents.where("size > 0").groupBy(own).count().where("count > 1").select("_key").write.parquet(folder)
     keyed = one_row_each(packed(docs).withColumn("_key", key(F.xxhash64("text"))), spark.read.parquet(folder))
-    mixed = keyed.join(drawn, "_key").withColumn("text", F.explode(word_ranges(F.col("text"), F.col("_ranges"))))
-    return unpacked(mixed, docs.columns)
+    texts = word_ranges(F.col("text"), F.col("_ranges")).alias("text")
+    mixed = keyed.join(drawn, "_key").withColumn("_piece", F.explode(F.arrays_zip(F.col("_ranges").alias("range"), texts)))
+    mixed = mixed.select("doc_id", "source", *(["others"] if "others" in keyed.columns else []), "_piece.range.*", "_piece.text")
+    return unpacked(mixed.repartition("shard").sortWithinPartitions("shard", "turn", "place"), docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents to token files; returns where each one's ids lie."""
+    """Encode the documents to token files in the order of the mix; returns where each one's ids lie."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return token_positions(write_token_files(docs, tokenizer, new_run_folder(spark, "tokens")))
+    return token_positions(write_token_files(docs, tokenizer, new_run_folder(spark, "tokens"), keep_order=True))
 
 
 STAGES = [
