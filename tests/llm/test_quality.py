@@ -93,3 +93,12 @@ def test_the_line_field_learns_from_the_end_of_long_documents(spark):
         rows = [(i, head + (end if i % 2 == 0 else "")) for i in range(6)]
         fields.append(train_line_field(spark.createDataFrame(rows, "doc_id long, text string"), labels))
     assert abs(fields[0].weights - fields[1].weights).max() > 0.01
+
+
+def test_repeated_ids_and_labels_are_learned_from_once(spark):
+    rows = [r for r in small_rows() if r[0] is not None] + [(90, None)]
+    labels = [(i, int(i % 4 != 0)) for i in range(5, 85)] + [(90, 0), (None, 1)]
+    frame = lambda rows, columns: spark.createDataFrame(rows, columns)
+    once = train_line_field(frame(rows, "doc_id long, text string"), frame(labels, "doc_id long, quality int"))
+    again = train_line_field(frame(rows * 3, "doc_id long, text string"), frame(labels * 2, "doc_id long, quality int"))
+    assert np.array_equal(once.weights, again.weights) and np.array_equal(once.steps, again.steps)

@@ -87,6 +87,19 @@ def test_repeated_substrings_are_those_of_brute_force(spark):
     same(remove_repeated_substrings(df), brute_bytes(rows))
 
 
+def test_a_phrase_with_other_text_around_it_each_time(spark):
+    """Dealing the strings around frequent anchors one by one gives the same result as sorting them."""
+    rnd = random.Random(8)
+    noise = lambda n: "".join(rnd.choice("abcdefgh ") for _ in range(n))
+    phrase, ends = "this phrase stands in a third of all texts", [noise(12) for _ in range(5)]
+    rows = [(rnd.randint(0, 10**6), noise(40) + (rnd.choice(ends) + phrase + rnd.choice(ends)) * (i % 3 == 0) + noise(30)) for i in range(150)]
+    rows += small_rows() + [(3000000, phrase), (None, ends[0] + phrase + ends[1])]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    expected = brute_bytes(rows)
+    for hot_anchor in (2, 40):
+        same(remove_repeated_substrings(df, hot_anchor=hot_anchor), expected)
+
+
 def test_repeated_passages_are_those_of_brute_force(spark):
     rows = small_rows()
     assert sum(r[2] for r in brute_words(rows)) > 100

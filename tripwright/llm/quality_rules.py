@@ -11,14 +11,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.llm.crf import BOILERPLATE, CONTENT, LineField
 from tripwright.llm.line_stats import DIGIT, LOWER, SHOUT, STOP, SYMBOL, UPPER, WORD_CHARACTER, LineStats
 from tripwright.llm.texts import Texts, slices
+from tripwright.session import new_run_folder
 
 TRAINING_DOCUMENTS = 2000  # labelled documents that the field learns from, at most
+TRAINING_LINES = 500_000  # and the lines that they have together, at most
 BATCH_BYTES = 2 << 20
 
 # What the field starts from, for want of labels: the weight of each line feature towards boilerplate.
@@ -48,9 +50,13 @@ def line_features(stats: LineStats) -> np.ndarray:
 
 
 def train_line_field(docs: DataFrame, labels: DataFrame) -> LineField:
-    """Learn from all lines of at most ``TRAINING_DOCUMENTS`` labelled documents, chosen by a hash of their id."""
-    chosen = labels.where("quality is not null").select("doc_id", "quality")
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "quality").limit(TRAINING_DOCUMENTS)
+    """Learn from all lines of at most ``TRAINING_DOCUMENTS`` labelled documents, chosen by a hash of their id.
+
+    An id that several documents or labels share counts once.  If the chosen documents have
+    over ``TRAINING_LINES`` lines together, those with the most lines are left out whole.
+    """
+    chosen = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,7 +70,14 @@ def train_line_field(docs: DataFrame, labels: DataFrame) -> LineField:
                 )
 
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    found = labelled.select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), "text")
+    labelled = labelled.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+    folder = new_run_folder(docs.sparkSession, "labelled_documents")
+    labelled.withColumn("n_lines", F.regexp_count("text", F.lit("\n")) + 1).write.parquet(folder)
+    labelled = docs.sparkSession.read.parquet(folder)
+    so_far = F.sum("n_lines").over(Window.orderBy("n_lines", "doc_id"))
+    fitting = labelled.select("doc_id", so_far.alias("so_far")).where(F.col("so_far") <= TRAINING_LINES).select("doc_id")
+    found = labelled.join(F.broadcast(fitting), "doc_id", "left_semi")
+    found = found.select(F.col("doc_id").cast("long"), F.col("quality").cast("int"), "text")
     sample = found.mapInArrow(features, "doc_id long, quality int, lines array<double>").toPandas()
     if not len(sample):
         return START_FIELD

@@ -10,6 +10,10 @@ can lie in a repeated string enter it:
    anchor, and the reversed prefixes before it, are sorted (deep-shallow sorting), which
    gives the lengths they share.  Two contexts hold the same string at an offset if they
    share enough bytes on both sides; the smallest doc_id among them decides.
+
+A phrase that a large part of the corpus holds, each time with other text around it, would
+gather more contexts behind its anchor than one task can sort.  The strings around such
+an anchor are dealt by their own hashes instead, with the smallest doc_id that holds each.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from tripwright.llm.texts import Texts, covered, window_hashes
 ANCHOR = 24
 BLOCK_BYTES = 1 << 20  # every byte takes some dozens of bytes of memory while its block is at work
 BUCKET_BYTES = 4 << 20
+HOT_ANCHOR = 1 << 16  # occurrences from which an anchor's strings are dealt one by one
 OUTSIDE = 0xFF  # never part of UTF-8; stands for what lies beyond a text's ends
 
 
@@ -60,7 +65,7 @@ def _anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
     return at, hashes[at]
 
 
-def remove_repeated_substrings(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeated_substrings(docs: DataFrame, length: int = 50, hot_anchor: int = HOT_ANCHOR) -> DataFrame:
     """Cut every byte covered by a string of ``length`` bytes that also starts in a document with a smaller doc_id.
 
     Texts are taken as UTF-8; strings don't cross documents, may overlap, and are judged
@@ -70,17 +75,21 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50) -> DataFrame:
     doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept (the remaining
     bytes; a cut may split a character).  A null text counts as empty.  Rows with the
     same doc_id don't remove each other's bytes; rows without a doc_id count as largest.
+
+    ``hot_anchor`` bounds what one task sorts and doesn't change the result: contexts of
+    anchors that occur at least so often (rounded up to a power of two) are compared string by string.
     """
     if not ANCHOR < length <= ANCHOR + 32:
         raise ValueError(f"length must be {ANCHOR + 1} to {ANCHOR + 32} bytes")
     blocks, bits = B.write_blocks(docs, "substrings", BLOCK_BYTES, BUCKET_BYTES)
+    hot_level = max(1, (hot_anchor - 1).bit_length())
     side = length - ANCHOR  # bytes before and after an anchor that its strings can reach
 
-    def contexts(batch: pa.RecordBatch, texts: Texts, answers: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Positions of repeated anchors, their hashes, and the bytes around them."""
+    def contexts(batch: pa.RecordBatch, texts: Texts, answers: list[dict]) -> tuple[np.ndarray, ...]:
+        """Positions of repeated anchors, their hashes, whether they are hot, and the bytes around them."""
         at, hashes = _anchors(texts, length)
-        repeated = B.frequency(hashes, bits, answers) > 0
-        at, hashes = at[repeated], hashes[repeated]
+        level = B.frequency(hashes, bits, answers)
+        at, hashes, hot = at[level > 0], hashes[level > 0], level[level > 0] >= hot_level
         padded = np.full(len(texts.data) + 2 * side + ANCHOR, OUTSIDE, np.uint8)
         padded[side : side + len(texts.data)] = texts.data
         around = np.lib.stride_tricks.sliding_window_view(padded, 2 * side + ANCHOR)[at]
@@ -89,7 +98,7 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50) -> DataFrame:
         for i in np.flatnonzero((before < side) | (after < side)):
             around[i, : max(0, side - before[i])] = OUTSIDE
             around[i, side + ANCHOR + min(side, after[i]) :] = OUTSIDE
-        return at, hashes, around
+        return at, hashes, hot, around
 
     def distinct(hashes: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First row and class of each distinct context, in the order of their anchors' buckets."""
@@ -103,19 +112,30 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50) -> DataFrame:
     def send(row: dict) -> Iterator[pa.RecordBatch]:
         batch = B.read_docs(row["docs"])
         texts = Texts.of(batch.column("text"))
-        at, hashes, around = contexts(batch, texts, row["answers"])
+        at, hashes, hot, around = contexts(batch, texts, row["answers"])
         first, _ = distinct(hashes, around)
         ids = B.ranks(batch)[np.searchsorted(texts.ends, at[first], "right") - 1]
+        strings, holders, _ = _strings(around[first[hot[first]]], ids[hot[first]], side)
+        first, ids = first[~hot[first]], ids[~hot[first]]
         around = around[first]
-        buckets = hashes[first] >> np.uint64(64 - bits)
-        yield from B.messages(row["block"], buckets, bits, lambda cut: B.pack(around[cut].reshape(-1), ids[cut]))
+        # A bucket's message has its contexts and its strings.
+        buckets = np.concatenate([hashes[first], strings]) >> np.uint64(64 - bits)
+        order = np.argsort(buckets, kind="stable")
+
+        def body(cut: slice) -> bytes:
+            entries = order[cut]
+            own, single = entries[entries < len(first)], entries[entries >= len(first)] - len(first)
+            return B.pack(around[own].reshape(-1), ids[own], strings[single], holders[single])
+
+        yield from B.messages(row["block"], buckets[order], bits, body)
 
     def answer(sent: list[bytes]) -> list[bytes]:
-        parts = [B.unpack(body, np.uint8, np.int64) for body in sent]
-        around = np.concatenate([p[0] for p in parts]).reshape(-1, 2 * side + ANCHOR)
-        ids = np.concatenate([p[1] for p in parts])
-        masks = _held_before(around, ids, side)
-        return [B.pack(x) for x in np.split(masks, np.cumsum([len(p[1]) for p in parts])[:-1])]
+        parts = [B.unpack(body, np.uint8, np.int64, np.uint64, np.int64) for body in sent]
+        around, ids, strings, holders = (np.concatenate(column) for column in zip(*parts))
+        masks = _held_before(around.reshape(-1, 2 * side + ANCHOR), ids, side)
+        before = _smaller_holder(strings, holders)
+        cuts = [np.cumsum([len(p[i]) for p in parts])[:-1] for i in (1, 3)]
+        return [B.pack(*both) for both in zip(np.split(masks, cuts[0]), np.split(before, cuts[1]), strict=True)]
 
     joined = blocks.join(B.count_hashes(blocks, bits, anchor_hashes), "block", "left")
     held = B.answered(joined.mapInArrow(B.each_block(send), B._MESSAGE), answer)
@@ -124,15 +144,25 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 50) -> DataFrame:
         batch = B.read_docs(row["docs"])
         texts = Texts.of(batch.column("text"))
         removed = np.zeros(len(texts.data), bool)
-        at, hashes, around = contexts(batch, texts, row["answers"])
+        at, hashes, hot, around = contexts(batch, texts, row["answers"])
         if len(at):
             first, entry = distinct(hashes, around)
-            mask = np.concatenate([B.unpack(body, np.uint64)[0] for body in B.bodies(row["held"])])[entry]
+            answers = [B.unpack(body, np.uint64, np.bool_) for body in B.bodies(row["held"])]
+            masks, before = (np.concatenate(column) for column in zip(*answers))
             ids = B.ranks(batch)[np.searchsorted(texts.ends, at, "right") - 1]
-            mask = np.where(ids > ids[first][entry], _whole(around, side), mask)
+            mask = np.zeros(len(first), np.uint64)
+            mask[~hot[first]] = masks
+            mask = np.where(ids > ids[first][entry], _whole(around, side), mask[entry])
             starts = np.zeros(len(removed), bool)
             for offset in range(side + 1):
                 starts[at[mask >> np.uint64(offset) & np.uint64(1) > 0] - offset] = True
+            _, holders, place = _strings(around[first[hot[first]]], ids[first[hot[first]]], side)
+            # The largest doc_id that may keep each string; the last entry is for strings that run over a text's end.
+            keeps = np.append(np.where(before, np.iinfo(np.int64).min, holders), np.iinfo(np.int64).max)
+            row_of = np.cumsum(hot[first]) - 1
+            at, ids, place_of = at[hot], ids[hot], row_of[entry[hot]]
+            for offset in range(side + 1 if len(at) else 0):
+                starts[at[ids > keeps[place[place_of, offset]]] - offset] = True
             removed = covered(np.flatnonzero(starts), length, len(removed))
         gone = np.concatenate([[0], np.cumsum(removed)])
         opens = removed.copy()
@@ -171,6 +201,31 @@ def _whole(around: np.ndarray, side: int) -> np.ndarray:
     return fits @ (np.uint64(1) << offset.astype(np.uint64))
 
 
+def _strings(around: np.ndarray, ids: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes, ascending, of all strings in some contexts, and the smallest id that holds each.
+
+    Also returns, for each context and offset, the place of its string among them, or -1
+    where the string would run over the text's end.
+    """
+    length = side + ANCHOR
+    fits = (_whole(around, side)[:, None] >> np.arange(side + 1, dtype=np.uint64) & np.uint64(1)) > 0
+    hashes = [_row_hashes(around[:, side - offset : side - offset + length]) for offset in range(side + 1)]
+    strings, entry = np.unique(np.stack(hashes, axis=1)[fits], return_inverse=True)
+    holders = np.full(len(strings), np.iinfo(np.int64).max)
+    np.minimum.at(holders, entry, np.broadcast_to(ids[:, None], fits.shape)[fits])
+    place = np.full(fits.shape, -1)
+    place[fits] = entry
+    return strings, holders, place
+
+
+def _smaller_holder(strings: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    """For each string with an id that holds it: is there an entry of the same string with a smaller id?"""
+    distinct, entry = np.unique(strings, return_inverse=True)
+    smallest = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, entry, holders)
+    return smallest[entry] < holders
+
+
 def _held_before(around: np.ndarray, ids: np.ndarray, side: int) -> np.ndarray:
     """For each context a bit per offset: does a document with a smaller id hold the string there?"""
     _, first, entry = np.unique(_row_hashes(around), return_index=True, return_inverse=True)
