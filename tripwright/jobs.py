@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.plans.warehouse import BuildParams, TripWarehouse, WarehouseInputs
-from tripwright.session import tune_session
+from tripwright.session import new_run_folder, tune_session
 from tripwright.sources.zones import check_zone_keys
 from tripwright.sources import weather as weather_source
 
@@ -283,6 +283,16 @@ def approx_distinct_routes_daily(spark: SparkSession, data_dir: str) -> DataFram
     return run(warehouse(spark, data_dir).fct_trips)
 
 
+def routes_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct routes per month, quarter, year and trailing four weeks; the day's sketches are stored once."""
+    from tripwright.operators import route_sketches
+
+    folder = new_run_folder(spark, "route_sketches")
+    route_sketches.daily_route_sketches(warehouse(spark, data_dir).fct_trips).write.parquet(folder)
+    sketches = spark.read.parquet(folder)
+    return route_sketches.routes_in_periods(sketches, route_sketches.calendar_periods(sketches))
+
+
 # -- data tests ----------------------------------------------------------------------
 def _data_tests():
     from tripwright.operators import checks
