@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.operators import dedup, dimensions, enrich, facts, rollups, staging, validation
 from tripwright.operators.broadcast import broadcast_known
-from tripwright.session import new_run_folder
+from tripwright.session import new_run_folder, tune_session
 from tripwright.sources import trips as trip_source
 from tripwright.sources import weather as weather_source
 from tripwright.sources import zones as zone_source
@@ -74,6 +74,9 @@ class TripWarehouse:
     # The fact and the rollups follow from them without another de-duplication.
     store_kept_trips: bool = False
 
+    def __post_init__(self) -> None:
+        tune_session(self.spark)
+
     # -- sources -----------------------------------------------------------
     @cached_property
     def raw_trips(self) -> DataFrame:

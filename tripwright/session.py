@@ -38,16 +38,31 @@ def build_session(master: str | None = None, app_name: str = "tripwright", **con
 # Spark's default for the whole-stage method size limit.
 _DEFAULT_HUGE_METHOD_LIMIT = "65535"
 
+# Least number of partitions of a tuned shuffle, before adaptive execution merges the small ones.
+FINE_SHUFFLE_PARTITIONS = 1000
+
+# Sorting whole trips takes about 20 times their size in Parquet, so a task reads little of it.
+SMALL_INPUT_SPLIT = "16m"
+
 
 def tune_session(spark: SparkSession) -> None:
-    """Apply runtime settings the jobs depend on for speed, where the session still has Spark's default.
+    """Apply runtime settings the jobs depend on for speed and memory, where the session has none of its own.
 
-    Only the whole-stage method limit is touched: above 8000 bytes of bytecode the
-    JVM does not JIT-compile a method, and the staging projection exceeds it.
+    Above 8000 bytes of bytecode the JVM does not JIT-compile a whole-stage method, and
+    the staging projection exceeds it.  De-duplication sorts whole trips before and after
+    its shuffle; small input splits and many shuffle partitions keep each of these sorts
+    small however many trips there are.
     """
     key = "spark.sql.codegen.hugeMethodLimit"
     if spark.conf.get(key, _DEFAULT_HUGE_METHOD_LIMIT) == _DEFAULT_HUGE_METHOD_LIMIT:
         spark.conf.set(key, RECOMMENDED_CONF[key])
+    partitions = max(FINE_SHUFFLE_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    for key, value in {
+        "spark.sql.files.maxPartitionBytes": SMALL_INPUT_SPLIT,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def shared_root(spark: SparkSession) -> str:
