@@ -9,6 +9,8 @@ per map task before it crosses the network.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,9 +55,12 @@ def trip_id() -> Column:
     return surrogate_key(*[F.col(c) for c in TRIP_KEY])
 
 
-def deduplicate_trips(validated: DataFrame) -> DataFrame:
-    """One row per trip key with its ``trip_id`` first, then the staged columns."""
-    window = Window.partitionBy(*TRIP_KEY).orderBy(*keep_order())
+def deduplicate_trips(validated: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per trip key with its ``trip_id`` first, then the staged columns.
+
+    Rows that differ in a column of ``within`` are not compared.
+    """
+    window = Window.partitionBy(*within, *TRIP_KEY).orderBy(*keep_order())
     kept = (
         validated.withColumn("_row", F.row_number().over(window))
         .filter(F.col("_row") == 1)

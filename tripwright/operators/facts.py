@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +35,9 @@ FACT_COLUMNS = [
 ]
 
 
-def fct_trips(enriched: DataFrame) -> DataFrame:
-    """The 30 fact columns in order, adding ``pickup_date`` and ``pickup_hour``."""
+def fct_trips(enriched: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+    """The 30 fact columns in order, adding ``pickup_date`` and ``pickup_hour``, then the ``extras``."""
     with_parts = enriched.withColumn("pickup_date", F.to_date(F.col("pickup_at"))).withColumn(
         "pickup_hour", F.hour(F.col("pickup_at")).cast("bigint")
     )
-    return with_parts.select(*FACT_COLUMNS)
+    return with_parts.select(*FACT_COLUMNS, *extras)

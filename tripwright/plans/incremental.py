@@ -2,31 +2,27 @@
 
 State under ``root``:
 
-* ``candidates/``: the valid staged rows of every loaded file (with a hash of the
-  file name), partitioned by pickup day;
+* ``fact/``: the trip fact with the staged columns it lacks, one row per trip and
+  file, in folders by pickup day;
+* ``twins/``: which of these rows give way to the same trip in an earlier file, by pickup day;
 * ``file_days/``: which pickup days hold rows of each file, so a restated file's
   earlier rows are found without scanning the history;
-* ``fact/`` and ``kept/``: the trip fact and the de-duplicated trips, partitioned
-  by pickup day;
 * ``daily_zone_performance/`` and ``hourly_partials/``: the zone rollup and
-  additive weekday-by-hour sums, partitioned by pickup day;
-* ``_merges/``: a log of finished merges, with the partitions each one rewrote.
-
-A merge of files ``F`` recomputes only the trip keys those files touch: keys of
-the new valid rows and keys of the rows ``F`` previously delivered.  Twins share
-their pickup time, so all candidates of a touched key lie on the days ``F``
-touches, and every read is pruned to those day partitions.  For those
-keys the candidate rows of all other files plus the new rows are de-duplicated
-again under the fixed order, so a later twin displaces a kept row only when it
-comes first, and a trip whose only source was a replaced file disappears.  Only
-pickup days holding a touched trip are rewritten, and their rollup rows with
-them, so a late record rewrites one day, not its month.
-
-Each merge writes its partitions once, to folders of its own (``fact/merge=<id>/...``), and
-one record in the log makes all of them current; readers take each partition from the last
-logged merge that rewrote it.  A merge that stops before its record changes nothing and can
-be run again.  Folders of superseded partitions stay for readers that still use them.
-Merging the same files again changes nothing.
+  additive weekday-by-hour sums, by pickup day;
+* ``_merges/``: a log of finished merges, with the files or days each one rewrote.
+
+A merge writes the rows of its files once and never copies those of other files,
+so its cost follows the files, not the history.  Twins share their pickup time, so
+only the days that its files touch, before or now, can change: their twins are
+sought again, and their rollup rows recomputed.  So a later twin displaces a trip only
+when it comes first under the fixed order, and a trip whose only source was a replaced
+file disappears.
+
+Each merge writes to folders of its own (``fact/merge=<id>/...``), and one record in the
+log makes all of them current; readers take each file or day from the last logged merge
+that rewrote it.  A merge that stops before its record changes nothing and can be run
+again.  Superseded folders stay for readers that still use them.  Merging the same files
+again changes nothing.
 """
 
 from __future__ import annotations
@@ -39,16 +35,15 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwright.operators import dedup, enrich, facts, rollups, staging, validation
 from tripwright.functions.money import money_sum
-from tripwright.operators.broadcast import broadcast_known
+from tripwright.operators.broadcast import bounded_broadcast, broadcast_known
 from tripwright.operators.dimensions import CALENDAR_END, CALENDAR_START, calendar_days, date_spine, dim_dates
 from tripwright.operators.dimensions import dim_zones as build_dim_zones
-from tripwright.operators.joins import null_safe_join
 from tripwright.session import ensure_checkpoint_dir
 from tripwright.sources.sinks import path_exists
 
@@ -57,20 +52,22 @@ DAY = "pickup_day"
 
 MERGE = "merge"
 
-# Stored tables and their partition columns.
+# Stored tables and the column by whose values a merge replaces their rows.
 STORED_TABLES = {
-    "fact": DAY,
-    "kept": DAY,
+    "fact": FILE_KEY,
+    "twins": DAY,
     "daily_zone_performance": DAY,
     "hourly_partials": DAY,
-    "candidates": DAY,
     "file_days": FILE_KEY,
 }
 
+# Staged columns that are stored beside the fact's own.
+STAGED_EXTRAS = ["rate_code_id", "is_store_and_forward", "source_file", "_loaded_at"]
+
 # The file index: which pickup days hold valid rows of each loaded file.
 FILE_DAYS_SCHEMA = T.StructType([T.StructField(DAY, T.StringType()), T.StructField(FILE_KEY, T.StringType())])
 
-# One record per merge: for each table, the partition values rewritten and the schema of the rows.
+# One record per merge: for each table, the files or days rewritten and the schema of the rows.
 LOG_SCHEMA = "number bigint, merge_id string, tables map<string, struct<touched: array<string>, columns: string>>"
 
 
@@ -78,8 +75,13 @@ LOG_SCHEMA = "number bigint, merge_id string, tables map<string, struct<touched:
 class MergeResult:
     merge_id: str
     files: int
-    affected_trips: int
     touched_days: list[str]
+    # The ids of the files' trips, earlier ones included; a trip may come more than once.
+    trip_ids: DataFrame
+
+    @property
+    def affected_trips(self) -> int:
+        return self.trip_ids.distinct().count()
 
 
 def _file_key():
@@ -119,34 +121,38 @@ class IncrementalFact:
         return self.spark.read.schema(LOG_SCHEMA).json(self._path("_merges")).orderBy("number").collect()
 
     def _stored(self, name: str, merges: list[Row]) -> DataFrame:
-        """The current rows of a table, with its partition column; only the folders in use are read."""
-        part = STORED_TABLES[name]
+        """The current rows of a table, with its file and day columns; only the folders in use are read."""
         newest = {value: m.merge_id for m in merges for value in m.tables[name].touched}
         # One list, however many merges: a condition per merge would nest too deep to be planned.
-        current = F.concat(F.col(MERGE), F.lit("/"), F.col(part)).isin([f"{merge_id}/{value}" for value, merge_id in newest.items()])
+        current = F.concat(F.col(MERGE), F.lit("/"), F.col(STORED_TABLES[name])).isin([f"{merge_id}/{value}" for value, merge_id in newest.items()])
         schema = T.StructType.fromJson(json.loads(merges[-1].tables[name].columns)).add(MERGE, T.StringType())
-        return self.spark.read.schema(schema).parquet(self._path(name)).where(current).drop(MERGE)
+        rows = self.spark.read.schema(schema).parquet(self._path(name))
+        return rows.where(F.col(MERGE).isin(sorted({*newest.values()})) & current).drop(MERGE)
 
-    def _table(self, name: str) -> DataFrame:
+    def _logged(self) -> list[Row]:
         merges = self._merges()
         if not merges:
             raise FileNotFoundError(f"no finished merge under {self.root}")
-        return self._stored(name, merges).drop(DAY)
+        return merges
+
+    def _trips(self) -> DataFrame:
+        merges = self._logged()
+        return without_twins(self._stored("fact", merges), self._stored("twins", merges))
 
     def fact(self) -> DataFrame:
-        """The stored fact (without its partition column)."""
-        return self._table("fact")
+        """The stored fact (without the columns stored beside it)."""
+        return self._trips().select(*facts.FACT_COLUMNS)
 
     def daily_zone_performance(self) -> DataFrame:
-        return self._table("daily_zone_performance")
+        return self._stored("daily_zone_performance", self._logged()).drop(DAY)
 
     def kept_trips(self) -> DataFrame:
         """The de-duplicated trips (one per trip id, with source file and staged columns)."""
-        return self._table("kept")
+        return self._trips().select("trip_id", *staging.STAGED_COLUMNS)
 
     def hourly_demand_patterns(self) -> DataFrame:
         """Weekday-by-hour demand over calendar days, from the stored per-day partial sums."""
-        return hourly_from_partials(self._table("hourly_partials"))
+        return hourly_from_partials(self._stored("hourly_partials", self._logged()).drop(DAY))
 
     # -- merge -------------------------------------------------------------------
     def merge(self, raw_files: DataFrame, file_names: Iterable[str] = ()) -> MergeResult:
@@ -157,74 +163,46 @@ class IncrementalFact:
         """
         ensure_checkpoint_dir(self.spark)
         merges, merge_id = self._merges(), uuid.uuid4().hex
+        columns: dict[str, str] = {}
 
         def before(name: str, schema: T.StructType) -> DataFrame:
             return self._stored(name, merges) if merges else self.spark.createDataFrame([], schema)
 
-        def write(name: str, rows: DataFrame) -> DataFrame:
-            """Write the rewritten partitions, few files each, and return them as stored."""
-            part, path = STORED_TABLES[name], self._path(name, f"{MERGE}={merge_id}")
-            rows.hint("rebalance", part).write.partitionBy(part).parquet(path)
+        def write(name: str, rows: DataFrame, folders: str = DAY) -> DataFrame:
+            """Write the merge's rows of a table and return them as stored."""
+            path = self._path(name, f"{MERGE}={merge_id}")
+            rows.write.partitionBy(folders).parquet(path)
             columns[name] = rows.schema.json()
             return self.spark.read.schema(rows.schema).parquet(path)
 
-        columns: dict[str, str] = {}
-
-        staged_new = staging.stage_trips(raw_files)
+        staged = staging.stage_trips(raw_files)
         # One value per file of this merge: bounded by the files landed, not by trips.
-        found = staged_new.select(_file_key().alias(FILE_KEY)).distinct().collect()
+        found = staged.select(_file_key().alias(FILE_KEY)).distinct().collect()
         touched_files = sorted({r[FILE_KEY] for r in found} | {hashlib.md5(n.encode()).hexdigest() for n in file_names})
-        valid_new = (
-            validation.validate_trips(staged_new, self.as_of)
-            .withColumn(FILE_KEY, _file_key())
-            .withColumn(DAY, _day("pickup_at"))
-            .checkpoint(eager=True)
-        )
 
-        # Days holding rows of these files, before and after: from the file index and the new rows.
-        file_days = before("file_days", FILE_DAYS_SCHEMA)
-        old_days = file_days.filter(F.col(FILE_KEY).isin(touched_files)).select(DAY)
-        cand_days = sorted(r[DAY] for r in old_days.unionByName(valid_new.select(DAY)).distinct().collect())
+        # Dealt by day, the rows are de-duplicated, stored and summed up without another shuffle of them.
+        valid = validation.validate_trips(staged, self.as_of).withColumns({FILE_KEY: _file_key(), DAY: _day("pickup_at")})
+        trips = dedup.deduplicate_trips(valid.repartition(DAY), within=[DAY, FILE_KEY])
+        labelled = enrich.enrich_trips_with_zones(trips, self.zones)
+        new = write("fact", facts.fct_trips(labelled, STAGED_EXTRAS + [FILE_KEY, DAY]))
+        new_days = write("file_days", new.select(DAY, FILE_KEY).distinct().coalesce(1), FILE_KEY)
 
-        # Twins share the pickup time, so every candidate of a touched key lies on these days.
-        candidates = before("candidates", valid_new.schema).filter(F.col(DAY).isin(cand_days))
+        # Days holding rows of these files, before and now; twins share the pickup time, so no other day changes.
         from_files = F.col(FILE_KEY).isin(touched_files)
-        previous, others = candidates.filter(from_files), candidates.filter(~from_files)
-        touched_keys = (
-            valid_new.select(*dedup.TRIP_KEY)
-            .unionByName(previous.select(*dedup.TRIP_KEY))
-            .distinct()
-            .checkpoint(eager=True)
-        )
-        pool = null_safe_join(others, touched_keys, dedup.TRIP_KEY, "left_semi").unionByName(valid_new)
-        kept_new = dedup.deduplicate_trips(pool.drop(FILE_KEY, DAY)).checkpoint(eager=True)
-        new_rows = facts.fct_trips(enrich.enrich_trips_with_zones(kept_new, self.zones))
-        touched_ids = touched_keys.select(dedup.trip_id().alias("trip_id"))
-        touched_days = sorted(r[DAY] for r in touched_keys.select(_day("pickup_at").alias(DAY)).distinct().collect())
-        day_filter = F.col(DAY).isin(touched_days)
-
-        # Write every touched partition once.
-        old_fact = before("fact", self._with_day(new_rows)).filter(day_filter)
-        fact = write(
-            "fact", old_fact.join(touched_ids, "trip_id", "left_anti").unionByName(new_rows.withColumn(DAY, _day()))
-        ).drop(DAY)
-        old_kept = before("kept", self._with_day(kept_new)).filter(day_filter)
-        write(
-            "kept",
-            old_kept.join(touched_ids, "trip_id", "left_anti").unionByName(kept_new.withColumn(DAY, _day("pickup_at"))),
-        )
+        old_days = before("file_days", FILE_DAYS_SCHEMA).where(from_files)
+        touched_days = sorted(r[DAY] for r in old_days.select(DAY).union(new_days.select(DAY)).distinct().collect())
+        stored = before("fact", new.schema)
+        current = stored.where(F.col(DAY).isin(touched_days) & ~from_files).unionByName(new)
+        twins = write("twins", later_twins(current))
+        fact = without_twins(current, twins)
         rollup = rollups.daily_zone_performance(fact, build_dim_zones(self.zones))
-        write("daily_zone_performance", rollup.withColumn(DAY, _day()))
-        write("hourly_partials", hourly_partials(fact, self.dates).withColumn(DAY, _day()))
-        write("candidates", others.unionByName(valid_new))
-        write("file_days", valid_new.select(DAY, FILE_KEY).distinct())
+        write("daily_zone_performance", rollup.withColumn(DAY, _day()).repartition(DAY))
+        write("hourly_partials", hourly_partials(fact, self.dates).withColumn(DAY, _day()).repartition(DAY))
 
-        rewritten = dict.fromkeys(STORED_TABLES, touched_days) | {"candidates": cand_days, "file_days": touched_files}
+        rewritten = {name: touched_files if by == FILE_KEY else touched_days for name, by in STORED_TABLES.items()}
         self._publish(merge_id, len(merges), {name: (rewritten[name], columns[name]) for name in STORED_TABLES})
-        return MergeResult(merge_id, len(touched_files), touched_keys.count(), touched_days)
-
-    def _with_day(self, rows: DataFrame) -> T.StructType:
-        return rows.withColumn(DAY, F.lit("")).schema
+        touched_trips = stored.where(from_files).select("trip_id").union(new.select("trip_id"))
+        return MergeResult(merge_id, len(touched_files), touched_days, touched_trips)
 
     def _publish(self, merge_id: str, number: int, tables: dict[str, tuple[list[str], str]]) -> None:
         """Make a merge's partitions current, all at once."""
@@ -232,6 +210,22 @@ class IncrementalFact:
         record.coalesce(1).write.mode("append").json(self._path("_merges"))
 
 
+def later_twins(trips: DataFrame) -> DataFrame:
+    """Rows that give way to the same trip in an earlier file; each file has a trip once."""
+    # Few trips have twins: hashes find them, so that only their rows are compared.
+    hashed = F.xxhash64("trip_id")
+    repeated = trips.groupBy(hashed.alias("_hash")).count().where("count > 1").select("_hash").checkpoint()
+    suspects = trips.select("trip_id", "source_file", FILE_KEY, DAY).join(bounded_broadcast(repeated), hashed == F.col("_hash"), "left_semi")
+    first = Window.partitionBy("trip_id").orderBy(F.col("source_file").asc_nulls_last())
+    ranked = suspects.withColumn("_row", F.row_number().over(first))
+    return ranked.where("_row > 1").select("trip_id", FILE_KEY, DAY).repartition(DAY)
+
+
+def without_twins(trips: DataFrame, twins: DataFrame) -> DataFrame:
+    later = twins.select(F.col("trip_id").alias("_twin"), F.col(FILE_KEY).alias("_twin_file"))
+    return trips.join(bounded_broadcast(later), (F.col("trip_id") == F.col("_twin")) & (F.col(FILE_KEY) == F.col("_twin_file")), "left_anti")
+
+
 def hourly_partials(fct: DataFrame, dates: DataFrame) -> DataFrame:
     """Additive sums per pickup date's weekday and hour, for calendar-covered trips."""
     days = dates.select(F.col("date_day").alias("pickup_date"), "iso_day_of_week", "day_name", "is_weekend")

@@ -51,7 +51,8 @@ def tune_session(spark: SparkSession) -> None:
     Above 8000 bytes of bytecode the JVM does not JIT-compile a whole-stage method, and
     the staging projection exceeds it.  De-duplication sorts whole trips before and after
     its shuffle; small input splits and many shuffle partitions keep each of these sorts
-    small however many trips there are.
+    small however many trips there are.  Stored trips hold hashes and amounts, which Zstandard
+    packs more tightly than Spark's default codec.
     """
     key = "spark.sql.codegen.hugeMethodLimit"
     if spark.conf.get(key, _DEFAULT_HUGE_METHOD_LIMIT) == _DEFAULT_HUGE_METHOD_LIMIT:
@@ -60,6 +61,7 @@ def tune_session(spark: SparkSession) -> None:
     for key, value in {
         "spark.sql.files.maxPartitionBytes": SMALL_INPUT_SPLIT,
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.parquet.compression.codec": "zstd",
     }.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
