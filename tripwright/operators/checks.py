@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tripwright.functions.keys import key_text
 from tripwright.operators.broadcast import bounded_broadcast
 from tripwright.operators.dedup import TRIP_KEY
-from tripwright.operators.joins import null_safe_join
+from tripwright.operators.joins import maybe_repeated
 
 Relations = Mapping[str, DataFrame]
 
@@ -144,14 +144,10 @@ def reconcile_zone_rollup(fct: DataFrame, zone_rollup: DataFrame) -> DataFrame:
 def conflicting_duplicates(staged: DataFrame) -> DataFrame:
     """Duplicate key groups whose rows disagree on passengers, distance, fare or tip.
 
-    The extremes of each key's values tell whether its rows disagree, so the distinct
-    counts run over the few keys that do.  NULL is a value for passengers only.
+    The distinct counts run over the few keys that repeat.  NULL is a value for passengers only.
     """
     measures = ["passenger_count", "trip_distance_miles", "fare_amount", "tip_amount"]
-    differ = [F.coalesce(F.min(c) != F.max(c), F.lit(False)) for c in measures]
-    some_null = F.count("passenger_count").between(1, F.count(F.lit(1)) - 1)
-    keys = staged.groupBy(*TRIP_KEY).agg(reduce(lambda a, b: a | b, differ, some_null).alias("_differ"))
-    dup_rows = null_safe_join(staged, keys.filter("_differ").select(*TRIP_KEY), TRIP_KEY, "left_semi")
+    dup_rows = maybe_repeated(staged.select(*TRIP_KEY, *measures), TRIP_KEY)
     variants = dup_rows.groupBy(*TRIP_KEY).agg(
         F.count(F.lit(1)).cast("bigint").alias("row_count"),
         F.count_distinct(F.struct(F.col("passenger_count"))).cast("bigint").alias("passenger_count_variants"),

@@ -44,7 +44,7 @@ from tripwright.functions.money import money_sum
 from tripwright.operators.broadcast import bounded_broadcast, broadcast_known
 from tripwright.operators.dimensions import CALENDAR_END, CALENDAR_START, calendar_days, date_spine, dim_dates
 from tripwright.operators.dimensions import dim_zones as build_dim_zones
-from tripwright.session import ensure_checkpoint_dir
+from tripwright.operators.joins import maybe_repeated
 from tripwright.sources.sinks import path_exists
 
 FILE_KEY = "_file_key"
@@ -161,7 +161,6 @@ class IncrementalFact:
         The rows of a file replace all that it delivered before.  ``file_names`` names
         files that may have no rows left, so that their earlier rows go too.
         """
-        ensure_checkpoint_dir(self.spark)
         merges, merge_id = self._merges(), uuid.uuid4().hex
         columns: dict[str, str] = {}
 
@@ -212,10 +211,7 @@ class IncrementalFact:
 
 def later_twins(trips: DataFrame) -> DataFrame:
     """Rows that give way to the same trip in an earlier file; each file has a trip once."""
-    # Few trips have twins: hashes find them, so that only their rows are compared.
-    hashed = F.xxhash64("trip_id")
-    repeated = trips.groupBy(hashed.alias("_hash")).count().where("count > 1").select("_hash").checkpoint()
-    suspects = trips.select("trip_id", "source_file", FILE_KEY, DAY).join(bounded_broadcast(repeated), hashed == F.col("_hash"), "left_semi")
+    suspects = maybe_repeated(trips.select("trip_id", "source_file", FILE_KEY, DAY), ["trip_id"])
     first = Window.partitionBy("trip_id").orderBy(F.col("source_file").asc_nulls_last())
     ranked = suspects.withColumn("_row", F.row_number().over(first))
     return ranked.where("_row > 1").select("trip_id", FILE_KEY, DAY).repartition(DAY)
