@@ -205,3 +205,10 @@ def test_declared_suites_on_the_small_sample(spark, small_dir):
     assert report["conflicting_duplicate_trips"].severity == "warn"
     assert report["unique_fct_trips_trip_id"].status == "pass"
     assert report["relationships_fct_trips_pickup_date__dim_dates_date_day"].status == "fail"
+
+
+def test_rows_with_unique_keys_are_left_out_of_grouping(spark):
+    from tripwright.operators.joins import maybe_repeated
+
+    rows = spark.createDataFrame([(1, "a", 1), (1, "a", 2), (1, "b", 3), (None, "a", 4), (None, "a", 5), (2, None, 6)], "x int, y string, n int")
+    assert sorted(r.n for r in maybe_repeated(rows, ["x", "y"]).collect()) == [1, 2, 4, 5]

@@ -99,6 +99,17 @@ def test_a_merge_writes_one_file_per_small_day(spark, scratch_dir):
     assert len(files) == len(days)
 
 
+def test_a_merge_writes_only_the_trips_of_its_files(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "store")
+    store = IncrementalFact(spark, root, stage_zones(zone_seed(spark)), AS_OF)
+    january = [trip(filename=JAN, total_amount=20.0 + n) for n in range(5)]
+    late = [trip(filename=FEB, total_amount=20.0), trip(filename=FEB, total_amount=50.0)]  # on the same day; one is a twin
+    store.merge(raw_trips(spark, january))
+    merge = store.merge(raw_trips(spark, late))
+    assert spark.read.parquet(f"{root}/fact/merge={merge.merge_id}").count() == merge.affected_trips == 2
+    same_rows(store.fact(), batch_fact(spark, january + late))
+
+
 def land(spark, rows, folder):
     raw_trips(spark, rows).drop("cbd_congestion_fee").coalesce(1).write.mode("overwrite").parquet(folder)
 
