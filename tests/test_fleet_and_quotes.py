@@ -153,6 +153,17 @@ def test_versions_differ_by_row_and_column(spark):
     assert found(old, old) == set()
 
 
+def test_rows_equal_in_both_versions_are_left_out_before_whole_rows_are_joined(spark):
+    rows = [(str(i), i, None) for i in range(500)]
+    table = lambda rows: spark.createDataFrame(rows, "trip_id string, a int, b int")
+    old, new = table([*rows, ("moved", 7, None), ("gone", 1, 1), ("twice", 1, 1), ("twice", 1, 1)]), table([*rows, ("moved", None, 7), ("twice", 1, 1), ("twice", 1, 2)])
+    left, right = versions.without_equal_rows(old, new, "trip_id")
+    ids = lambda df: [r.trip_id for r in df.select("trip_id").collect()]
+    assert {"moved", "gone", "twice"} <= {*ids(left)} and len(ids(left)) < 10
+    assert {"moved", "twice"} <= {*ids(right)} and len(ids(right)) < 10
+    assert {(r.trip_id, r.change, *r.changed_columns) for r in versions.compare_versions(old, new).collect()} == {("moved", "changed", "a", "b"), ("gone", "removed"), ("twice", "changed", "b")}
+
+
 def test_recordings_are_grouped_as_comparing_all_pairs_does(spark):
     rnd = random.Random(6)
     rows = []
