@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.builders import raw_trips, trip
@@ -28,3 +29,12 @@ def test_settings_of_the_session_are_kept(spark):
     session.conf.set(PARTITIONS, "77")
     TripWarehouse(session, WarehouseInputs.from_directory("/unread"))
     assert (session.conf.get(SPLIT), session.conf.get(PARTITIONS)) == ("7m", "77")
+
+
+def test_a_large_stored_file_can_be_read_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    TripWarehouse(session, WarehouseInputs.from_directory("/unread"))
+    session.range(6_000_000, numPartitions=1).select(F.xxhash64("id").alias("number")).write.parquet(str(tmp_path / "stored"))
+    (file,) = (tmp_path / "stored").glob("*.parquet")
+    stored = pq.read_metadata(file)
+    assert max(stored.row_group(i).total_byte_size for i in range(stored.num_row_groups)) < 20 << 20

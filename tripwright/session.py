@@ -44,6 +44,9 @@ FINE_SHUFFLE_PARTITIONS = 1000
 # Sorting whole trips takes about 20 times their size in Parquet, so a task reads little of it.
 SMALL_INPUT_SPLIT = "16m"
 
+# A task reads at least one row group, so stored files have row groups no larger than a split.
+SMALL_ROW_GROUP = str(16 << 20)
+
 
 def tune_session(spark: SparkSession) -> None:
     """Apply runtime settings the jobs depend on for speed and memory, where the session has none of its own.
@@ -51,7 +54,8 @@ def tune_session(spark: SparkSession) -> None:
     Above 8000 bytes of bytecode the JVM does not JIT-compile a whole-stage method, and
     the staging projection exceeds it.  De-duplication sorts whole trips before and after
     its shuffle; small input splits and many shuffle partitions keep each of these sorts
-    small however many trips there are.  Stored trips hold hashes and amounts, which Zstandard
+    small however many trips there are.  Files written on the way get small row groups for
+    the same reason, and so that one large file can be read by many tasks.  Stored trips hold hashes and amounts, which Zstandard
     packs more tightly than Spark's default codec.
     """
     key = "spark.sql.codegen.hugeMethodLimit"
@@ -62,6 +66,7 @@ def tune_session(spark: SparkSession) -> None:
         "spark.sql.files.maxPartitionBytes": SMALL_INPUT_SPLIT,
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
         "spark.sql.parquet.compression.codec": "zstd",
+        "parquet.block.size": SMALL_ROW_GROUP,
     }.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
