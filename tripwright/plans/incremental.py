@@ -174,6 +174,10 @@ class IncrementalFact:
             columns[name] = rows.schema.json()
             return self.spark.read.schema(rows.schema).parquet(path)
 
+        def by_day(rows: DataFrame) -> DataFrame:
+            """Few rows for many days: a given number of tasks keeps one task from writing all days' files in turn."""
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, DAY)
+
         staged = staging.stage_trips(raw_files)
         # One value per file of this merge: bounded by the files landed, not by trips.
         found = staged.select(_file_key().alias(FILE_KEY)).distinct().collect()
@@ -192,11 +196,11 @@ class IncrementalFact:
         touched_days = sorted(r[DAY] for r in old_days.select(DAY).union(new_days.select(DAY)).distinct().collect())
         stored = before("fact", new.schema)
         current = stored.where(F.col(DAY).isin(touched_days) & ~from_files).unionByName(new)
-        twins = write("twins", later_twins(current))
+        twins = write("twins", by_day(later_twins(current)))
         fact = without_twins(current, twins)
         rollup = rollups.daily_zone_performance(fact, build_dim_zones(self.zones))
-        write("daily_zone_performance", rollup.withColumn(DAY, _day()).repartition(DAY))
-        write("hourly_partials", hourly_partials(fact, self.dates).withColumn(DAY, _day()).repartition(DAY))
+        write("daily_zone_performance", by_day(rollup.withColumn(DAY, _day())))
+        write("hourly_partials", by_day(hourly_partials(fact, self.dates).withColumn(DAY, _day())))
 
         rewritten = {name: touched_files if by == FILE_KEY else touched_days for name, by in STORED_TABLES.items()}
         self._publish(merge_id, len(merges), {name: (rewritten[name], columns[name]) for name in STORED_TABLES})
@@ -214,7 +218,7 @@ def later_twins(trips: DataFrame) -> DataFrame:
     suspects = maybe_repeated(trips.select("trip_id", "source_file", FILE_KEY, DAY), ["trip_id"])
     first = Window.partitionBy("trip_id").orderBy(F.col("source_file").asc_nulls_last())
     ranked = suspects.withColumn("_row", F.row_number().over(first))
-    return ranked.where("_row > 1").select("trip_id", FILE_KEY, DAY).repartition(DAY)
+    return ranked.where("_row > 1").select("trip_id", FILE_KEY, DAY)
 
 
 def without_twins(trips: DataFrame, twins: DataFrame) -> DataFrame:
