@@ -8,12 +8,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tripwright.llm import url_rules
+from tripwright.llm import tokens, url_rules
 from tripwright.llm.mixing import mix_sources, slot_of_block
 from tripwright.llm.sharding import shard_documents
+from tripwright.llm.texts import Texts
 from tripwright.llm.tokens import token_positions, write_token_files
 
 
@@ -37,6 +39,28 @@ def test_token_files_hold_the_ids_of_each_text(spark, tmp_path):
         expected.append((doc_id, start, len(found), zlib.crc32(np.array(found, "<u4").tobytes())))
         start += len(found)
     assert got == expected
+    assert token_positions(stored)._jdf.queryExecution().toString().count("FileScan orc") <= 1  # the files are read once
+
+
+def test_an_encoder_serves_later_tasks_and_keeps_pieces_that_come_again(monkeypatch):
+    monkeypatch.setattr(tokens, "MEMO_ENTRIES", 150)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, tokenizer = tokens.piece_encoder(path), Tokenizer.from_file(path)
+    assert tokens.piece_encoder(path) is encoder
+    encode_batch, learned = encoder.tokenizer.encode_batch, []
+
+    class Counting:
+        def encode_batch(self, texts, **options):
+            learned.append(" ".join(texts).split(" "))
+            return encode_batch(texts, **options)
+
+    monkeypatch.setattr(encoder, "tokenizer", Counting())
+    for number in range(6):
+        texts = [f"naïve common words {' '.join(f'only{number}x{i}é' for i in range(30))}", *odd_texts()]
+        found = encoder.encode(Texts.of(pa.array(texts)), 2).to_pylist()
+        assert found == [tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
+    assert sum("common" in pieces for pieces in learned) == 1
+    assert len(encoder.known) < 250
 
 
 @pytest.mark.parametrize("at_once", [50_000, 2])

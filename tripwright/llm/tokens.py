@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripwright.llm.texts import Texts, slices, span_hashes
-from tripwright.session import new_run_folder
+from tripwright.session import ensure_checkpoint_dir, new_run_folder
 
 BATCH_BYTES = 2 << 20
-MEMO_ENTRIES = 2_000_000  # a task forgets its pieces beyond that many
+MEMO_ENTRIES = 500_000  # beyond that many, an encoder forgets the pieces that did not come again
 
 _LETTER = np.zeros(256, bool)
 _LETTER[0x41:0x5B] = _LETTER[0x61:0x7B] = True
@@ -34,12 +35,16 @@ class PieceEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
         self.known, self.start, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.again = np.zeros(0, bool)  # pieces that came again since they were learned or last kept
         self.ids = np.zeros(0, np.int32)
 
+    def _forget(self) -> None:
+        size = self.size[self.again]
+        self.ids = self.ids[spread(self.start[self.again], size)]
+        self.known, self.size, self.start = self.known[self.again], size, np.cumsum(size) - size
+        self.again = np.zeros(len(size), bool)
+
     def encode(self, texts: Texts, end_id: int) -> pa.ListArray:
         """The ids of each text, followed by ``end_id``."""
         data = texts.data
@@ -57,30 +62,50 @@ class PieceEncoder:
         new = np.ones(len(pieces), bool)
         inside = at < len(self.known)
         new[inside] = self.known[at[inside]] != pieces[inside]
+        self.again[at[~new]] = True
         if new.any():
-            self._learn(pieces[new], at[new], [data[a:b].tobytes().decode() for a, b in zip(starts[first[new]], ends[first[new]])])
+            self._learn(pieces[new], at[new], data, starts[first[new]], ends[first[new]])
             at = np.searchsorted(self.known, pieces)
         size, start = self.size[at][entry], self.start[at][entry]
         done = np.concatenate([[0], np.cumsum(size)])
-        ids = self.ids[np.repeat(start - done[:-1], size) + np.arange(done[-1])]
+        ids = self.ids[spread(start, size)]
         bounds = done[np.searchsorted(starts, texts.ends)]
         out = np.full(len(ids) + len(texts), end_id, np.int32)
         out[np.arange(len(ids)) + np.repeat(np.arange(len(texts)), np.diff(bounds))] = ids
         return pa.ListArray.from_arrays(pa.array(bounds + np.arange(len(texts) + 1), pa.int32()), out)
 
-    def _learn(self, hashes: np.ndarray, at: np.ndarray, pieces: list[str], together: int = 256) -> None:
+    def _learn(self, hashes: np.ndarray, at: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, together: int = 256) -> None:
         """Encode new pieces, many in one string; a token belongs to the piece in which it starts."""
-        groups = [pieces[i : i + together] for i in range(0, len(pieces), together)]
-        sizes, ids = [], [self.ids]
-        for group, found in zip(groups, self.tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
-            begins = np.cumsum([0] + [len(p) + 1 for p in group])
-            owner = np.searchsorted(begins, [a for a, _ in found.offsets], "right") - 1
-            sizes.append(np.bincount(owner.astype(np.int64), minlength=len(group)))
-            ids.append(np.array(found.ids, np.int32))
-        size = np.concatenate(sizes)
+        length = ends - starts
+        joined = np.full(length.sum() + len(length), 0x20, np.uint8)  # a space after each piece
+        begins = np.cumsum(length + 1) - length - 1
+        joined[spread(begins, length)] = data[spread(starts, length)]
+        character = np.cumsum((joined & 0xC0) != 0x80) - 1  # the tokenizer counts characters, not bytes
+        groups = begins[::together]
+        texts = [joined[a : b - 1].tobytes().decode() for a, b in zip(groups, [*groups[1:], len(joined)])]
+        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        tokens = np.concatenate([np.array([a for a, _ in f.offsets], np.int64) + c for f, c in zip(found, character[groups])])
+        size = np.bincount(np.searchsorted(character[begins], tokens, "right") - 1, minlength=len(length))
         start = len(self.ids) + np.cumsum(size) - size
-        self.ids = np.concatenate(ids)
+        self.ids = np.concatenate([self.ids, *(np.array(f.ids, np.int32) for f in found)])
         self.known, self.size, self.start = (np.insert(a, at, b) for a, b in ((self.known, hashes), (self.size, size), (self.start, start)))
+        self.again = np.insert(self.again, at, False)
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of all spans in turn: ``starts[i]`` and the ``sizes[i] - 1`` after it."""
+    done = np.cumsum(sizes)
+    return np.repeat(starts - done + sizes, sizes) + np.arange(done[-1] if len(done) else 0)
+
+
+@lru_cache(maxsize=1)
+def _encoder_of_version(path: str, changed_at: int) -> PieceEncoder:
+    return PieceEncoder(path)
+
+
+def piece_encoder(path: str) -> PieceEncoder:
+    """One encoder for all tasks of a Python worker, so that later tasks know the pieces of earlier ones."""
+    return _encoder_of_version(path, os.stat(path).st_mtime_ns)
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = 2, keep_order: bool = False) -> DataFrame:
@@ -96,7 +121,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_path)
+        encoder = piece_encoder(tokenizer_path)
         for batch in batches:
             for part in slices(batch, "text", BATCH_BYTES):
                 ids = encoder.encode(Texts.of(part.column("text")), end_id)
@@ -126,7 +151,9 @@ def token_positions(stored: DataFrame) -> DataFrame:
 
     id_type = stored.schema["doc_id"].dataType.simpleString()
     rows = stored.mapInArrow(measure, f"row long, doc_id {id_type}, n_tokens long, ids_crc32 long")
-    rows = rows.withColumn("file", F.shiftright("row", 33))  # one range of doc_ids each
+    # Kept, since two steps below need them and the files should be read once.
+    ensure_checkpoint_dir(stored.sparkSession)
+    rows = rows.withColumn("file", F.shiftright("row", 33)).checkpoint()  # a file holds one range of doc_ids
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("file_tokens"))
     before = F.sum("file_tokens").over(Window.orderBy("file")) - F.col("file_tokens")
     files = files.select("file", before.alias("file_start"))
